@@ -37,6 +37,12 @@ class Candidate:
     max_trees: int
     subsample: float = 0.8
 
+    def __post_init__(self) -> None:
+        if min(self.depth, self.max_trees) < 1:
+            raise ValueError("depth and the number of trees must be at least 1")
+        if not (0 < self.learning_rate <= 1 and 0 < self.subsample <= 1):
+            raise ValueError("learning rate and subsample must be above 0 and at most 1")
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -55,7 +61,7 @@ class TrainingSettings:
     patience: int = 150
     bins: int = 128
     seed: int = 42
-    trees_per_pass: int = 10
+    trees_per_pass: int = 20
 
     def __post_init__(self) -> None:
         if not self.candidates:
@@ -68,4 +74,4 @@ FEATURES = FeatureSettings()
 TRAINING = TrainingSettings()
 
 # For analyses that need some trained model rather than the best one.
-SMALL_MODEL = Candidate(depth=6, learning_rate=0.1, max_trees=30)
+SMALL_TRAINING = TrainingSettings(candidates=(Candidate(depth=6, learning_rate=0.3, max_trees=12),), trees_per_pass=4)

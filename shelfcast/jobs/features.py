@@ -1,17 +1,20 @@
 """The feature job: from the six raw inputs to the stored train and future feature tables."""
 
 from dataclasses import asdict
-from typing import Any, Literal
+from datetime import date
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES, FeatureSettings
+from shelfcast.operators.deliveries import since
 from shelfcast.operators.features import describe_series, future_features, train_features
 from shelfcast.operators.holdout import panel_sizes, with_usability
 from shelfcast.operators.series import pack_series, series_starts
-from shelfcast.operators.timeline import Timeline, find_timeline
-from shelfcast.session import cached, small_frame
+from shelfcast.operators.timeline import ONE_DAY, Timeline, find_timeline
+from shelfcast.session import cached, concurrently, small_frame
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.runs import Run, Runs
 from shelfcast.sources.schemas import FEATURE_INPUTS
@@ -41,41 +44,53 @@ def describe_inputs(inputs: Inputs, settings: FeatureSettings = FEATURES) -> tup
 
 def timeline_record(timeline: Timeline, settings: FeatureSettings) -> dict[str, Any]:
     """A run's dates and settings. Unless `lags_cover_future`, late future rows have placeholders as lags."""
-    return {
-        "date_from": timeline.first,
+    from_data = {
         "cutoff": timeline.cutoff,
         "last_date": timeline.last,
-        "horizon": settings.horizon,
-        "lag_windows": list(settings.lags),
         "lags_cover_future": (timeline.last - timeline.cutoff).days < min(settings.lags),
     }
+    from_settings = {"date_from": timeline.first, "horizon": settings.horizon, "lag_windows": list(settings.lags)}
+    return from_settings | (from_data if timeline.has_rows else dict.fromkeys(from_data))
 
 
 def build_features(inputs: Inputs, workspace: str, settings: FeatureSettings = FEATURES) -> Run:
     """Store train and future features under `workspace`. Without requests, the last days are the future."""
     described, timeline = describe_inputs(inputs, settings)
-    train = train_features(described, inputs.holidays, timeline, settings)
-    future = future_features(described, inputs.holidays, timeline, settings)
+    holidays = inputs.holidays
     runs = feature_runs(inputs.spark, workspace)
     path = runs.begin()
     record = {
         **timeline_record(timeline, settings),
         "train_path": f"{path}/train",
         "future_path": f"{path}/future",
-        "train_schema": train.schema.toDDL(),
-        "future_schema": future.schema.toDDL(),
         "basis": feature_basis(inputs, settings),
     }
+
+    def write_future() -> DataFrame:
+        return write_parquet(future_features(described, holidays, timeline, settings), record["future_path"])
+
+    def write_year(year: int) -> DataFrame:
+        # A write of its own per partition: `partitionBy` would sort the wide rows by year first.
+        rows = train_features(described, holidays, timeline, settings, date(year, 1, 1), date(year, 12, 31))
+        return write_parquet(rows.drop("year"), f"{record['train_path']}/year={year}")
+
+    years = range(timeline.first.year, max(timeline.first, timeline.cutoff - ONE_DAY).year + 1)
     with cached(described):
-        write_parquet(train, record["train_path"], partition_by="year")
-        write_parquet(future, record["future_path"])
-    return runs.finish(path, record)
+        future, *_ = concurrently(inputs.spark, [write_future, *[partial(write_year, year) for year in years]])
+    return runs.finish(path, {**record, "columns": future.columns})
+
+
+def stored_future(spark: SparkSession, run: Run) -> DataFrame:
+    """The future features of a finished run."""
+    return spark.read.parquet(run.record["future_path"])
 
 
-def stored_features(spark: SparkSession, run: Run, part: Literal["train", "future"]) -> DataFrame:
-    """One of the two tables that a feature run stored."""
-    schema = StructType.fromDDL(run.record[f"{part}_schema"])
-    return spark.read.schema(schema).parquet(run.record[f"{part}_path"]).select(*schema.names)
+def stored_train(spark: SparkSession, run: Run, first: date | None = None) -> DataFrame:
+    """The train features of a finished run, from `first` on if given."""
+    rows = spark.read.parquet(run.record["train_path"])
+    if first:
+        rows = since(rows.where(F.col("year") >= first.year), first)
+    return rows.withColumn("year", F.col("year").cast("smallint")).select(*run.record["columns"])
 
 
 def record_feature_run(inputs: Inputs, workspace: str, settings: FeatureSettings = FEATURES) -> DataFrame:

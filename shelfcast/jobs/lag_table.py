@@ -10,9 +10,9 @@ from shelfcast.operators.deliveries import since
 from shelfcast.operators.lag_updates import corrected_rows, days_needed, lag_rows, next_day_rows
 from shelfcast.operators.series import pack_series
 from shelfcast.operators.timeline import ONE_DAY, Timeline
-from shelfcast.session import checkpointed
 from shelfcast.sources.monthly_table import MonthlyTable, month_number, months_in
 from shelfcast.sources.schemas import SERIES_DAY_KEY
+from shelfcast.sources.sinks import staged
 
 
 class LagTable:
@@ -54,7 +54,7 @@ class LagTable:
         corrections = since(corrections, self.settings.date_from)
         last_day = self.last_day()
         through = max(last_day, corrections.agg(F.max("date")).first()[0] or last_day)
-        changes = checkpointed(corrected_rows(self.read(), corrections, last_day, through, self.settings.lags))
+        changes = staged(corrected_rows(self.read(), corrections, last_day, through, self.settings.lags))
         months = months_in(changes)
         unchanged = self._table.read(months).join(changes, SERIES_DAY_KEY, "left_anti")
         self._table.replace(unchanged.unionByName(changes.drop("change_kind")), months, through=through)

@@ -1,37 +1,57 @@
 """The stored sales table, one row per item, store and day, and the two ways rows get into it.
 
-Both rewrite only the months they touch, and both can be repeated without changing the result.
+Both rewrite only the months they touch, and both can be repeated without changing the table. Each row
+remembers whether its key was ever `delivered` and whether it was `corrected`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.units import LARGEST_BIGINT, known_units
 from shelfcast.operators.deliveries import current_sales
 from shelfcast.sources.monthly_table import MonthlyTable, months_in
 from shelfcast.sources.schemas import SERIES_DAY_KEY
 
-SALES_TABLE_SCHEMA = "date date, store_nbr bigint, item_nbr bigint, id bigint, unit_sales float, onpromotion boolean"
+SALES_TABLE_SCHEMA = (
+    "date date, store_nbr bigint, item_nbr bigint, id bigint, unit_sales float, onpromotion boolean,"
+    " delivered boolean, corrected boolean"
+)
 
 
 def sales_table(spark: SparkSession, folder: str) -> MonthlyTable:
     return MonthlyTable(spark, folder, SALES_TABLE_SCHEMA)
 
 
-def merge_delivery(table: MonthlyTable, delivery: DataFrame) -> set[int]:
-    """Merge ordinary sales rows, which replace a stored row only by a greater id. Returns their months."""
-    months = months_in(delivery)
-    table.replace(current_sales(table.read(months).unionByName(delivery)), months)
-    return months
-
+def row_state() -> Column:
+    """What corrections did to a stored row: 'kept', 'updated' or 'inserted'."""
+    return F.when(~F.col("corrected"), "kept").when(F.col("delivered"), "updated").otherwise("inserted")
 
-def merge_corrections(table: MonthlyTable, corrections: DataFrame) -> DataFrame:
-    """Merge corrections, which replace a stored row whole, whatever its id.
 
-    Returns the corrected keys with their `row_state`, 'updated' or 'inserted'.
-    """
-    months = months_in(corrections)
-    stored, winners = table.read(months), current_sales(corrections)
-    keys = winners.select(*SERIES_DAY_KEY)
-    table.replace(stored.join(keys, SERIES_DAY_KEY, "left_anti").unionByName(winners), months)
-    replaced = stored.join(keys, SERIES_DAY_KEY, "left_semi").select(*SERIES_DAY_KEY, F.lit("updated").alias("row_state"))
-    return keys.join(replaced, SERIES_DAY_KEY, "left").fillna("inserted")
+def merge_delivery(table: MonthlyTable, delivery: DataFrame) -> set[int]:
+    """Merge sales rows, which replace a smaller id but never a correction. Returns their months."""
+    rank = F.when(F.col("corrected"), LARGEST_BIGINT).otherwise(F.col("id"))
+    return _merge(table, delivery, corrected=False, rank=rank)
+
+
+def merge_corrections(table: MonthlyTable, corrections: DataFrame) -> set[int]:
+    """Merge corrections, which replace a stored row whole, whatever its id. Returns their months."""
+    return _merge(table, current_sales(corrections), corrected=True, rank=F.col("is_new").isNotNull())
+
+
+def _merge(table: MonthlyTable, rows: DataFrame, corrected: bool, rank: Column) -> set[int]:
+    months = months_in(rows)
+    new = rows.withColumns({"delivered": F.lit(not corrected), "corrected": F.lit(corrected), "is_new": F.lit(True)})
+    merged = (
+        table.read(months)
+        .unionByName(new, allowMissingColumns=True)
+        .groupBy(*SERIES_DAY_KEY)
+        .agg(
+            F.max_by("id", rank).alias("id"),
+            F.max_by(known_units(), rank).alias("unit_sales"),
+            F.max_by("onpromotion", rank).alias("onpromotion"),
+            F.max("delivered").alias("delivered"),
+            F.max("corrected").alias("corrected"),
+        )
+    )
+    table.replace(merged, months)
+    return months

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.labels import series_key_columns
-from shelfcast.jobs.features import feature_runs, stored_features
+from shelfcast.jobs.features import feature_runs, stored_future
 from shelfcast.jobs.training import training_runs
 from shelfcast.models.demand_model import FORECAST_COLUMNS, DemandModel
 from shelfcast.operators.deliveries import since
@@ -30,7 +30,7 @@ def write_future_forecast(spark: SparkSession, features: Run, training: Run, pat
     """Store a training run's unrounded forecast of every future row of a feature run, requested or not."""
     model = DemandModel.load(spark, training.record["model_path"])
     model_from = date.fromisoformat(training.record["basis"]["settings"]["model_from"])
-    future = since(stored_features(spark, features, "future"), model_from)
+    future = since(stored_future(spark, features), model_from)
     if future.isEmpty():
         raise ValueError(f"there are no future features from {model_from} on in {features.path}")
     return write_parquet(model.predict(future).select(*FORECAST_COLUMNS), path)

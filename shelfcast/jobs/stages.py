@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES, TRAINING, FeatureSettings, TrainingSettings
-from shelfcast.jobs.features import build_features, feature_basis, feature_runs, stored_features
+from shelfcast.jobs.features import build_features, feature_basis, feature_runs, stored_future, stored_train
 from shelfcast.jobs.scoring import score_requests, scoring_basis, scoring_runs
 from shelfcast.jobs.training import train_model, training_basis, training_runs
 from shelfcast.sources.files import as_json
@@ -67,8 +67,8 @@ def measure_outputs(spark: SparkSession, stages: Stages) -> DataFrame:
     """Rows, series and dates of each stored output."""
     submission = read_submission(spark, stages.scoring.record["submission_path"])
     outputs = [
-        ("train_features", 1, stored_features(spark, stages.features, "train")),
-        ("future_features", 1, stored_features(spark, stages.features, "future")),
+        ("train_features", 1, stored_train(spark, stages.features)),
+        ("future_features", 1, stored_future(spark, stages.features)),
         ("validation_forecast", 2, spark.read.parquet(stages.training.record["forecast_path"])),
         ("future_forecast", 3, spark.read.parquet(stages.scoring.record["forecast_path"])),
         ("submission", 3, submission.withColumns({"series_id": F.lit(None), "date": F.lit(None).cast("date")})),

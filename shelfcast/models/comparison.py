@@ -1,5 +1,6 @@
-"""The model experiment: per-series methods and boosted trees on one holdout."""
+"""The model experiment: per-series methods and trained models on one holdout."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,11 @@ from shelfcast.operators.baselines import same_weekday_age, units_at
 from shelfcast.sources.schemas import SERIES_KEY
 
 
-def rank_models(forecast: DataFrame, series: DataFrame, start: date, end: date) -> DataFrame:
-    """Rank five models by their NWRMSLE on the validation rows from `start` to `end`.
+def rank_models(forecast: DataFrame, trained: Sequence[str], series: DataFrame, start: date, end: date) -> DataFrame:
+    """Rank models by their NWRMSLE on the validation rows from `start` to `end`.
 
-    `forecast` holds these rows with the trees' `pred`. The other four see the packed `series` only
-    up to the day before `start`.
+    `forecast` holds these rows with a column for each `trained` model. Four per-series methods join
+    them, which see the packed `series` only up to the day before `start`.
     """
     horizon = (end - start).days + 1
     known = F.slice("units", F.datediff("last_date", F.lit(start)) + 2, F.size("units"))
@@ -36,7 +37,7 @@ def rank_models(forecast: DataFrame, series: DataFrame, start: date, end: date)
         "seasonal_naive": units_at(same_weekday_age(days_ahead), "last_week"),
         "auto_ets": F.element_at("ets", days_ahead),
         "auto_theta": F.element_at("theta", days_ahead),
-        "boosted_trees": F.col("pred"),
+        **{name: F.col(name) for name in trained},
     }
     scores = [
         F.struct(nwrmsle(pred, "unit_sales", perishable_weight()).alias("nwrmsle"), F.lit(name).alias("model_name"))

@@ -10,6 +10,7 @@ from shelfcast.functions.arrays import literal_array
 from shelfcast.models.boosting import Booster
 from shelfcast.models.demand_model import FORECAST_COLUMNS, DemandModel
 from shelfcast.session import small_frame
+from shelfcast.sources.schemas import SERIES_KEY
 
 IMPORTANCE_SCHEMA = "feature string, is_categorical boolean, n_distinct bigint, importance double, importance_rank int"
 
@@ -17,9 +18,12 @@ IMPORTANCE_SCHEMA = "feature string, is_categorical boolean, n_distinct bigint,
 def rank_features(model: DemandModel, fit: DataFrame) -> DataFrame:
     """Each feature's share of the squared error that the splits remove, and its distinct values in `fit`."""
     features = model.encoder.features
-    as_text = fit.select(*[F.col(name).cast("string") for name in features])
-    counts = as_text.unpivot([], features, "feature", "value").distinct().groupBy("feature").count()
-    n_distinct = dict(counts.collect())
+    numeric = [name for name in features if name not in model.encoder.n_values]
+    values = fit.select(*[F.col(name).cast("double") for name in numeric if name not in SERIES_KEY])
+    counts = values.unpivot([], values.columns, "feature", "value").distinct().groupBy("feature").count()
+    # Keys can be too wide for a double to tell apart.
+    key_counts = fit.agg(*[F.count_distinct(key).alias(key) for key in SERIES_KEY])
+    n_distinct = model.encoder.n_values | dict(counts.collect()) | key_counts.first().asDict()
     shares = dict.fromkeys(features, 0.0) | dict(zip(features, model.booster.trees.featureImportances.toArray()))
     ranked = sorted(features, key=lambda name: (-shares[name], name))
     rows = [

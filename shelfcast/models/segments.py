@@ -2,18 +2,18 @@
 
 import math
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES, WEEK
 from shelfcast.functions.arrays import array_total
 from shelfcast.operators.deliveries import current_sales, since
-from shelfcast.session import checkpointed, concurrently, small_frame
+from shelfcast.session import checkpointed, concurrently
 
-SEGMENTS_SCHEMA = "store_nbr bigint, profile array<double>, segment int, distance double"
 STORES_PER_PARTITION = 200_000
 SEEDS = (1, 2, 3)
 # Once no centre moves further than this, no store is nearer to another centre by more than twice this.
@@ -31,33 +31,33 @@ def weekday_profiles(sales: DataFrame, date_from: date = FEATURES.date_from) ->
 
 def segment_stores(profiles: DataFrame, n_segments: int = 4) -> DataFrame:
     """Add each store's `segment`, numbered by smallest store, and its `distance` from the segment's mean."""
-    spark = profiles.sparkSession
-    profiles = checkpointed(profiles)
-    n_stores = profiles.count()
-    if not n_stores:
-        return small_frame(spark, [], SEGMENTS_SCHEMA)
+    assigned = _with_clusters(checkpointed(profiles), n_segments)
+    clusters = assigned.groupBy("cluster").agg(
+        F.min("store_nbr").alias("first_store"),
+        F.array(*[F.avg(F.get("profile", day)) for day in range(WEEK)]).alias("centre"),
+    )
+    # At most `n_segments` rows, to number in one task and to broadcast.
+    segments = F.broadcast(clusters.withColumn("segment", F.row_number().over(Window.orderBy("first_store"))))
+    distance = F.sqrt(array_total(F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))))
+    return assigned.join(segments, "cluster").select("store_nbr", "profile", "segment", distance.alias("distance"))
+
+
+def _with_clusters(profiles: DataFrame, k: int) -> DataFrame:
+    """Add `cluster`: from the best of several k-means runs, or the profile itself if there are just `k`."""
+    n_stores, n_distinct = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    if n_distinct <= k:
+        return profiles.withColumn("cluster", F.col("profile"))
     # Seeded draws repeat only on the same partitions in the same order.
     partitions = math.ceil(n_stores / STORES_PER_PARTITION)
     ordered = profiles.repartition(partitions, "store_nbr").sortWithinPartitions("store_nbr")
     points = checkpointed(ordered.withColumn("features", array_to_vector(F.col("profile"))))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_segments, initSteps=n_segments, tol=TOLERANCE, maxIter=MAX_ITERATIONS, seed=seed).fit(points)
+        k_means = KMeans(predictionCol="cluster", k=k, initSteps=k, tol=TOLERANCE, maxIter=MAX_ITERATIONS, seed=seed)
+        return k_means.fit(points)
 
-    best = min(concurrently(spark, fit, SEEDS), key=lambda model: round(model.summary.trainingCost, 12))
-    assigned = best.transform(points)
-    clusters = assigned.groupBy("prediction").agg(
-        F.min("store_nbr").alias("first_store"),
-        F.array(*[F.avg(F.get("profile", day)) for day in range(WEEK)]).alias("centre"),
-    )
-    numbered = sorted(clusters.collect(), key=lambda cluster: cluster.first_store)
-    segments = small_frame(
-        spark,
-        [(cluster.prediction, number, cluster.centre) for number, cluster in enumerate(numbered, start=1)],
-        "prediction int, segment int, centre array<double>",
-    )
-    distance = F.sqrt(array_total(F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))))
-    # There are at most `n_segments` rows to broadcast.
-    return assigned.join(F.broadcast(segments), "prediction").select(
-        "store_nbr", "profile", "segment", distance.alias("distance")
-    )
+    def badness(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), round(model.summary.trainingCost, 12)
+
+    models = concurrently(points.sparkSession, [partial(fit, seed) for seed in SEEDS])
+    return min(models, key=badness).transform(points)

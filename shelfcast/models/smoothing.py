@@ -172,8 +172,9 @@ def forecast_with_backtest(history: DataFrame, method: Method, horizon: int = FE
         F.slice("units", age + 1, F.size("units")).alias("units"),
     )
     forecasts = known.withColumn("forecast", forecast_array(method, F.col("units"), horizon))
+    pred = F.element_at("forecast", F.col("days_ahead"))
     return with_days_ahead(forecasts, horizon).select(
-        *SERIES_KEY, F.col("last_date").alias("origin"), "date", F.element_at("forecast", F.col("days_ahead")).alias("pred")
+        *SERIES_KEY, F.col("last_date").alias("origin"), "date", pred.alias("pred")
     )
 
 

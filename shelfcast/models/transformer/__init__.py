@@ -1,0 +1,5 @@
+"""A small temporal fusion transformer (Lim et al., 2021), trained across all series at once.
+
+`windows` cuts the series into examples and `training` fits and applies the model, both as Spark jobs.
+`network` and `gradients` are what each task runs on its share of the examples.
+"""

@@ -1,0 +1,94 @@
+"""Arrays that remember how they were computed, with just the operations that the network uses."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+
+Pullback = Callable[[np.ndarray], np.ndarray]
+
+
+class Node:
+    """A value, and for each input the function that passes a gradient back to it."""
+
+    def __init__(self, value: np.ndarray, *inputs: tuple["Node", Pullback]) -> None:
+        self.value, self.inputs = value, inputs
+        self.depth = 1 + max((node.depth for node, _ in inputs), default=0)
+
+    def __add__(self, other: "Node") -> "Node":
+        return Node(self.value + other.value, (self, lambda g: g), (other, lambda g: g))
+
+    def __mul__(self, other: "Node") -> "Node":
+        return Node(self.value * other.value, (self, lambda g: g * other.value), (other, lambda g: g * self.value))
+
+    def __matmul__(self, other: "Node") -> "Node":
+        left, right = self.value, other.value
+        return Node(left @ right, (self, lambda g: g @ right.mT), (other, lambda g: left.mT @ g))
+
+    def __getitem__(self, part: tuple) -> "Node":
+        def scatter(gradient: np.ndarray) -> np.ndarray:
+            whole = np.zeros_like(self.value)
+            whole[part] = gradient
+            return whole
+
+        return Node(self.value[part], (self, scatter))
+
+
+def transposed(x: Node) -> Node:
+    return Node(x.value.mT, (x, lambda g: g.mT))
+
+
+def concatenate(parts: Sequence[Node], axis: int) -> Node:
+    ends = np.cumsum([part.value.shape[axis] for part in parts])
+
+    def share(end: int, size: int) -> Pullback:
+        return lambda g: g.take(range(end - size, end), axis)
+
+    inputs = [(part, share(end, part.value.shape[axis])) for part, end in zip(parts, ends, strict=True)]
+    return Node(np.concatenate([part.value for part in parts], axis), *inputs)
+
+
+def tanh(x: Node) -> Node:
+    y = np.tanh(x.value)
+    return Node(y, (x, lambda g: g * (1 - y * y)))
+
+
+def sigmoid(x: Node) -> Node:
+    y = (1 + np.tanh(x.value / 2)) / 2
+    return Node(y, (x, lambda g: g * y * (1 - y)))
+
+
+def elu(x: Node) -> Node:
+    slope = np.exp(np.minimum(x.value, 0))
+    return Node(np.maximum(x.value, 0) + slope - 1, (x, lambda g: g * slope))
+
+
+def softmax(x: Node) -> Node:
+    y = np.exp(x.value - x.value.max(-1, keepdims=True))
+    y /= y.sum(-1, keepdims=True)
+    return Node(y, (x, lambda g: y * (g - (g * y).sum(-1, keepdims=True))))
+
+
+def layer_norm(x: Node) -> Node:
+    spread = np.sqrt(x.value.var(-1, keepdims=True) + 1e-5)
+    y = (x.value - x.value.mean(-1, keepdims=True)) / spread
+    return Node(y, (x, lambda g: (g - g.mean(-1, keepdims=True) - y * (g * y).mean(-1, keepdims=True)) / spread))
+
+
+def back_propagate(output: Node, gradient: np.ndarray) -> dict[Node, np.ndarray]:
+    """Given the gradient of a loss at `output`, its gradient at every node that has no inputs."""
+    by_depth: list[dict[Node, np.ndarray]] = [{} for _ in range(output.depth)] + [{output: gradient}]
+    while len(by_depth) > 2:
+        for node, arrived in by_depth.pop().items():
+            for source, pull_back in node.inputs:
+                passed = _sum_to_shape(pull_back(arrived), source.value.shape)
+                pending = by_depth[source.depth]
+                pending[source] = pending[source] + passed if source in pending else passed
+    return by_depth[1]
+
+
+def _sum_to_shape(gradient: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """Undo broadcasting."""
+    if gradient.shape == shape:
+        return gradient
+    padded = (1,) * (gradient.ndim - len(shape)) + shape
+    return gradient.sum(tuple(axis for axis, size in enumerate(padded) if size == 1)).reshape(shape)

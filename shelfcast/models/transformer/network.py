@@ -1,0 +1,106 @@
+"""The network: variable selection, a recurrent layer, one attention head, and quantile outputs."""
+
+import zlib
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+
+from shelfcast.models.transformer.gradients import (
+    Node,
+    back_propagate,
+    concatenate,
+    elu,
+    layer_norm,
+    sigmoid,
+    softmax,
+    tanh,
+    transposed,
+)
+
+QUANTILES = (0.1, 0.5, 0.9)
+
+
+class Batch(NamedTuple):
+    """The variables of some windows, each shaped (window, day, channel). Static ones have one day."""
+
+    static: Sequence[np.ndarray]
+    past: Sequence[np.ndarray]
+    future: Sequence[np.ndarray]
+
+
+class Network:
+    """Weights by name. A weight is made when first used, from a seed that its name gives."""
+
+    def __init__(self, width: int, weights: dict[str, np.ndarray] | None = None) -> None:
+        self.width = width
+        self.weights = {name: Node(value.copy()) for name, value in (weights or {}).items()}
+
+    def forward(self, batch: Batch) -> Node:
+        """The `QUANTILES` of every future day."""
+        static = self._select("static", batch.static)
+        selection, enrichment, hidden, cell = (self._residual(f"context{number}", static) for number in range(4))
+        days = concatenate(
+            [self._select("past", batch.past, selection), self._select("future", batch.future, selection)], axis=1
+        )
+        n_past = batch.past[0].shape[1]
+        local = self._gated_skip("local", self._recur(days, n_past, hidden, cell), days)
+        enriched = self._residual("enrichment", local, enrichment)
+        ahead = np.s_[:, n_past:]
+        attended = self._gated_skip("attended", self._attend(enriched[ahead], enriched), enriched[ahead])
+        decoded = self._gated_skip("decoded", self._residual("decoder", attended), local[ahead])
+        return self._linear("quantiles", decoded, len(QUANTILES))
+
+    def loss_and_gradients(self, batch: Batch, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+        """The mean pinball loss, and its gradient for every weight."""
+        output = self.forward(batch)
+        miss = output.value - targets
+        slope = ((miss > 0) - np.array(QUANTILES, miss.dtype)) / miss.size
+        gradients = back_propagate(output, slope)
+        return float((slope * miss).sum()), {name: gradients[weight] for name, weight in self.weights.items()}
+
+    def _linear(self, name: str, x: Node, width: int | None = None) -> Node:
+        if name not in self.weights:
+            shape = (x.value.shape[-1], width or self.width)
+            initial = np.random.default_rng(zlib.crc32(name.encode())).normal(0, sum(shape) ** -0.5, shape)
+            self.weights[name] = Node(initial.astype(x.value.dtype))
+            self.weights[f"{name}.bias"] = Node(np.zeros(shape[1], x.value.dtype))
+        return x @ self.weights[name] + self.weights[f"{name}.bias"]
+
+    def _gated_skip(self, name: str, x: Node, skip: Node) -> Node:
+        return layer_norm(skip + sigmoid(self._linear(f"{name}.gate", x)) * self._linear(f"{name}.value", x))
+
+    def _residual(self, name: str, x: Node, context: Node | None = None) -> Node:
+        inner = self._linear(f"{name}.in", x)
+        if context is not None:
+            inner = inner + self._linear(f"{name}.context", context)
+        skip = x if x.value.shape[-1] == self.width else self._linear(f"{name}.skip", x)
+        return self._gated_skip(name, elu(inner), skip)
+
+    def _select(self, name: str, variables: Sequence[np.ndarray], context: Node | None = None) -> Node:
+        embedded = [self._linear(f"{name}{number}.embedding", Node(values)) for number, values in enumerate(variables)]
+        summary = self._residual(f"{name}.selection", concatenate(embedded, axis=-1), context)
+        shares = softmax(self._linear(f"{name}.shares", summary, len(embedded)))
+        weighted = [shares[..., n : n + 1] * self._residual(f"{name}{n}", x) for n, x in enumerate(embedded)]
+        return reduce(Node.__add__, weighted)
+
+    def _recur(self, days: Node, n_past: int, hidden: Node, cell: Node) -> Node:
+        """An LSTM over the past days that hands its state to another over the future days."""
+        outputs = []
+        for day in range(days.value.shape[1]):
+            inputs = concatenate([days[:, day : day + 1], hidden], axis=-1)
+            gates = self._linear("lstm.past" if day < n_past else "lstm.future", inputs, 4 * self.width)
+            keep, admit, emit, news = (gates[..., n * self.width : (n + 1) * self.width] for n in range(4))
+            cell = sigmoid(keep) * cell + sigmoid(admit) * tanh(news)
+            hidden = sigmoid(emit) * tanh(cell)
+            outputs.append(hidden)
+        return concatenate(outputs, axis=1)
+
+    def _attend(self, ahead: Node, days: Node) -> Node:
+        """Each future day looks at the days up to itself."""
+        n_ahead, n_days = ahead.value.shape[1], days.value.shape[1]
+        later = np.triu(np.full((n_ahead, n_days), -1e9, days.value.dtype), n_days - n_ahead + 1)
+        scale = np.array(self.width**-0.5, days.value.dtype)
+        scores = self._linear("query", ahead) @ transposed(self._linear("key", days))
+        return softmax(scores * Node(scale) + Node(later)) @ self._linear("value", days)

@@ -1,0 +1,147 @@
+"""Data-parallel training and scoring of the transformer.
+
+The windows are shuffled once and checkpointed. In each epoch every partition starts from the same
+weights and takes Adam steps through its windows, batch by batch; Spark then averages the partitions'
+weights (McMahan et al., 2017). Only weights, of a size fixed by the settings, leave the executors.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from datetime import date, timedelta
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.config import FEATURES, WEEK
+from shelfcast.functions.units import invert_log_target
+from shelfcast.models.transformer.network import QUANTILES, Batch, Network
+from shelfcast.models.transformer.windows import CATEGORY_CODES, cut_windows
+from shelfcast.session import checkpointed
+from shelfcast.sources.schemas import SERIES_KEY
+
+Weights = dict[str, np.ndarray]
+
+WINDOW_KEY = [*SERIES_KEY, "origin"]
+MIN_PARTITION_WINDOWS = 1000
+MAX_PARTITION_WINDOWS = 50_000
+ADAM_DECAYS = (0.9, 0.99)
+
+
+@dataclass(frozen=True)
+class TransformerSettings:
+    """Sizes of the model and its training. Small data gets more `epochs`, to reach `min_steps`."""
+
+    horizon: int = FEATURES.horizon
+    look_back: int = 6 * WEEK
+    width: int = 12
+    batch_size: int = 64
+    learning_rate: float = 0.01
+    epochs: int = 2
+    min_steps: int = 100
+
+
+DEFAULT_TRANSFORMER = TransformerSettings()
+
+
+def _as_batch(windows: pd.DataFrame, look_back: int) -> tuple[Batch, np.ndarray]:
+    """The network's input, and the demand of the future days."""
+
+    def numbers(name: str) -> np.ndarray:
+        return np.stack(windows[name].to_numpy()).astype(np.float32).reshape(len(windows), -1, 1)
+
+    def one_hot(name: str, n_codes: int) -> np.ndarray:
+        return (numbers(name) == np.arange(n_codes)).astype(np.float32)
+
+    static = [one_hot("family", CATEGORY_CODES), one_hot("type", CATEGORY_CODES)]
+    static += map(numbers, ("level", "usual_traffic", "perishable"))
+    known = [one_hot("weekday", WEEK), *map(numbers, ("promotion", "holiday", "payday"))]
+    demand = numbers("demand")
+    observed = [np.concatenate([demand[:, :look_back], numbers("started")], axis=-1), numbers("traffic")]
+    past = observed + [variable[:, :look_back] for variable in known]
+    return Batch(static, past, [variable[:, look_back:] for variable in known]), demand[:, look_back:]
+
+
+def _in_batches(chunks: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    return (chunk.iloc[start : start + size] for chunk in chunks for start in range(0, len(chunk), size))
+
+
+def _run_epoch(windows: DataFrame, weights: Weights, rate: float, settings: TransformerSettings) -> Weights:
+    def train_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        network, moments, step = Network(settings.width, weights), {}, 0
+        for step, rows in enumerate(_in_batches(chunks, settings.batch_size), start=1):
+            _, gradients = network.loss_and_gradients(*_as_batch(rows, settings.look_back))
+            # Running means that are unbiased from the first step on.
+            mean_gain, square_gain = ((1 - decay) / (1 - decay**step) for decay in ADAM_DECAYS)
+            for name, gradient in gradients.items():
+                mean, square = moments.setdefault(name, (np.zeros_like(gradient), np.zeros_like(gradient)))
+                mean += mean_gain * (gradient - mean)
+                square += square_gain * (gradient * gradient - square)
+                network.weights[name].value -= rate * mean / (np.sqrt(square) + 1e-8)
+        if step:
+            trained = [(name, node.value.shape, node.value.ravel(), step) for name, node in network.weights.items()]
+            yield pd.DataFrame(trained, columns=["name", "shape", "values", "steps"])
+
+    averaged = (
+        windows.mapInPandas(train_partition, "name string, shape array<int>, values array<float>, steps int")
+        .select("name", "shape", "steps", F.posexplode("values").alias("index", "value"))
+        .groupBy("name", "shape", "index")
+        .agg((F.sum(F.col("value").cast("double") * F.col("steps")) / F.sum("steps")).cast("float").alias("value"))
+        .groupBy("name", "shape")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "value")))["value"])
+    )
+    return {name: np.array(values, np.float32).reshape(shape) for name, shape, values in averaged.collect()}
+
+
+def train_transformer(series: DataFrame, through: date, settings: TransformerSettings = DEFAULT_TRANSFORMER) -> Weights:
+    """Fit on described series `with_store_holidays`, using no day after `through`."""
+    last_origin = through - timedelta(settings.horizon)
+    per_series = F.floor(F.datediff(F.lit(last_origin), "first_date") / settings.horizon) + 1
+    count = series.agg(F.sum(F.greatest(per_series, F.lit(0)))).first()[0]
+    if not count:
+        raise ValueError(f"no series has more than {settings.horizon} days up to {through} to learn from")
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(cores, count // MIN_PARTITION_WINDOWS), math.ceil(count / MAX_PARTITION_WINDOWS))
+    windows = checkpointed(
+        cut_windows(series, last_origin, settings.look_back, settings.horizon, repeat=True)
+        .repartition(partitions, *WINDOW_KEY)
+        .sortWithinPartitions(F.xxhash64(*WINDOW_KEY))
+    )
+    steps_per_epoch = math.ceil(count / partitions / settings.batch_size)
+    epochs = max(settings.epochs, math.ceil(settings.min_steps / steps_per_epoch))
+    weights: Weights = {}
+    for epoch in range(epochs):
+        weights = _run_epoch(windows, weights, settings.learning_rate * (1 - epoch / epochs), settings)
+    return weights
+
+
+def transformer_forecast(
+    series: DataFrame, weights: Weights, origins: Iterable[date], settings: TransformerSettings = DEFAULT_TRANSFORMER
+) -> DataFrame:
+    """For each series, origin and day after it: the median `pred` and the range from `p10` to `p90`."""
+
+    def score_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        network = Network(settings.width, weights)
+        for rows in _in_batches(chunks, settings.batch_size):
+            quantiles = np.sort(network.forward(_as_batch(rows, settings.look_back)[0]).value, axis=-1)
+            yield rows[[*WINDOW_KEY, "level"]].assign(quantiles=list(quantiles.reshape(len(rows), -1)))
+
+    def in_units(place: int) -> Column:
+        above_level = F.get("quantiles", F.col("offset") * len(QUANTILES) + place)
+        return invert_log_target(F.greatest(F.col("level") + above_level, F.lit(0.0)))
+
+    windows = [cut_windows(series, origin, settings.look_back, settings.horizon) for origin in origins]
+    schema = "item_nbr bigint, store_nbr bigint, origin date, level double, quantiles array<float>"
+    return (
+        reduce(DataFrame.union, windows)
+        .mapInPandas(score_partition, schema)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(settings.horizon - 1))))
+        .select(
+            *WINDOW_KEY,
+            F.date_add("origin", F.col("offset") + 1).alias("date"),
+            *[in_units(place).alias(name) for place, name in enumerate(("p10", "pred", "p90"))],
+        )
+    )

@@ -1,0 +1,66 @@
+"""Examples for the transformer: stretches of a series around an origin, with all their variables."""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.arrays import array_mean
+from shelfcast.functions.calendar import SECOND_PAYDAY, days_since_payday
+from shelfcast.functions.units import log_target
+from shelfcast.operators.holidays import store_calendar
+from shelfcast.operators.lookups import look_up
+from shelfcast.operators.packing import Daily, length_in_days, pack_days
+from shelfcast.operators.timeline import Timeline
+from shelfcast.sources.schemas import SERIES_KEY
+
+# Families and store types are hashed into this many codes, so the model's size does not depend on them.
+CATEGORY_CODES = 64
+
+
+def with_store_holidays(series: DataFrame, holidays: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add to described series the array `holidays` of their store."""
+    days = store_calendar(series.select("store_nbr", "city", "state").distinct(), holidays, timeline)
+    packed = pack_days(days, ["store_nbr"], timeline.last, holidays=Daily(F.col("is_holiday"), 0))
+    return look_up(series, packed.select("store_nbr", "holidays"), "store_nbr")
+
+
+def cut_windows(series: DataFrame, origin: date, look_back: int, horizon: int, repeat: bool = False) -> DataFrame:
+    """The window at `origin` of every series started by then; with `repeat`, also one per earlier horizon.
+
+    Arrays run oldest day first. Demand is on the log scale and net of `level`, its mean over the
+    look-back; traffic likewise. Days outside the series are 0 throughout and not `started`.
+    """
+    newest, oldest = F.datediff("last_date", F.lit(origin)), length_in_days() - 1
+    origins = F.sequence(newest, oldest, F.lit(horizon)) if repeat else F.array(newest)
+    origin_age = F.col("origin_age")
+
+    def recent_mean(array: str) -> Column:
+        return F.coalesce(array_mean(F.slice(array, origin_age + 1, look_back)), F.lit(0.0))
+
+    def daily(value_at: Callable[[Column], Column], days_ahead: int = horizon) -> Column:
+        ages = F.sequence(origin_age + (look_back - 1), origin_age - days_ahead, F.lit(-1))
+        return F.transform(ages, lambda age: F.coalesce(value_at(age).cast("float"), F.lit(0).cast("float")))
+
+    return (
+        series.where(oldest >= newest)
+        .withColumns({array: F.transform(array, lambda value: log_target(value)) for array in ("units", "traffic")})
+        .withColumn("origin_age", F.explode(origins))
+        .withColumns({"level": recent_mean("units"), "usual_traffic": recent_mean("traffic")})
+        .select(
+            *SERIES_KEY,
+            F.date_sub("last_date", origin_age).alias("origin"),
+            "level",
+            "usual_traffic",
+            "perishable",
+            *[F.pmod(F.xxhash64(name), F.lit(CATEGORY_CODES)).alias(name) for name in ("family", "type")],
+            daily(lambda age: F.get("units", age) - F.col("level")).alias("demand"),
+            daily(lambda age: F.get("traffic", age) - F.col("usual_traffic"), days_ahead=0).alias("traffic"),
+            daily(lambda age: age <= oldest, days_ahead=0).alias("started"),
+            daily(lambda age: F.get("promos", age)).alias("promotion"),
+            daily(lambda age: F.get("holidays", age)).alias("holiday"),
+            daily(lambda age: F.weekday(F.date_sub("last_date", age))).alias("weekday"),
+            daily(lambda age: days_since_payday(F.date_sub("last_date", age)) / SECOND_PAYDAY).alias("payday"),
+        )
+    )

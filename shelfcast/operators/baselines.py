@@ -7,7 +7,7 @@ from shelfcast.config import FEATURES, WEEK
 from shelfcast.functions.arrays import array_total
 from shelfcast.functions.units import invert_log_target
 from shelfcast.operators.lookups import look_up, with_product
-from shelfcast.operators.packing import length_in_days
+from shelfcast.operators.packing import length_in_days, with_running_sums
 from shelfcast.session import checkpointed
 from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
@@ -94,7 +94,8 @@ def cold_start(requests: DataFrame, history: DataFrame, products: DataFrame) ->
     def peers(basis: str) -> Column:
         days = F.coalesce(F.sum("days"), F.lit(0))
         pred = F.coalesce(invert_log_target(F.try_divide(F.sum("logs"), days)), F.lit(0.0))
-        return F.struct(F.lit(basis).alias("basis"), days.alias("peer_days"), pred.alias("pred")).alias(f"{basis}_peers")
+        summary = F.struct(F.lit(basis).alias("basis"), days.alias("peer_days"), pred.alias("pred"))
+        return summary.alias(f"{basis}_peers")
 
     cold = with_product(requests.join(series, SERIES_KEY, "left_anti"), products)
     cold = look_up(cold, series.groupBy("item_nbr").agg(peers("item")), "item_nbr")
@@ -107,9 +108,8 @@ def demand_quantiles(
     history: DataFrame, horizon: int = FEATURES.horizon, percentiles: tuple[int, ...] = (10, 50, 90)
 ) -> DataFrame:
     """Exact percentiles of a series' totals over all its stretches of `horizon` days."""
-    n_runs = F.size("units") - (horizon - 1)
-    totals = F.transform(F.sequence(F.lit(1), n_runs), lambda first: array_total(F.slice("units", first, horizon)))
-    ranked = history.where(length_in_days() >= horizon).withColumn("totals", F.sort_array(totals))
+    summed = with_running_sums(history.where(length_in_days() >= horizon), "units", [horizon])
+    ranked = summed.withColumn("totals", F.sort_array(F.slice(f"units_{horizon}", 1, length_in_days() - horizon + 1)))
 
     def percentile(percent: int) -> Column:
         return F.element_at("totals", F.ceil(F.size("totals") * percent / 100).cast("int")).alias(f"p{percent}")

@@ -14,6 +14,7 @@ from shelfcast.operators.lookups import with_store
 from shelfcast.operators.timeline import Timeline
 from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
+TOP_ITEMS = 1000
 # Rankings up to this length, some 20 bytes per item, are broadcast; longer ones are left to Spark.
 BROADCAST_ITEMS = 100_000
 
@@ -39,9 +40,11 @@ def series_summary(sales: DataFrame, timeline: Timeline) -> DataFrame:
     return summary.select(series_id().alias("series_id"), "*")
 
 
-def sales_of_top_items(sales: DataFrame, n_items: int = 1000, date_from: date = FEATURES.date_from) -> DataFrame:
-    """All current sales of the items with the most rows; of two equal items the smaller number ranks first."""
-    sales = since(sales, date_from)
+def of_top_items(rows: DataFrame, sales: DataFrame, n_items: int = TOP_ITEMS) -> DataFrame:
+    """The rows of the items with the most recorded days in `sales`, with `item_rows` and `item_rank`.
+
+    Of two equal items, the smaller number ranks first.
+    """
     order = [F.desc("item_rows"), "item_nbr"]
     top = (
         sales.groupBy("item_nbr")
@@ -50,7 +53,13 @@ def sales_of_top_items(sales: DataFrame, n_items: int = 1000, date_from: date =
         .limit(n_items)
         .withColumn("item_rank", F.row_number().over(Window.orderBy(*order)))
     )
-    chosen = sales.join(F.broadcast(top) if n_items <= BROADCAST_ITEMS else top, "item_nbr")
+    return rows.join(F.broadcast(top) if n_items <= BROADCAST_ITEMS else top, "item_nbr")
+
+
+def sales_of_top_items(sales: DataFrame, n_items: int = TOP_ITEMS, date_from: date = FEATURES.date_from) -> DataFrame:
+    """All current sales of the top items. Only their rows are shuffled to pick the winners."""
+    sales = since(sales, date_from)
+    chosen = of_top_items(sales, sales, n_items)
     return (
         chosen.groupBy(*SERIES_DAY_KEY, "item_rows", "item_rank")
         .agg(

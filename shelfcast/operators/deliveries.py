@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.units import known_units
 from shelfcast.sources.schemas import SERIES_DAY_KEY
 
-SALE_VALUES = ("unit_sales", "onpromotion")
-SALE_COLUMNS = ("date", "store_nbr", "item_nbr", "id", *SALE_VALUES)
+SALE_COLUMNS = ("date", "store_nbr", "item_nbr", "id", "unit_sales", "onpromotion")
 
 
 def since(rows: DataFrame, first: date) -> DataFrame:
@@ -31,20 +30,9 @@ def current_sales(sales: DataFrame) -> DataFrame:
     return winners.select(*SALE_COLUMNS)
 
 
-def sales_and_requests(sales: DataFrame, requests: DataFrame | None) -> DataFrame:
-    """One row per item, store and day of both tables: a sale beats a request, then the greatest id wins.
-
-    Requests that carry no units get the placeholder 0.
-    """
-    if requests is None:
-        return current_sales(sales).select(*SERIES_DAY_KEY, *SALE_VALUES)
+def sales_and_requests(sales: DataFrame, requests: DataFrame, first_requested: date) -> DataFrame:
+    """Sales, plus the requests of keys without a sale. Requests that carry no units get the placeholder 0."""
     if "unit_sales" not in requests.columns:
         requests = requests.withColumn("unit_sales", F.lit(0).cast("float"))
-    both = sales.unionByName(requests.withColumnRenamed("id", "request_id"), allowMissingColumns=True)
-    has_sale = F.max("id").isNotNull()
-    return both.groupBy(*SERIES_DAY_KEY).agg(
-        *[
-            F.when(has_sale, F.max_by(name, "id")).otherwise(F.max_by(name, "request_id")).alias(name)
-            for name in SALE_VALUES
-        ]
-    )
+    sold_already = since(sales, first_requested).select(*SERIES_DAY_KEY).distinct()
+    return sales.unionByName(requests.join(sold_already, SERIES_DAY_KEY, "left_anti"))

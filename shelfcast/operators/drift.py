@@ -28,10 +28,13 @@ def distribution_drift(fit: DataFrame, future: DataFrame, features: Sequence[str
     The running counts behind the distance are summed within bands of values and then across bands,
     so that no task sorts all values of a feature.
     """
+    # A row of neither side makes every feature appear in the result, even if both sides are empty.
+    blank = fit.sparkSession.range(1).select(*[F.lit(0).cast("float")] * len(features), F.lit("neither"))
     rows = fit.select(*features, F.lit("fit").alias("side")).union(future.select(*features, F.lit("future")))
     value = F.col("value")
     counts = checkpointed(
-        rows.unpivot("side", list(features), "feature", "value")
+        rows.union(blank)
+        .unpivot("side", list(features), "feature", "value")
         .groupBy("feature", "value")
         .agg(*[F.count_if(F.col("side") == side).alias(side) for side in SIDES])
         .withColumn("band", _band(value))

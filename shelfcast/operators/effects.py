@@ -12,10 +12,10 @@ from shelfcast.functions.units import sold_units
 from shelfcast.operators.deliveries import current_sales, since
 from shelfcast.operators.holidays import with_holidays
 from shelfcast.operators.lookups import with_family, with_store
-from shelfcast.operators.packing import Daily, on_day, pack_days, unpack_days
+from shelfcast.operators.packing import Daily, on_day, pack_days, sum_of_rows, unpack_days
 from shelfcast.operators.timeline import Timeline
 from shelfcast.operators.traffic import pack_traffic
-from shelfcast.sources.schemas import SERIES_KEY, STORE_DAY_KEY
+from shelfcast.sources.schemas import SERIES_KEY
 
 MIN_PAIRS = 3
 
@@ -76,12 +76,11 @@ def traffic_correlations(
     sales: DataFrame, traffic: DataFrame, timeline: Timeline, lags: Sequence[int] = (0, *FEATURES.lags)
 ) -> DataFrame:
     """Per store and lag, the correlation of daily units sold with the traffic that many days earlier."""
-    totals = current_sales(since(sales, timeline.first)).groupBy(*STORE_DAY_KEY).agg(F.sum(sold_units()).alias("sold"))
-    stores = pack_days(totals, ["store_nbr"], timeline.last, totals=Daily(F.col("sold"), None)).join(
-        pack_traffic(traffic, timeline, precision="double").select("store_nbr", "traffic"), "store_nbr"
-    )
+    sold = Daily(sold_units().cast("double"), None, sum_of_rows)
+    totals = pack_days(current_sales(since(sales, timeline.first)), ["store_nbr"], timeline.last, totals=sold)
+    counts = pack_traffic(traffic, timeline, precision="double").select("store_nbr", "traffic")
     pairs = (
-        unpack_days(stores)
+        unpack_days(totals.join(counts, "store_nbr"))
         .withColumn("lag_days", F.explode(F.lit(list(lags))))
         .select("store_nbr", "lag_days", on_day("totals").alias("x"), on_day("traffic", F.col("lag_days")).alias("y"))
         .dropna()

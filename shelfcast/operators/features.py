@@ -51,15 +51,16 @@ def train_features(
     timeline: Timeline,
     settings: FeatureSettings = FEATURES,
     first: date | None = None,
+    last: date = date.max,
 ) -> DataFrame:
-    """The feature rows before the cut-off that have no null, from `first` on if given.
+    """The feature rows before the cut-off that have no null, within `first` and `last` if given.
 
     Nulls come from missing attributes and from lags that reach before a series' start. Both are known
     per series, so incomplete rows are not generated in the first place.
     """
     warmed_up = F.greatest(F.date_add("first_date", settings.warm_up), F.lit(first or timeline.first))
     complete = described.where(missing_attribute().isNull())
-    return _feature_rows(complete, holidays, settings, warmed_up, timeline.cutoff - ONE_DAY)
+    return _feature_rows(complete, holidays, settings, warmed_up, min(last, timeline.cutoff - ONE_DAY))
 
 
 def future_features(

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import named, or_false
 from shelfcast.functions.units import net_units
-from shelfcast.operators.deliveries import SALE_VALUES, current_sales
-from shelfcast.operators.packing import Daily, on_day, pack_days, unpack_days
+from shelfcast.operators.deliveries import current_sales
+from shelfcast.operators.packing import Daily, greatest_id, on_day, pack_days, unpack_days
 from shelfcast.operators.series import series_lag_columns
 from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
+OWN_COLUMNS = [*SERIES_DAY_KEY, "unit_sales", "onpromotion"]
+
 
 def _row_columns(lags: Sequence[int]) -> list[Column | str]:
     values = {"unit_sales": on_day("units"), "onpromotion": on_day("promos"), **series_lag_columns(lags)}
@@ -34,9 +36,8 @@ def days_needed(day: date, lags: Sequence[int]) -> list[date]:
 
 def next_day_rows(stored: DataFrame, sales: DataFrame, day: date, lags: Sequence[int]) -> DataFrame:
     """The rows of `day`, from that day's sales and a lag table that ends the day before."""
-    columns = [*SERIES_DAY_KEY, *SALE_VALUES]
-    earlier = stored.where(F.col("date").isin(days_needed(day, lags))).select(*columns)
-    today = current_sales(sales.where(F.col("date") == F.lit(day))).select(*columns)
+    earlier = stored.where(F.col("date").isin(days_needed(day, lags))).select(*OWN_COLUMNS)
+    today = current_sales(sales.where(F.col("date") == F.lit(day))).select(*OWN_COLUMNS)
 
     def value(name: str, days_earlier: int = 0) -> Column:
         return F.max(F.when(F.col("date") == F.lit(day - timedelta(days_earlier)), F.col(name)))
@@ -65,22 +66,22 @@ def corrected_rows(
     `change_kind` is 'insert', 'update' if units or their lags differ, or 'promotion' if only flags do.
     Corrected series are rebuilt; of the others, only the last days are read, and only if the end moves.
     """
-    corrected = current_sales(corrections).select(
-        *SERIES_DAY_KEY, net_units().alias("new_units"), or_false("onpromotion").alias("new_promo")
-    )
     touched = corrections.select(*SERIES_KEY).distinct()
     needed = stored.join(touched, SERIES_KEY, "left_semi")
     if through > stored_through:
         tails = stored.where(F.col("date") > F.lit(stored_through - timedelta(max(lags))))
-        needed = needed.union(tails.join(touched, SERIES_KEY, "left_anti"))
+        needed = needed.unionByName(tails.join(touched, SERIES_KEY, "left_anti"))
+    old = needed.select(*OWN_COLUMNS, F.lit(0).alias("id"))
+    new = current_sales(corrections).select(*OWN_COLUMNS, F.lit(1).alias("id"))
+    is_old = F.col("id") == 0
     series = pack_days(
-        needed.join(corrected, SERIES_DAY_KEY, "full"),
+        old.union(new),
         SERIES_KEY,
         through,
-        units=Daily(F.coalesce("new_units", "unit_sales"), 0),
-        promos=Daily(F.coalesce("new_promo", "onpromotion"), False),
-        old_units=Daily(F.col("unit_sales"), None),
-        old_promos=Daily(F.col("onpromotion"), None),
+        units=Daily(F.col("unit_sales"), 0, greatest_id),
+        promos=Daily(F.col("onpromotion"), False, greatest_id),
+        old_units=Daily(F.when(is_old, F.col("unit_sales")), None),
+        old_promos=Daily(F.when(is_old, F.col("onpromotion")), None),
     )
 
     def differs(array: str) -> Column:

@@ -8,60 +8,88 @@ An array has one element per calendar day, whatever the size of the data. Joins
 these compact rows; the long, wide panel only comes into being in the last stage, by `unpack_days`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Days are first pivoted into blocks of this many, so that the costlier collect step has few rows.
+BLOCK_DAYS = 8
+
+
+def only_row(value: Column, is_day: Column) -> Column:
+    """For input that has at most one row per key and day."""
+    return F.max(F.when(is_day, value))
+
+
+def greatest_id(value: Column, is_day: Column) -> Column:
+    """Of a day's rows, the one with the greatest `id` holds."""
+    return F.max_by(value, F.when(is_day, F.col("id")))
+
+
+def sum_of_rows(value: Column, is_day: Column) -> Column:
+    """A day's rows add up."""
+    return F.sum(F.when(is_day, value))
+
 
 class Daily(NamedTuple):
-    """What an array holds: `value` on days with a row, `gap` on days without."""
+    """What an array holds: the `merge` of `value` over a day's rows, or `gap` if that is null."""
 
     value: Column
     gap: float | bool | None
+    merge: Callable[[Column, Column], Column] = only_row
 
 
 def pack_days(
-    rows: DataFrame, keys: Sequence[str], last_date: date, *, start: str = "date", **arrays: Daily
+    rows: DataFrame, keys: Sequence[str], last_date: Column | date, *, days: int | None = None, **arrays: Daily
 ) -> DataFrame:
-    """Pack rows that are unique per key and date, and no later than `last_date`, into gap-free arrays.
+    """Pack rows dated up to `last_date` into gap-free arrays that run back to each key's `first_date`.
 
-    Returns the keys, `first_date` (the least value of the column `start`), `last_date` and the arrays.
+    With `days`, the arrays stop after that many elements. Rows merge in the map tasks, so a key's
+    share of a shuffle is bounded by the calendar however many rows it has.
     """
-    entry = F.struct(
-        F.datediff(F.lit(last_date), "date").alias("age"),
-        *[daily.value.alias(name) for name, daily in arrays.items()],
+    age = F.datediff("last_date", "date")
+    if days is not None:
+        # Older rows matter only for `first_date`. Given one age, they merge before the shuffle.
+        age = F.least(age, F.lit(days))
+    placed = (
+        rows.withColumn("last_date", F.lit(last_date))
+        .withColumns({"block": (age / BLOCK_DAYS).cast("int"), "slot": age % BLOCK_DAYS})
+        .withColumns({name: daily.value for name, daily in arrays.items()})
     )
-    # The rows are unique and scattered, so a map-side collect would cost a sort and save nothing.
-    collected = (
-        rows.repartition(*keys)
-        .groupBy(*keys)
-        .agg(F.min(start).alias("first_date"), F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    ages = F.col("entries.age")
-    newer_ages = F.slice(F.array_prepend(ages, -1), 1, F.size("entries"))
-    spaced = collected.withColumn("skipped", F.zip_with(ages, newer_ages, lambda age, newer: age - newer - 1))
-    types = collected.schema["entries"].dataType.elementType
-    return spaced.select(
-        *keys,
-        "first_date",
-        F.lit(last_date).alias("last_date"),
+    slots = [F.col("slot") == slot for slot in range(BLOCK_DAYS)]
+    gaps = {name: F.lit(daily.gap).cast(placed.schema[name].dataType) for name, daily in arrays.items()}
+    blocks = placed.groupBy(*keys, "last_date", "block").agg(
+        F.min("date").alias("first_date"),
         *[
-            _close_gaps(F.col("entries")[name], F.lit(daily.gap).cast(types[name].dataType)).alias(name)
+            F.array(*[F.coalesce(daily.merge(F.col(name), is_day), gaps[name]) for is_day in slots]).alias(name)
             for name, daily in arrays.items()
         ],
     )
+    # A key's blocks are scattered by now, so collecting before the shuffle would save nothing.
+    collected = (
+        blocks.repartition(*keys)
+        .groupBy(*keys, "last_date")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.sort_array(F.collect_list(F.struct("block", *arrays))).alias("blocks"),
+        )
+    )
+    length = length_in_days() if days is None else F.least(length_in_days(), F.lit(days))
+    joined = [F.slice(_join_blocks(name, gap), 1, length).alias(name) for name, gap in gaps.items()]
+    return collected.select(*keys, "first_date", "last_date", *joined)
 
 
-def _close_gaps(values: Column, gap: Column) -> Column:
-    """Put before each value one `gap` for every day skipped since the next newer value."""
+def _join_blocks(array: str, gap: Column) -> Column:
+    """String a key's blocks together, with `gap` on all days of the blocks that have no row."""
 
-    def stretch(value: Column, skipped: Column) -> Column:
-        return F.when(skipped > 0, F.array_append(F.array_repeat(gap, skipped), value)).otherwise(F.array(value))
+    def stretch(block: Column, index: Column) -> Column:
+        newer_block = F.coalesce(F.get("blocks", index - 1)["block"], F.lit(-1))
+        return F.concat(F.array_repeat(gap, (block["block"] - newer_block - 1) * BLOCK_DAYS), block[array])
 
-    return F.flatten(F.zip_with(values, "skipped", stretch))
+    return F.flatten(F.transform("blocks", stretch))
 
 
 def unpack_days(packed: DataFrame, first: Column | date | None = None, last: date | None = None) -> DataFrame:
@@ -84,3 +112,27 @@ def on_day(array: str, days_earlier: Column | int = 0) -> Column:
 def length_in_days() -> Column:
     """The number of days from `first_date` to `last_date`, both included."""
     return F.datediff("last_date", "first_date") + 1
+
+
+def with_running_sums(packed: DataFrame, array: str, spans: Sequence[int]) -> DataFrame:
+    """Add the arrays `<array>_<span>`: for each day, the sum over the `span` days that end with it.
+
+    Sums of 1, 2, 4... days are put together, which takes a few passes for any span. Nothing is ever
+    subtracted, so one huge value cannot blur the sums that do not contain it.
+    """
+
+    def extended(newer: Column, by: str, after_days: int) -> Column:
+        older = F.slice(by, after_days + 1, F.size(by))
+        return F.zip_with(newer, older, lambda first, second: F.coalesce(first + second, first))
+
+    powers = [2**exponent for exponent in range(max(spans).bit_length())]
+    doubled = packed.withColumn("sum_1", F.col(array).cast("array<double>"))
+    for power in powers[:-1]:
+        doubled = doubled.withColumn(f"sum_{2 * power}", extended(F.col(f"sum_{power}"), f"sum_{power}", power))
+
+    def running_sum(span: int) -> Column:
+        power = 2 ** (span.bit_length() - 1)
+        rest = span - power
+        return extended(running_sum(rest), f"sum_{power}", rest) if rest else F.col(f"sum_{power}")
+
+    return doubled.select(*packed.columns, *[running_sum(span).alias(f"{array}_{span}") for span in spans])

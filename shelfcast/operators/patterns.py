@@ -7,38 +7,69 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES, WEEK
 from shelfcast.functions.arrays import count_up_to
 from shelfcast.operators.lookups import look_up, with_family
-from shelfcast.operators.packing import on_day, unpack_days
+from shelfcast.operators.packing import (
+    Daily,
+    length_in_days,
+    on_day,
+    pack_days,
+    sum_of_rows,
+    unpack_days,
+    with_running_sums,
+)
+from shelfcast.session import checkpointed
 from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
 
+def _selling_ages() -> Column:
+    return F.array_compact(F.transform("units", lambda units, age: F.when(units > 0, age)))
+
+
 def trailing_averages(
     history: DataFrame, horizon: int = FEATURES.horizon, spans: Sequence[int] = (7, 28, 120), item_span: int = 28
 ) -> DataFrame:
     """For every series-day, the demand known `horizon` days earlier: its own, and its item's in all stores."""
 
-    def known(keys: Sequence[str], span: int | None = None) -> WindowSpec:
-        first = Window.unboundedPreceding if span is None else 1 - horizon - span
-        return Window.partitionBy(*keys).orderBy("date").rowsBetween(first, -horizon)
-
-    days = unpack_days(history).select(*SERIES_DAY_KEY, on_day("units").cast("double").alias("units"))
-    last_sale = F.max(F.when(F.col("units") > 0, F.col("date"))).over(known(SERIES_KEY))
-    own = days.select(
+    history = checkpointed(history)
+    # Stores are summed in the map tasks, so an item is one packed row however widely it sells.
+    items = pack_days(
+        unpack_days(history),
+        ["item_nbr"],
+        F.col("last_date"),
+        item_units=Daily(on_day("units"), 0, sum_of_rows),
+        item_days=Daily(F.lit(1), 0, sum_of_rows),
+    )
+    for array in ("item_units", "item_days"):
+        items = with_running_sums(items, array, [item_span])
+    item_means = F.zip_with(f"item_units_{item_span}", f"item_days_{item_span}", lambda units, days: units / days)
+
+    def countdown(newer: Column, selling_day: Column) -> Column:
+        return F.sequence(selling_day - newer - 1, F.lit(0))
+
+    with_item = look_up(history, items.select("item_nbr", item_means.alias("item_means")), "item_nbr")
+    series = (
+        with_running_sums(with_item, "units", spans)
+        .withColumn("selling_ages", _selling_ages())
+        .withColumn(
+            "idle_days",
+            F.flatten(F.array_compact(F.zip_with(F.array_prepend("selling_ages", -1), "selling_ages", countdown))),
+        )
+    )
+    days_known = length_in_days() - F.col("age") - horizon
+    return unpack_days(series).select(
         *SERIES_DAY_KEY,
-        *[F.avg("units").over(known(SERIES_KEY, span)).alias(f"mean_{span}") for span in spans],
-        (F.datediff("date", last_sale) - horizon).alias("days_since_sale"),
+        *[
+            F.try_divide(on_day(f"units_{span}", horizon), F.least(days_known, F.lit(span))).alias(f"mean_{span}")
+            for span in spans
+        ],
+        on_day("idle_days", horizon).alias("days_since_sale"),
+        on_day("item_means", horizon).alias(f"item_mean_{item_span}"),
     )
-    # Stores are summed first, so the window of an item has one row per day however widely it sells.
-    item_days = days.groupBy("item_nbr", "date").agg(F.sum("units").alias("units"), F.count("*").alias("stores"))
-    of_item = known(["item_nbr"], item_span)
-    item_mean = F.sum("units").over(of_item) / F.sum("stores").over(of_item)
-    items = item_days.select("item_nbr", "date", item_mean.alias(f"item_mean_{item_span}"))
-    return own.join(items, ["item_nbr", "date"], "left").select(*own.columns, f"item_mean_{item_span}")
 
 
 def weekday_indices(history: DataFrame) -> DataFrame:
@@ -91,7 +122,6 @@ def family_autocorrelation(history: DataFrame, products: DataFrame, max_lag: int
 
 def zero_runs(history: DataFrame, traffic: DataFrame, min_days: int = WEEK) -> DataFrame:
     """Maximal runs of at least `min_days` without demand, and on how many of those days the store was open."""
-    selling_ages = F.array_compact(F.transform("units", lambda units, age: F.when(units > 0, age)))
     # A run lies between two selling days, or between one and an end of the series.
     runs = F.zip_with(
         F.array_prepend("selling_ages", -1),
@@ -102,7 +132,7 @@ def zero_runs(history: DataFrame, traffic: DataFrame, min_days: int = WEEK) -> D
             (older - newer - 1).alias("n_days"),
         ),
     )
-    series = history.withColumn("selling_ages", selling_ages).select(
+    series = history.withColumn("selling_ages", _selling_ages()).select(
         *SERIES_KEY, "last_date", F.filter(runs, lambda run: run["n_days"] >= min_days).alias("runs")
     )
     open_dates = (

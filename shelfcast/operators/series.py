@@ -5,16 +5,16 @@ end, also if the item was discontinued. A day without a row sold nothing and was
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES, FeatureSettings
-from shelfcast.functions.labels import named, or_false, series_id
+from shelfcast.functions.labels import named, series_id
 from shelfcast.functions.units import log_target, net_units, sold_units
-from shelfcast.operators.deliveries import current_sales, sales_and_requests, since
-from shelfcast.operators.packing import Daily, on_day, pack_days, unpack_days
+from shelfcast.operators.deliveries import sales_and_requests, since
+from shelfcast.operators.packing import Daily, greatest_id, on_day, pack_days, unpack_days
 from shelfcast.operators.timeline import Timeline, find_timeline
 from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
@@ -26,13 +26,13 @@ def series_starts(rows: DataFrame, date_from: date) -> DataFrame:
 
 def pack_series(sales: DataFrame, requests: DataFrame | None, timeline: Timeline) -> DataFrame:
     """Each series with the arrays `units` (net of returns) and `promos`."""
-    observed = sales_and_requests(sales, requests).where(F.col("date").between(timeline.first, timeline.last))
+    rows = sales if requests is None else sales_and_requests(sales, requests, timeline.cutoff)
     return pack_days(
-        observed,
+        rows.where(F.col("date").between(timeline.first, timeline.last)),
         SERIES_KEY,
         timeline.last,
-        units=Daily(net_units(), 0),
-        promos=Daily(or_false("onpromotion"), False),
+        units=Daily(net_units(), 0, greatest_id),
+        promos=Daily(F.col("onpromotion"), False, greatest_id),
     )
 
 
@@ -51,17 +51,9 @@ def demand_history(sales: DataFrame, days: int | None = None, settings: FeatureS
 
 
 def _history(sales: DataFrame, units: Column, days: int | None, settings: FeatureSettings) -> DataFrame:
-    timeline = find_timeline(sales, settings=settings)
-    sales = since(sales, timeline.first)
-    if days is None:
-        return pack_days(current_sales(sales), SERIES_KEY, timeline.last, units=Daily(units, 0))
-    # Older rows matter only for the start. Moved to one day, they merge before the shuffle.
-    day = F.greatest("date", F.lit(timeline.last - timedelta(days)))
-    recent = sales.groupBy(*SERIES_KEY, day.alias("date")).agg(
-        F.min("date").alias("earliest"), F.max_by("unit_sales", "id").alias("unit_sales")
-    )
-    packed = pack_days(recent, SERIES_KEY, timeline.last, start="earliest", units=Daily(units, 0))
-    return packed.withColumn("units", F.slice("units", 1, days))
+    last_date = find_timeline(sales, settings=settings).last
+    daily = Daily(units, 0, greatest_id)
+    return pack_days(since(sales, settings.date_from), SERIES_KEY, last_date, days=days, units=daily)
 
 
 def observation_columns() -> dict[str, Column]:

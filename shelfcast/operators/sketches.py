@@ -1,6 +1,5 @@
 """Cheap estimates for sizing a run, from mergeable sketches of fixed size."""
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -18,10 +17,11 @@ HLL_LOG_REGISTERS = 14
 # A quantile's rank is off by at most one row in this many.
 QUANTILE_ACCURACY = 2000
 PERCENTILES = (25, 50, 75, 95, 99)
-# An item's count is off by at most 3.5 rows in this many.
-TRACKED_ITEMS = 10_000
-# The sketches of the scan tasks merge in this many groups first, so that no task merges them all.
+# Scan tasks merge their item sketches in groups, so that no task merges them all, and each group
+# reports its top items. An item's count is then off by at most 3.5 / TRACKED + 1 / REPORTED of all rows.
 MERGE_GROUPS = 256
+TRACKED_ITEMS = 10_000
+REPORTED_ITEMS = 2000
 
 
 def active_series(sales: DataFrame, products: DataFrame, date_from: date = FEATURES.date_from) -> DataFrame:
@@ -54,23 +54,20 @@ def sales_quantiles(sales: DataFrame, products: DataFrame, date_from: date = FEA
 
 
 def heavy_items(sales: DataFrame, share: float = 0.0025, date_from: date = FEATURES.date_from) -> DataFrame:
-    """Items estimated to hold at least `share` of the delivered rows, in one scan that shuffles no item list."""
-    most_items = math.ceil(1 / share)
-    tracked = F.lit(max(TRACKED_ITEMS, most_items))
-    sketches = (
+    """Items estimated to hold at least `share` of the delivered rows, in one scan that shuffles only sketches."""
+    groups = (
         since(sales, date_from)
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
-            F.call_function("approx_top_k_accumulate", "item_nbr", tracked).alias("sketch"),
+            F.call_function("approx_top_k", "item_nbr", F.lit(REPORTED_ITEMS), F.lit(TRACKED_ITEMS)).alias("top"),
             F.count("*").alias("n_rows"),
         )
     )
-    merged = sketches.agg(
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("n_rows").alias("total_rows")
-    )
+    merged = groups.agg(F.flatten(F.collect_list("top")).alias("top"), F.sum("n_rows").alias("total_rows"))
     return (
-        merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(most_items))), "total_rows")
-        .where(F.col("count") >= share * F.col("total_rows"))
-        .toDF("item_nbr", "est_rows", "total_rows")
+        merged.select(F.inline("top"), "total_rows")
+        .groupBy(F.col("item").alias("item_nbr"))
+        .agg(F.sum("count").alias("est_rows"), F.max("total_rows").alias("total_rows"))
+        .where(F.col("est_rows") >= share * F.col("total_rows"))
     )

@@ -21,6 +21,7 @@ class Timeline:
     first: date
     cutoff: date
     last: date
+    has_rows: bool = True
 
     @property
     def n_days(self) -> int:
@@ -44,6 +45,7 @@ def find_timeline(
     dates = sales.select("date", F.lit(None).cast("date").alias("requested"))
     if requests is not None:
         dates = dates.union(requests.select("date", "date"))
-    last, first_requested = dates.agg(F.max("date"), F.min("requested")).first()
-    last = last or settings.date_from - ONE_DAY
-    return Timeline(settings.date_from, first_requested or last - timedelta(settings.horizon - 1), last)
+    latest, first_requested = dates.agg(F.max("date"), F.min("requested")).first()
+    last = latest or settings.date_from - ONE_DAY
+    cutoff = first_requested or last - timedelta(settings.horizon - 1)
+    return Timeline(settings.date_from, cutoff, last, has_rows=latest is not None)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs.features import build_features, record_feature_run, stored_features
+from shelfcast.jobs.features import build_features, record_feature_run, stored_future, stored_train
 from shelfcast.operators.features import enriched_sales
 from shelfcast.operators.holdout import labelled_holdout, row_losses, with_usability
 from shelfcast.operators.holidays import store_calendar
@@ -23,19 +23,19 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Inputs, Timeline]:
 def build_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job and return the stored training table."""
     run = build_features(Inputs(spark, data_dir), new_workspace(spark, "features"))
-    return stored_features(spark, run, "train")
+    return stored_train(spark, run)
 
 
 def build_future_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job and return the stored rows of the days to forecast."""
     run = build_features(Inputs(spark, data_dir), new_workspace(spark, "features"))
-    return stored_features(spark, run, "future")
+    return stored_future(spark, run)
 
 
 def build_features_without_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feature job without requests and return its future table, the last days of sales."""
     run = build_features(Inputs(spark, data_dir, paths={REQUESTS.name: None}), new_workspace(spark, "features"))
-    return stored_features(spark, run, "future")
+    return stored_future(spark, run)
 
 
 def feature_run_record(spark: SparkSession, data_dir: str) -> DataFrame:

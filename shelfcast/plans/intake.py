@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import FEATURES
 from shelfcast.jobs.ingest import ingest_products, ingest_requests, ingest_sales
 from shelfcast.jobs.lag_table import LagTable
-from shelfcast.jobs.sales_table import merge_corrections, merge_delivery, sales_table
+from shelfcast.jobs.sales_table import merge_corrections, merge_delivery, row_state, sales_table
 from shelfcast.operators.deliveries import SALE_COLUMNS, since
 from shelfcast.operators.quality import arrival_delays, history_coverage, input_checks
 from shelfcast.operators.timeline import find_timeline
@@ -57,9 +57,8 @@ def upsert_sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = sales_table(spark, new_workspace(spark, "sales"))
     merge_delivery(table, inputs.sales)
-    changed = merge_corrections(table, inputs.corrections)
-    merged = table.read().join(changed, SERIES_DAY_KEY, "left")
-    return merged.select(*SALE_COLUMNS, F.coalesce("row_state", F.lit("kept")).alias("row_state"))
+    merge_corrections(table, inputs.corrections)
+    return table.read().select(*SALE_COLUMNS, row_state().alias("row_state"))
 
 
 def refresh_lags_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Training, scoring and examining the global models."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import SMALL_MODEL, TRAINING, Candidate
+from shelfcast.config import SMALL_TRAINING, TRAINING, Candidate
 from shelfcast.functions.labels import series_key_columns
-from shelfcast.jobs.features import build_features, describe_inputs, stored_features
+from shelfcast.jobs.experiment import Experiment
+from shelfcast.jobs.features import build_features, stored_train
 from shelfcast.jobs.scoring import write_future_forecast
 from shelfcast.jobs.stages import measure_outputs, run_stages
 from shelfcast.jobs.training import train_model
@@ -18,10 +19,11 @@ from shelfcast.models.explain import feature_contributions, rank_features
 from shelfcast.models.family import fit_family_models
 from shelfcast.models.ridge import ridge_on_lags
 from shelfcast.models.selection import fit_model, select_model
-from shelfcast.operators.deliveries import since
+from shelfcast.models.transformer.training import DEFAULT_TRANSFORMER, train_transformer, transformer_forecast
+from shelfcast.models.transformer.windows import with_store_holidays
+from shelfcast.operators.catalog import TOP_ITEMS
 from shelfcast.operators.drift import distribution_drift
-from shelfcast.operators.features import future_features, train_features
-from shelfcast.operators.holdout import split_holdout
+from shelfcast.operators.holdout import Holdout
 from shelfcast.operators.series import pack_series
 from shelfcast.operators.submission import answer_requests
 from shelfcast.operators.timeline import ONE_DAY, find_timeline
@@ -30,22 +32,11 @@ from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SERIES_DAY_KEY
 from shelfcast.sources.sinks import write_parquet
 
-SMALL_TRAINING = replace(TRAINING, candidates=(SMALL_MODEL,))
 CURVE_TRAINING = replace(TRAINING, candidates=(Candidate(depth=6, learning_rate=0.1, max_trees=800),))
 
 
-class Experiment:
-    """Feature rows for work that does not need the stored tables. Only the packed series are kept."""
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        inputs = Inputs(spark, data_dir)
-        described, self.timeline = describe_inputs(inputs)
-        self.series, self.holidays = checkpointed(described), inputs.holidays
-        train = train_features(self.series, self.holidays, self.timeline, first=TRAINING.model_from)
-        self.holdout = split_holdout(train, end=self.timeline.cutoff - ONE_DAY)
-
-    def future(self) -> DataFrame:
-        return future_features(self.series, self.holidays, self.timeline)
+def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
+    return Experiment.prepare(Inputs(spark, data_dir))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +44,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = new_workspace(spark, "forecast")
     features = build_features(Inputs(spark, data_dir), workspace)
     record = train_model(spark, workspace).record
-    actuals = since(stored_features(spark, features, "train"), date.fromisoformat(record["validation_start"]))
+    actuals = stored_train(spark, features, date.fromisoformat(record["validation_start"]))
     return (
         actuals.select("series_id", "date", "unit_sales", "perishable")
         .join(spark.read.parquet(record["forecast_path"]), ["series_id", "date"])
@@ -85,39 +76,39 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store the category codes of the fit rows, and apply them to the future rows."""
-    experiment, path = Experiment(spark, data_dir), new_workspace(spark, "encoder")
-    Encoder.fit(experiment.holdout.fit).save(path)
+    experiment, path = _experiment(spark, data_dir), new_workspace(spark, "encoder")
+    Encoder.fit(experiment.holdout().fit).save(path)
     coded = Encoder.load(spark, path).with_codes(experiment.future())
     return coded.select(*SERIES_DAY_KEY, "family_code", "type_code", "onpromotion_code", "perishable_code")
 
 
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's holdout score, with the winner marked."""
-    return select_model(Experiment(spark, data_dir).holdout).scores()
+    return select_model(_experiment(spark, data_dir).holdout()).scores()
 
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one candidate's fit and validation error after every boosting round."""
-    curves = select_model(Experiment(spark, data_dir).holdout, CURVE_TRAINING).curves()
+    curves = select_model(_experiment(spark, data_dir).holdout(), CURVE_TRAINING).curves()
     return write_parquet(curves.drop("candidate"), new_workspace(spark, "learning-curve"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features, ranked by how much a small model relies on them."""
-    fit = Experiment(spark, data_dir).holdout.fit
-    return rank_features(fit_model(fit, SMALL_MODEL), fit)
+    fit = _experiment(spark, data_dir).holdout().fit
+    return rank_features(fit_model(fit, SMALL_TRAINING), fit)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature contributes to each future forecast of a small model."""
-    experiment, path = Experiment(spark, data_dir), new_workspace(spark, "model")
-    fit_model(experiment.holdout.fit, SMALL_MODEL).save(path)
+    experiment, path = _experiment(spark, data_dir), new_workspace(spark, "model")
+    fit_model(experiment.holdout().fit, SMALL_TRAINING).save(path)
     return feature_contributions(experiment.future(), path)
 
 
 def family_models_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one model per product family and forecast the holdout with them."""
-    return fit_family_models(Experiment(spark, data_dir).holdout, new_workspace(spark, "family-models"))
+    return fit_family_models(_experiment(spark, data_dir).holdout(), new_workspace(spark, "family-models"))
 
 
 def linear_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,16 +117,41 @@ def linear_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_on_lags(pack_series(sales, None, find_timeline(sales)))
 
 
+def fusion_transformer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the transformer without the last horizon of history; forecast that horizon and the next."""
+    experiment = _experiment(spark, data_dir)
+    series = checkpointed(with_store_holidays(experiment.series, experiment.holidays, experiment.timeline))
+    origin = experiment.timeline.cutoff - ONE_DAY
+    backtest_origin = origin - timedelta(DEFAULT_TRANSFORMER.horizon)
+    return transformer_forecast(series, train_transformer(series, backtest_origin), [backtest_origin, origin])
+
+
+def _with_tree_forecast(holdout: Holdout) -> DataFrame:
+    return fit_model(holdout.fit, SMALL_TRAINING).predict(holdout.validation).withColumnRenamed("pred", "boosted_trees")
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank four per-series methods and a small boosted model on one holdout."""
-    experiment = Experiment(spark, data_dir)
-    holdout = experiment.holdout
-    forecast = fit_model(holdout.fit, SMALL_MODEL).predict(holdout.validation)
-    return rank_models(forecast, experiment.series, holdout.start, holdout.end)
+    experiment = _experiment(spark, data_dir)
+    holdout = experiment.holdout()
+    return rank_models(_with_tree_forecast(holdout), ["boosted_trees"], experiment.series, holdout.start, holdout.end)
+
+
+def top_items_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all six kinds of model, the transformer among them, on the 1,000 items with the most data."""
+    experiment = Experiment.prepare(Inputs(spark, data_dir), TOP_ITEMS)
+    holdout = experiment.holdout()
+    series = checkpointed(with_store_holidays(experiment.series, experiment.holidays, experiment.timeline))
+    origin, settings = holdout.start - ONE_DAY, replace(DEFAULT_TRANSFORMER, horizon=TRAINING.validation_days)
+    neural = transformer_forecast(series, train_transformer(series, origin, settings), [origin], settings)
+    forecast = _with_tree_forecast(holdout).join(
+        neural.select(*SERIES_DAY_KEY, F.col("pred").alias("fusion_transformer")), SERIES_DAY_KEY, "left"
+    )
+    return rank_models(forecast, ["boosted_trees", "fusion_transformer"], series, holdout.start, holdout.end)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the lag features of the future rows differ from those of the fit rows."""
-    experiment = Experiment(spark, data_dir)
-    fit = experiment.holdout.fit
+    experiment = _experiment(spark, data_dir)
+    fit = experiment.holdout().fit
     return distribution_drift(fit, experiment.future(), [name for name in fit.columns if "_lag_" in name])

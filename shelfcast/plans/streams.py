@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.config import SMALL_TRAINING
 from shelfcast.jobs.features import build_features
 from shelfcast.jobs.training import train_model
-from shelfcast.plans.modelling import SMALL_TRAINING
 from shelfcast.session import new_workspace
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import REQUESTS, SALES, TRAFFIC, Table

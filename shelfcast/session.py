@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
@@ -82,9 +81,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply `work` to each item side by side, so that their Spark jobs share the cluster."""
+def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Make the calls side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each call gets its own copy of the caller's job group and scheduler pool.
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in pending]

@@ -34,7 +34,9 @@ DAY = Field("date", r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", required=True)
 UNITS = Field("float", r"-?[0-9]{1,18}(\.[0-9]+)?")
 FLAG = Field("boolean", r"(?i:true|false)")
 
-SALES_FILES = Layout("sales", {"date": DAY, "store_nbr": KEY, "item_nbr": KEY, "unit_sales": UNITS, "onpromotion": FLAG})
+SALES_FILES = Layout(
+    "sales", {"date": DAY, "store_nbr": KEY, "item_nbr": KEY, "unit_sales": UNITS, "onpromotion": FLAG}
+)
 REQUEST_FILES = Layout("requests", {"id": KEY, **SALES_FILES.fields})
 PRODUCT_FILES = Layout(
     "products",

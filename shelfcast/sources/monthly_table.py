@@ -78,11 +78,11 @@ class MonthlyTable:
 
     def _update(self, rows: DataFrame, kept: dict[int, list[str]], notes: dict[str, Any]) -> None:
         path = self._runs.begin()
-        # The rebalance merges small months into one task and splits a big month over many.
+        # The rebalance merges small days into one task and splits a big day over many. At scale each
+        # file thus holds a single day, and a filter on the date skips the others.
         (
             rows.select(*self.schema.names, month_of(self.date_column).alias(PARTITION))
-            .hint("rebalance", PARTITION)
-            .sortWithinPartitions(PARTITION, self.date_column)
+            .hint("rebalance", self.date_column)
             .write.parquet(f"{path}/data", partitionBy=PARTITION, compression="zstd")
         )
         run_name = path.rsplit("/", 1)[-1]

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import new_workspace
+
 SUBMISSION_SCHEMA = "id bigint, unit_sales bigint"
 
 
@@ -12,6 +14,11 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Keep an intermediate result in the shared folder. Unlike a checkpoint, it has a size to plan joins by."""
+    return write_parquet(rows, new_workspace(rows.sparkSession, "staged"), partition_by)
+
+
 def write_submission(answers: DataFrame, path: str) -> DataFrame:
     """Store `(id, unit_sales)` as headed CSV files that, taken in name order, are in id order."""
     answers.select("id", "unit_sales").orderBy("id").write.csv(path, header=True)

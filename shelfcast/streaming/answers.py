@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import or_false
 from shelfcast.functions.units import whole_units
-from shelfcast.jobs.features import feature_runs, stored_features
+from shelfcast.jobs.features import feature_runs, stored_future
 from shelfcast.jobs.training import training_runs
 from shelfcast.models.demand_model import DemandModel
 from shelfcast.sources.monthly_table import MonthlyTable
@@ -30,7 +30,7 @@ def follow_requests(requests: DataFrame, workspace: str, folder: str, every: str
     """Append an answer for each request, using the newest model and future features of `workspace`."""
     spark = requests.sparkSession
     model = DemandModel.load(spark, training_runs(spark, workspace).require("saved model").record["model_path"])
-    future = stored_features(spark, feature_runs(spark, workspace).require("future features"), "future")
+    future = stored_future(spark, feature_runs(spark, workspace).require("future features"))
     answers = MonthlyTable(spark, f"{folder}/answers", ANSWERS_SCHEMA)
 
     def answer(batch: DataFrame, batch_no: int) -> None:

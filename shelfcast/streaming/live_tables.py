@@ -39,7 +39,7 @@ def follow_sales(sales: DataFrame, folder: str, every: str | None = None) -> Dat
     """Keep one row per item, store and day: the one with the greatest id so far."""
     current = sales_table(sales.sparkSession, f"{folder}/sales")
     _for_each_batch(sales, lambda batch: merge_delivery(current, batch), folder, every)
-    return current.read()
+    return current.read().select(*SALE_COLUMNS)
 
 
 def follow_store_totals(

@@ -1,78 +1,56 @@
 """Each series' latest week and month of sales, kept in Spark's state store.
 
-The state of a series is its start and the winning rows of its last `STATE_DAYS` days. The last date
-never moves back, so an older row can only move the start. A batch costs only the series it touches.
+The state of a series is a ring of `STATE_DAYS` slots. A date always falls into the same slot, which
+keeps its newest date and, of that, the greatest id. The last date of a series never moves back, so
+what a slot lets go can never matter again. This bounds the state without a watermark, and it is a
+built-in aggregate, so rows merge in the map tasks.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfcast.config import FEATURES, WEEK
 from shelfcast.functions.arrays import array_total
 from shelfcast.functions.units import net_units
 from shelfcast.operators.deliveries import since
+from shelfcast.sources.monthly_table import MonthlyTable
 from shelfcast.sources.schemas import SERIES_KEY
 from shelfcast.streaming.arrivals import run_stream
 
 STATE_DAYS = 4 * WEEK
-STATE_SCHEMA = "revision bigint, first_day int, days array<int>, ids array<bigint>, units array<float>"
-REVISIONS_SCHEMA = "item_nbr bigint, store_nbr bigint, revision bigint, first_day int, last_day int, recent array<float>"
-
-
-def _thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Before the shuffle, drop the rows that others next to them make irrelevant, such as all but one copy."""
-    for rows in batches:
-        rows = rows.sort_values("id").drop_duplicates([*SERIES_KEY, "day"], keep="last")
-        days = rows.groupby(SERIES_KEY)["day"]
-        yield rows[(rows["day"] == days.transform("min")) | (rows["day"] > days.transform("max") - STATE_DAYS)]
-
-
-def _update_series(key: tuple[int, int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    revision, first_day, days, ids, units = state.getOption or (0, date.max.toordinal(), [], [], [])
-    winners = dict(zip(days, zip(ids, units)))
-    for rows in batches:
-        new_days = rows["day"].to_numpy()
-        first_day, last_day = min(first_day, int(new_days.min())), max([int(new_days.max()), *winners])
-        recent = new_days > last_day - STATE_DAYS
-        for day, *sale in zip(*(rows[name].to_numpy()[recent].tolist() for name in ("day", "id", "units"))):
-            winners[day] = max(tuple(sale), winners.get(day, ()))
-        winners = {day: sale for day, sale in winners.items() if day > last_day - STATE_DAYS}
-
-    ids, units = map(list, zip(*winners.values()))
-    state.update((revision + 1, first_day, list(winners), ids, units))
-    dense = np.zeros(STATE_DAYS, np.float32)
-    dense[[day - last_day - 1 for day in winners]] = units
-    columns = [*SERIES_KEY, "revision", "first_day", "last_day", "recent"]
-    yield pd.DataFrame([(*key, revision + 1, first_day, last_day, dense)], columns=columns)
+STATES_SCHEMA = (
+    "item_nbr bigint, store_nbr bigint, first_date date, last_date date, last_week array<float>, units_28 double"
+)
 
 
 def follow_series_state(
     sales: DataFrame, folder: str, every: str | None = None, date_from: date = FEATURES.date_from
 ) -> DataFrame:
-    """Append a revision for every series that a batch touches, and return the newest of each series."""
-    rows = since(sales, date_from).select(*SERIES_KEY, F.unix_date("date").alias("day"), "id", net_units().alias("units"))
-    revisions = (
-        rows.mapInPandas(_thin_out, rows.schema)
-        .groupBy(*SERIES_KEY)
-        .applyInPandasWithState(_update_series, REVISIONS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    """After every batch, store each series' first and last date, its last week and its four-week total."""
+    states = MonthlyTable(sales.sparkSession, f"{folder}/states", STATES_SCHEMA, date_column="last_date")
+    slots = (
+        since(sales, date_from)
+        .groupBy(*SERIES_KEY, F.pmod(F.unix_date("date"), F.lit(STATE_DAYS)).alias("slot"))
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max(F.struct("date", "id", net_units().alias("units"))).alias("newest"),
+        )
     )
-    writer = revisions.writeStream.format("parquet").options(path=f"{folder}/revisions", compression="zstd")
+    writer = slots.writeStream.outputMode("complete").foreachBatch(lambda batch, _: states.replace(_summarise(batch)))
     run_stream(writer, folder, every)
-    return newest_states(sales.sparkSession.read.schema(REVISIONS_SCHEMA).parquet(f"{folder}/revisions"))
+    return states.read()
 
 
-def newest_states(revisions: DataFrame) -> DataFrame:
-    """Per series: its first and last date, its last week oldest day first, and its total of four weeks."""
-    newest = revisions.groupBy(*SERIES_KEY).agg(
-        F.date_from_unix_date(F.min("first_day")).alias("first_date"),
-        F.date_from_unix_date(F.max("last_day")).alias("last_date"),
-        F.max_by("recent", "revision").alias("recent"),
+def _summarise(slots: DataFrame) -> DataFrame:
+    series = slots.groupBy(*SERIES_KEY).agg(
+        F.min("first_date").alias("first_date"),
+        F.max("newest.date").alias("last_date"),
+        F.map_from_entries(F.collect_list(F.struct("newest.date", "newest.units"))).alias("by_date"),
+    )
+    dates = F.sequence(F.date_sub("last_date", STATE_DAYS - 1), "last_date")
+    recent = F.transform(dates, lambda day: net_units(F.try_element_at("by_date", day)))
+    return series.withColumn("recent", recent).withColumns(
+        {"last_week": F.slice("recent", -WEEK, WEEK), "units_28": array_total("recent")}
     )
-    summaries = {"last_week": F.slice("recent", -WEEK, WEEK), f"units_{STATE_DAYS}": array_total("recent")}
-    return newest.withColumns(summaries).drop("recent")
