@@ -1,5 +1,6 @@
 """Small chains, all made up for the tests: one with every kind of odd row, one with a known pattern."""
 
+import csv
 import random
 from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
@@ -9,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shelfcast.sources.schemas import ALL_TABLES, Table
+from shelfcast.sources.schemas import ALL_TABLES, FEATURE_INPUTS, Table
 
 Tables = dict[str, list[tuple]]
 
@@ -48,6 +49,14 @@ def write_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def write_csv_tables(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
+    """Write a data folder of CSV files, with the columns in reverse order."""
+    for table in FEATURE_INPUTS:
+        with open(folder / f"{table.name}.csv", "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows(row[::-1] for row in [tuple(table.columns), *tables[table.name]])
+    return str(folder)
+
+
 def planted_units(item: int, store: int, day: date, promoted: bool = False) -> float:
     return float(10 + 4 * item + store + WEEKLY_PATTERN[day.weekday()] + PROMOTION_BOOST * promoted)
 
@@ -87,7 +96,7 @@ def awkward_chain(seed: int = 7) -> Tables:
         return end - timedelta(offset)
 
     def units() -> float | None:
-        return chance.choice([None, NAN, 0.0, -2.0, 0.5, 1.5, 2.5, *[round(chance.uniform(0, 40), 3)] * 12])
+        return chance.choice([None, NAN, 0.0, -0.0, -2.0, 0.5, 1.5, 2.5, *[round(chance.uniform(0, 40), 3)] * 12])
 
     def flag() -> bool | None:
         return chance.choice([None, True, True, False, False, False, False])
@@ -198,7 +207,7 @@ AWKWARD_FILES = [
     ("sales", ""),
     ("sales", "date,store_nbr,item_nbr\r\n"),
     ("sales", "\ndate,store_nbr,item_nbr\n2016-01-01"),
-    ("sales", "item_nbr,till,date,store_nbr,date\r\n007,t,2016-02-29,1,junk\r\n\r\n7,t,2017-02-29,1,\r\n7,t,1500-03-01,1,"),
+    ("sales", "item_nbr,till,date,store_nbr,date\r\n007,t,2016-02-29,1,x\r\n\r\n7,,2017-02-29,1,\r\n7,,1500-03-01,1,"),
     ("sales", "Date,store_nbr,item_nbr\n2016-01-01,1,2\n"),
     (
         "sales",

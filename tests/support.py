@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(expand(sql)).to_arrow_table()
 
 
+def score(rows: pd.DataFrame, forecast: pd.Series | float) -> float:
+    """The NWRMSLE of a forecast for rows with `unit_sales` and `perishable`."""
+    logs = [np.log1p(np.maximum(np.asarray(values, float), 0)) for values in (forecast, rows["unit_sales"])]
+    return float(np.sqrt(np.average((logs[0] - logs[1]) ** 2, weights=np.where(rows["perishable"], 1.25, 1))))
+
+
 @contextmanager
 def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     """Change session settings for one block."""

@@ -1,0 +1,75 @@
+"""The transformer: exact gradients, no view of the future, and accuracy on held-out days."""
+
+from datetime import timedelta
+
+import numpy as np
+import pytest
+
+from shelfcast.jobs.experiment import Experiment
+from shelfcast.models.transformer.network import Batch, Network
+from shelfcast.models.transformer.training import TransformerSettings, train_transformer, transformer_forecast
+from shelfcast.models.transformer.windows import with_store_holidays
+from shelfcast.plans import modelling
+from shelfcast.sources.inputs import Inputs
+from tests import datasets
+from tests.support import assert_same_rows, run_sql
+
+
+def random_batch(chance):
+    def variables(days, *widths):
+        return [chance.normal(size=(3, days, width)) for width in widths]
+
+    return Batch(variables(1, 4, 1), variables(5, 2, 1, 3), variables(4, 3, 1))
+
+
+def test_gradients_match_finite_differences():
+    chance = np.random.default_rng(0)
+    network, batch, targets = Network(width=5), random_batch(chance), chance.normal(size=(3, 4, 1))
+    _, gradients = network.loss_and_gradients(batch, targets)
+    for name, weight in network.weights.items():
+        nudge, start, losses = 1e-6 * chance.normal(size=weight.value.shape), weight.value, []
+        for value in (start + nudge, start - nudge):
+            weight.value = value
+            losses.append(network.loss_and_gradients(batch, targets)[0])
+        weight.value = start
+        assert (losses[0] - losses[1]) / 2 == pytest.approx((gradients[name] * nudge).sum(), rel=1e-4, abs=1e-14), name
+
+
+def test_a_day_does_not_see_later_days():
+    network, batch = Network(width=5), random_batch(np.random.default_rng(0))
+    before = network.forward(batch).value
+    batch.future[0][:, 2] += 1
+    after = network.forward(batch).value
+    assert np.array_equal(before[:, :2], after[:, :2]) and not np.allclose(before[:, 2:], after[:, 2:])
+
+
+def test_sales_after_the_origin_affect_neither_training_nor_forecast(spark, tmp_path):
+    origin, settings = datasets.PLANTED_END - timedelta(16), TransformerSettings(min_steps=1)
+
+    def forecast(name, tables):
+        experiment = Experiment.prepare(Inputs(spark, datasets.write_tables(tmp_path / name, tables)))
+        series = with_store_holidays(experiment.series, experiment.holidays, experiment.timeline)
+        return transformer_forecast(series, train_transformer(series, origin, settings), [origin], settings)
+
+    tables = datasets.planted_chain()
+    changed = [(*row[:4], row[4] + 500 * (row[1] > origin), row[5]) for row in tables["daily_sales"]]
+    assert_same_rows(forecast("changed", {**tables, "daily_sales": changed}), forecast("plain", tables))
+
+
+def test_every_started_series_gets_an_ordered_range(spark, awkward_dir):
+    rows = modelling.fusion_transformer_forecast(spark, awkward_dir).toPandas()
+    origins = run_sql(awkward_dir, "WITH $history SELECT * FROM history WHERE age IN (0, 16)")
+    assert len(rows) == 16 * origins.num_rows
+    assert rows.eval("0 <= p10 <= pred <= p90 < 1e30").all()
+
+
+def test_the_range_covers_most_held_out_days(spark, tiny_dir):
+    actuals = run_sql(tiny_dir, "WITH $history SELECT * FROM history").to_pandas()
+    rows = modelling.fusion_transformer_forecast(spark, tiny_dir).toPandas().merge(actuals)
+    assert 0.65 < rows.eval("p10 - 0.1 <= units <= p90 + 0.1").mean() < 0.97
+
+
+def test_the_transformer_beats_both_naive_methods_in_the_experiment(spark, sample_dir):
+    scores = modelling.top_items_experiment(spark, sample_dir).toPandas().set_index("model_name")["nwrmsle"]
+    assert len(scores) == 6 and scores.notna().all()
+    assert scores["fusion_transformer"] < 0.9 * scores[["naive", "seasonal_naive"]].min()
