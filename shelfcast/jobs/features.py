@@ -14,7 +14,7 @@ from shelfcast.operators.features import describe_series, future_features, train
 from shelfcast.operators.holdout import panel_sizes, with_usability
 from shelfcast.operators.series import pack_series, series_starts
 from shelfcast.operators.timeline import ONE_DAY, Timeline, find_timeline
-from shelfcast.session import cached, concurrently, small_frame
+from shelfcast.session import checkpointed, concurrently, small_frame
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.runs import Run, Runs
 from shelfcast.sources.schemas import FEATURE_INPUTS
@@ -39,7 +39,7 @@ def describe_inputs(inputs: Inputs, settings: FeatureSettings = FEATURES) -> tup
     """The packed series with all that their feature rows need, and the timeline they lie on."""
     timeline = find_timeline(inputs.sales, inputs.requests_if_any, settings)
     series = pack_series(inputs.sales, inputs.requests_if_any, timeline)
-    return describe_series(series, inputs.products, inputs.stores, inputs.traffic, timeline), timeline
+    return describe_series(series, inputs.products, inputs.stores, inputs.traffic, inputs.holidays, timeline), timeline
 
 
 def timeline_record(timeline: Timeline, settings: FeatureSettings) -> dict[str, Any]:
@@ -55,28 +55,28 @@ def timeline_record(timeline: Timeline, settings: FeatureSettings) -> dict[str,
 
 def build_features(inputs: Inputs, workspace: str, settings: FeatureSettings = FEATURES) -> Run:
     """Store train and future features under `workspace`. Without requests, the last days are the future."""
+    basis = feature_basis(inputs, settings)
     described, timeline = describe_inputs(inputs, settings)
-    holidays = inputs.holidays
+    described = checkpointed(described)
     runs = feature_runs(inputs.spark, workspace)
     path = runs.begin()
     record = {
         **timeline_record(timeline, settings),
         "train_path": f"{path}/train",
         "future_path": f"{path}/future",
-        "basis": feature_basis(inputs, settings),
+        "basis": basis,
     }
 
     def write_future() -> DataFrame:
-        return write_parquet(future_features(described, holidays, timeline, settings), record["future_path"])
+        return write_parquet(future_features(described, timeline, settings), record["future_path"])
 
     def write_year(year: int) -> DataFrame:
         # A write of its own per partition: `partitionBy` would sort the wide rows by year first.
-        rows = train_features(described, holidays, timeline, settings, date(year, 1, 1), date(year, 12, 31))
+        rows = train_features(described, timeline, settings, date(year, 1, 1), date(year, 12, 31))
         return write_parquet(rows.drop("year"), f"{record['train_path']}/year={year}")
 
     years = range(timeline.first.year, max(timeline.first, timeline.cutoff - ONE_DAY).year + 1)
-    with cached(described):
-        future, *_ = concurrently(inputs.spark, [write_future, *[partial(write_year, year) for year in years]])
+    future, *_ = concurrently(inputs.spark, [write_future, *[partial(write_year, year) for year in years]])
     return runs.finish(path, {**record, "columns": future.columns})
 
 

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.session import cached
 from shelfcast.sources.landing import PRODUCT_FILES, REQUEST_FILES, SALES_FILES, Layout, newest_lines, parse_lines
 from shelfcast.sources.runs import Runs
-from shelfcast.sources.sinks import write_parquet
+from shelfcast.sources.sinks import staged, write_parquet
 
 
 @dataclass(frozen=True)
@@ -41,9 +40,9 @@ def _ingest(files: DataFrame, folder: str, layout: Layout, to_table: Callable[[D
     runs = Runs(files.sparkSession, f"{folder}/{layout.kind}")
     path = runs.begin()
     record = {"kind": layout.kind, "table_path": f"{path}/table", "quarantine_path": f"{path}/quarantine"}
-    with cached(parse_lines(files, layout)) as lines:
-        table = write_parquet(to_table(lines), record["table_path"])
-        faulty = lines.dropna(subset="fault").select("file_id", "line_no", "fault", "text")
-        quarantine = write_parquet(faulty, record["quarantine_path"])
+    lines = staged(parse_lines(files, layout))
+    table = write_parquet(to_table(lines), record["table_path"])
+    faulty = lines.where(F.isnotnull("fault")).select("file_id", "line_no", "fault", "text")
+    quarantine = write_parquet(faulty, record["quarantine_path"])
     runs.finish(path, record)
     return Ingested(table, quarantine)

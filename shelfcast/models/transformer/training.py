@@ -97,7 +97,7 @@ def _run_epoch(windows: DataFrame, weights: Weights, rate: float, settings: Tran
 
 
 def train_transformer(series: DataFrame, through: date, settings: TransformerSettings = DEFAULT_TRANSFORMER) -> Weights:
-    """Fit on described series `with_store_holidays`, using no day after `through`."""
+    """Fit on described series. Each day up to `through` is a target once; no later day is read."""
     last_origin = through - timedelta(settings.horizon)
     per_series = F.floor(F.datediff(F.lit(last_origin), "first_date") / settings.horizon) + 1
     count = series.agg(F.sum(F.greatest(per_series, F.lit(0)))).first()[0]

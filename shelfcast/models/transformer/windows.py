@@ -9,25 +9,16 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import array_mean
 from shelfcast.functions.calendar import SECOND_PAYDAY, days_since_payday
 from shelfcast.functions.units import log_target
-from shelfcast.operators.holidays import store_calendar
-from shelfcast.operators.lookups import look_up
-from shelfcast.operators.packing import Daily, length_in_days, pack_days
-from shelfcast.operators.timeline import Timeline
+from shelfcast.operators.holidays import holiday_columns
+from shelfcast.operators.packing import length_in_days
 from shelfcast.sources.schemas import SERIES_KEY
 
 # Families and store types are hashed into this many codes, so the model's size does not depend on them.
 CATEGORY_CODES = 64
 
 
-def with_store_holidays(series: DataFrame, holidays: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add to described series the array `holidays` of their store."""
-    days = store_calendar(series.select("store_nbr", "city", "state").distinct(), holidays, timeline)
-    packed = pack_days(days, ["store_nbr"], timeline.last, holidays=Daily(F.col("is_holiday"), 0))
-    return look_up(series, packed.select("store_nbr", "holidays"), "store_nbr")
-
-
 def cut_windows(series: DataFrame, origin: date, look_back: int, horizon: int, repeat: bool = False) -> DataFrame:
-    """The window at `origin` of every series started by then; with `repeat`, also one per earlier horizon.
+    """The window at `origin` of each described series started by then; with `repeat`, earlier ones too.
 
     Arrays run oldest day first. Demand is on the log scale and net of `level`, its mean over the
     look-back; traffic likewise. Days outside the series are 0 throughout and not `started`.
@@ -59,7 +50,7 @@ def cut_windows(series: DataFrame, origin: date, look_back: int, horizon: int, r
             daily(lambda age: F.get("traffic", age) - F.col("usual_traffic"), days_ahead=0).alias("traffic"),
             daily(lambda age: age <= oldest, days_ahead=0).alias("started"),
             daily(lambda age: F.get("promos", age)).alias("promotion"),
-            daily(lambda age: F.get("holidays", age)).alias("holiday"),
+            daily(lambda age: holiday_columns(F.date_sub("last_date", age))["is_holiday"]).alias("holiday"),
             daily(lambda age: F.weekday(F.date_sub("last_date", age))).alias("weekday"),
             daily(lambda age: days_since_payday(F.date_sub("last_date", age)) / SECOND_PAYDAY).alias("payday"),
         )

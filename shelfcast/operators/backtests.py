@@ -1,7 +1,7 @@
 """How the naive baselines would have done in the past, overall and broken down.
 
 Forecasts and actuals are elements of the same packed series, so a backtest joins nothing: it fans out
-inside the task and aggregates before any shuffle. Functions that weight rows need `with_family`.
+inside the task and aggregates before any shuffle. Pooled scores need history `with_family`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from shelfcast.functions.arrays import array_mean
 from shelfcast.functions.labels import named, or_all, or_unknown
 from shelfcast.functions.metrics import nwrmsle, squared_log_error, weighted_root_mean
 from shelfcast.operators.baselines import BASE_DAYS, same_weekday_age, units_at
-from shelfcast.operators.lookups import with_store
+from shelfcast.operators.lookups import with_family, with_store
 from shelfcast.operators.packing import length_in_days
 from shelfcast.sources.schemas import SERIES_KEY
 
@@ -128,17 +128,20 @@ def best_baselines(history: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     return scores.select(*SERIES_KEY, F.coalesce(*contenders).alias("best")).select(*SERIES_KEY, "best.*")
 
 
-def worst_series(history: DataFrame, per_family: int = 10, days: int = HOLDOUT_DAYS) -> DataFrame:
+def worst_series(history: DataFrame, products: DataFrame, per_family: int = 10, days: int = HOLDOUT_DAYS) -> DataFrame:
     """In each family, the series that add most to the seasonal naive holdout error.
 
     Spark applies the rank limit inside each map task first, so a big family is never sorted whole.
     """
-    loss = F.round(F.sum(F.col("weight") * squared_log_error("seasonal_naive", "actual")), 6)
+    errors = (
+        backtest_rows(history, days)
+        .groupBy(*SERIES_KEY)
+        .agg(F.sum(squared_log_error("seasonal_naive", "actual")).alias("squared_error"))
+    )
     rank = F.row_number().over(Window.partitionBy("family").orderBy(F.desc("loss"), *SERIES_KEY))
     return (
-        backtest_rows(history, days)
-        .groupBy("family", *SERIES_KEY)
-        .agg(loss.alias("loss"))
+        with_family(errors, products)
+        .withColumn("loss", F.round(F.col("weight") * F.col("squared_error"), 6))
         .select("family", rank.alias("loss_rank"), *SERIES_KEY, "loss")
         .where(F.col("loss_rank") <= per_family)
     )

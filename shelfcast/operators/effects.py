@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES
 from shelfcast.functions.calendar import days_since_payday
+from shelfcast.functions.labels import named
 from shelfcast.functions.units import sold_units
 from shelfcast.operators.deliveries import current_sales, since
-from shelfcast.operators.holidays import with_holidays
-from shelfcast.operators.lookups import with_family, with_store
-from shelfcast.operators.packing import Daily, on_day, pack_days, sum_of_rows, unpack_days
+from shelfcast.operators.holidays import holiday_columns, with_national_holidays, with_place_holidays
+from shelfcast.operators.lookups import look_up, with_family
+from shelfcast.operators.packing import Daily, Merge, on_day, pack_days, unpack_days
 from shelfcast.operators.timeline import Timeline
 from shelfcast.operators.traffic import pack_traffic
 from shelfcast.sources.schemas import SERIES_KEY
@@ -49,8 +50,9 @@ def _family_means(days: DataFrame, kind_of_day: Column) -> DataFrame:
 
 def holiday_lifts(history: DataFrame, products: DataFrame, stores: DataFrame, holidays: DataFrame) -> DataFrame:
     """Per family, mean demand on national, regional and local holidays against ordinary days."""
-    days = unpack_days(with_store(with_family(history, products), stores)).select(
-        "family", "state", "city", "date", on_day("units").alias("units")
+    placed = look_up(with_family(history, products), with_place_holidays(stores, holidays), "store_nbr")
+    days = unpack_days(with_national_holidays(placed, holidays)).select(
+        "family", on_day("units").alias("units"), *named(holiday_columns())
     )
     day_kind = (
         F.when(F.col("holiday_national") == 1, "national")
@@ -58,7 +60,7 @@ def holiday_lifts(history: DataFrame, products: DataFrame, stores: DataFrame, ho
         .when(F.col("holiday_local") == 1, "local")
         .otherwise("ordinary")
     )
-    means = _family_means(with_holidays(days, holidays), day_kind.alias("day_kind"))
+    means = _family_means(days, day_kind.alias("day_kind"))
     ordinary = F.max(F.when(F.col("day_kind") == "ordinary", F.col("mean_units"))).over(Window.partitionBy("family"))
     return means.withColumn("lift", F.try_divide("mean_units", ordinary))
 
@@ -76,13 +78,13 @@ def traffic_correlations(
     sales: DataFrame, traffic: DataFrame, timeline: Timeline, lags: Sequence[int] = (0, *FEATURES.lags)
 ) -> DataFrame:
     """Per store and lag, the correlation of daily units sold with the traffic that many days earlier."""
-    sold = Daily(sold_units().cast("double"), None, sum_of_rows)
+    sold = Daily(sold_units().cast("double"), Merge.SUM, fill_gaps=False)
     totals = pack_days(current_sales(since(sales, timeline.first)), ["store_nbr"], timeline.last, totals=sold)
     counts = pack_traffic(traffic, timeline, precision="double").select("store_nbr", "traffic")
     pairs = (
         unpack_days(totals.join(counts, "store_nbr"))
         .withColumn("lag_days", F.explode(F.lit(list(lags))))
-        .select("store_nbr", "lag_days", on_day("totals").alias("x"), on_day("traffic", F.col("lag_days")).alias("y"))
+        .select("store_nbr", "lag_days", on_day("totals").alias("x"), on_day("traffic", "lag_days").alias("y"))
         .dropna()
     )
     defined = (F.count("*") >= MIN_PAIRS) & (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))

@@ -1,6 +1,6 @@
 """The feature table: keys, observations, holidays, calendar, lags, and item and store attributes.
 
-Everything that grows with the data is joined while a series is still one packed row. The wide daily
+Every other table is joined while a series is still one packed row. The wide daily
 rows are generated in the stage that writes them and are never shuffled or sorted.
 """
 
@@ -13,26 +13,31 @@ from shelfcast.config import FEATURES, FeatureSettings
 from shelfcast.functions.calendar import calendar_features
 from shelfcast.functions.labels import named, or_false, series_id
 from shelfcast.functions.units import net_units
-from shelfcast.operators.deliveries import current_sales, since
-from shelfcast.operators.holidays import HOLIDAY_COLUMNS, with_holidays
+from shelfcast.operators.deliveries import since
+from shelfcast.operators.holidays import holiday_columns, with_national_holidays, with_place_holidays
 from shelfcast.operators.lookups import look_up, with_product, with_store
-from shelfcast.operators.packing import unpack_days
+from shelfcast.operators.packing import Daily, Merge, on_day, pack_days, unpack_days
 from shelfcast.operators.series import observation_columns, series_lag_columns
 from shelfcast.operators.timeline import ONE_DAY, Timeline
 from shelfcast.operators.traffic import pack_traffic, traffic_lag_columns
-from shelfcast.sources.schemas import SERIES_DAY_KEY
+from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
 FEATURE_KEYS = ["series_id", "store_nbr", "item_nbr", "date"]
 ATTRIBUTES = ["family", "class", "perishable", "type", "cluster"]
 
 
 def describe_series(
-    series: DataFrame, products: DataFrame, stores: DataFrame, traffic: DataFrame, timeline: Timeline
+    series: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    traffic: DataFrame,
+    holidays: DataFrame,
+    timeline: Timeline,
 ) -> DataFrame:
-    """Add to packed series their item's and store's attributes and their store's packed traffic."""
+    """Add to packed series their item's attributes and their store's attributes, holidays and traffic."""
     counts = pack_traffic(traffic, timeline).select("store_nbr", "traffic")
-    store_side = stores.join(counts, "store_nbr", "full")
-    described = look_up(with_product(series, products), store_side, "store_nbr")
+    store_side = with_place_holidays(stores, holidays).join(counts, "store_nbr", "full")
+    described = with_national_holidays(look_up(with_product(series, products), store_side, "store_nbr"), holidays)
     return described.withColumn("has_traffic", F.get("traffic", 0).isNotNull())
 
 
@@ -47,7 +52,6 @@ def missing_attribute() -> Column:
 
 def train_features(
     described: DataFrame,
-    holidays: DataFrame,
     timeline: Timeline,
     settings: FeatureSettings = FEATURES,
     first: date | None = None,
@@ -60,43 +64,36 @@ def train_features(
     """
     warmed_up = F.greatest(F.date_add("first_date", settings.warm_up), F.lit(first or timeline.first))
     complete = described.where(missing_attribute().isNull())
-    return _feature_rows(complete, holidays, settings, warmed_up, min(last, timeline.cutoff - ONE_DAY))
+    return _feature_rows(complete, settings, warmed_up, min(last, timeline.cutoff - ONE_DAY))
 
 
-def future_features(
-    described: DataFrame, holidays: DataFrame, timeline: Timeline, settings: FeatureSettings = FEATURES
-) -> DataFrame:
+def future_features(described: DataFrame, timeline: Timeline, settings: FeatureSettings = FEATURES) -> DataFrame:
     """The feature rows from the cut-off on. None is dropped: missing numbers become 0."""
-    rows = _feature_rows(described, holidays, settings, F.lit(timeline.cutoff), timeline.last)
+    rows = _feature_rows(described, settings, F.lit(timeline.cutoff), timeline.last)
     may_be_missing = [name for name in rows.columns if "_lag_" in name] + ["class", "cluster"]
     filled = rows.fillna(0, may_be_missing)
     return filled.withColumn("unit_sales_log1p", F.col("unit_sales_log1p").cast("float"))
 
 
-def _feature_rows(
-    described: DataFrame, holidays: DataFrame, settings: FeatureSettings, first: Column, last: date
-) -> DataFrame:
-    observations, calendar = observation_columns(), calendar_features()
+def _feature_rows(described: DataFrame, settings: FeatureSettings, first: Column, last: date) -> DataFrame:
     lags = series_lag_columns(settings.lags) | traffic_lag_columns(settings.lags)
-    days = unpack_days(described.withColumn("series_id", series_id()), first, last).select(
-        *FEATURE_KEYS, *ATTRIBUTES, "city", "state", *named(observations | lags)
-    )
-    return with_holidays(days, holidays).select(
-        *FEATURE_KEYS, *observations, *HOLIDAY_COLUMNS, *named(calendar), *lags, *ATTRIBUTES
-    )
+    daily = observation_columns() | holiday_columns() | calendar_features() | lags
+    days = unpack_days(described.withColumn("series_id", series_id()), first, last)
+    return days.select(*FEATURE_KEYS, *named(daily), *ATTRIBUTES)
 
 
-def enriched_sales(
-    sales: DataFrame, products: DataFrame, stores: DataFrame, date_from: date = FEATURES.date_from
-) -> DataFrame:
+def enriched_sales(sales: DataFrame, products: DataFrame, stores: DataFrame, timeline: Timeline) -> DataFrame:
     """Every recorded sale with its calendar, item and store attributes. No days are added."""
-    described = with_store(with_product(current_sales(since(sales, date_from)), products), stores)
-    return described.select(
-        *SERIES_DAY_KEY,
-        net_units().alias("unit_sales"),
-        or_false("onpromotion").alias("onpromotion"),
-        *named(calendar_features()),
-        *ATTRIBUTES,
-        "city",
-        "state",
+    series = pack_days(
+        since(sales, timeline.first),
+        SERIES_KEY,
+        timeline.last,
+        units=Daily(net_units(), Merge.GREATEST_ID, fill_gaps=False),
+        promos=Daily(F.col("onpromotion"), Merge.GREATEST_ID),
+    )
+    daily = {"unit_sales": on_day("units"), "onpromotion": on_day("promos"), **calendar_features()}
+    return (
+        unpack_days(with_store(with_product(series, products), stores))
+        .select(*SERIES_DAY_KEY, *named(daily), *ATTRIBUTES, "city", "state")
+        .dropna(subset="unit_sales")
     )

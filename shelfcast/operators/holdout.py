@@ -85,8 +85,10 @@ def row_losses(series: DataFrame, timeline: Timeline, settings: FeatureSettings
         F.struct(F.lit("warm_up").alias("outcome"), (_days_before(timeline.cutoff) - after_warm_up).alias("days")),
         F.struct(F.coalesce("lacks", F.lit("kept")).alias("outcome"), after_warm_up.alias("days")),
     )
+    # Left in the partitions of the store join, a hot store would stay in one task.
     return (
-        series.select("store_nbr", F.inline(outcomes))
+        series.hint("rebalance")
+        .select("store_nbr", F.inline(outcomes))
         .where(F.col("days") > 0)
         .groupBy("store_nbr", "outcome")
         .agg(F.sum("days").alias("n_rows"), F.count("*").alias("n_series"))

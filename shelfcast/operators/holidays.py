@@ -1,9 +1,16 @@
-"""Holidays, events and extra work days, resolved for the place of a store."""
+"""Holidays, events and extra work days, resolved for the place of a store.
 
-from pyspark.sql import DataFrame
+The entries of each place are packed into a map from date to flag bits, at most one entry per day.
+These maps join stores and packed series, so the daily rows get their flags without any join.
+"""
+
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.labels import or_false
+from shelfcast.functions.labels import named, or_false
+from shelfcast.operators.lookups import look_up
 from shelfcast.operators.timeline import Timeline
 from shelfcast.sources.schemas import STORE_DAY_KEY
 
@@ -13,35 +20,50 @@ FLAG_TYPES = {
     "event": ("Event",),
     "workday": ("Work Day",),
 }
+FLAG_BITS = {flag: bit for bit, flag in enumerate(FLAG_TYPES)}
 
 # The calendar's locales, and the store column that an entry's `locale_name` must match.
 LOCALE_PLACES = {"National": None, "Regional": "state", "Local": "city"}
 
-LOCALE_FLAGS = [f"{flag}_{locale.lower()}" for locale in LOCALE_PLACES for flag in FLAG_TYPES]
-HOLIDAY_COLUMNS = [*LOCALE_FLAGS, "is_holiday"]
 
-
-def locale_flags(holidays: DataFrame, locale: str) -> DataFrame:
-    """The three flags of one locale, per date and place. Holidays that were moved away do not count."""
-    place = LOCALE_PLACES[locale]
-    keys = ["date", F.col("locale_name").alias(place)] if place else ["date"]
-    observed = holidays.where((F.col("locale") == locale) & ~or_false("transferred"))
-    return observed.groupBy(*keys).agg(
-        *[F.bool_or(F.col("type").isin(*types)).alias(f"{flag}_{locale.lower()}") for flag, types in FLAG_TYPES.items()]
+def _flagged_days(holidays: DataFrame, locale: str) -> DataFrame:
+    """The map `<locale>_days` of each place. Holidays that were moved away do not count."""
+    place = [LOCALE_PLACES[locale]] if LOCALE_PLACES[locale] else []
+    bit = F.coalesce(*[F.when(F.col("type").isin(*types), 1 << FLAG_BITS[flag]) for flag, types in FLAG_TYPES.items()])
+    return (
+        holidays.where((F.col("locale") == locale) & ~or_false("transferred"))
+        .groupBy("date", *[F.col("locale_name").alias(name) for name in place])
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy(*place)
+        .agg(F.map_from_entries(F.collect_list(F.struct("date", "bits"))).alias(f"{locale.lower()}_days"))
     )
 
 
-def with_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add the ten 0/1 `HOLIDAY_COLUMNS` to rows that have `date`, `state` and `city`."""
-    for locale, place in LOCALE_PLACES.items():
-        rows = rows.join(locale_flags(holidays, locale), ["date", place] if place else "date", "left")
-    flagged = rows.withColumns({name: or_false(name).cast("tinyint") for name in LOCALE_FLAGS})
-    return flagged.withColumn("is_holiday", F.greatest("holiday_national", "holiday_regional", "holiday_local"))
+def with_place_holidays(stores: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the maps of each store's state and city."""
+    regional = look_up(stores, _flagged_days(holidays, "Regional"), "state")
+    return look_up(regional, _flagged_days(holidays, "Local"), "city")
+
+
+def with_national_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add the one national map, which also holds for stores that are not listed."""
+    return rows.withColumn("national_days", _flagged_days(holidays, "National").scalar())
+
+
+def holiday_columns(day: Column | str = "date") -> dict[str, Column]:
+    """For rows with all three maps: a 0/1 flag per locale and kind of day, and `is_holiday`."""
+    bits = {locale: F.coalesce(F.try_element_at(f"{locale.lower()}_days", day), F.lit(0)) for locale in LOCALE_PLACES}
+    flags = {
+        f"{flag}_{locale.lower()}": F.getbit(bits[locale], F.lit(FLAG_BITS[flag]))
+        for locale, flag in product(LOCALE_PLACES, FLAG_TYPES)
+    }
+    return {**flags, "is_holiday": F.greatest(*[flags[f"holiday_{locale.lower()}"] for locale in LOCALE_PLACES])}
 
 
 def store_calendar(stores: DataFrame, holidays: DataFrame, timeline: Timeline) -> DataFrame:
     """The holiday flags of every store on every calendar day."""
     # A store row fans out to the whole calendar, so a scan's few input splits would be too coarse.
-    spread = stores.repartition(stores.sparkSession.sparkContext.defaultParallelism, "store_nbr")
-    days = spread.withColumn("date", F.explode(timeline.days()))
-    return with_holidays(days, holidays).select(*STORE_DAY_KEY, *HOLIDAY_COLUMNS)
+    cores = stores.sparkSession.sparkContext.defaultParallelism
+    spread = with_place_holidays(stores, holidays).repartition(cores, "store_nbr")
+    days = with_national_holidays(spread, holidays).withColumn("date", F.explode(timeline.days()))
+    return days.select(*STORE_DAY_KEY, *named(holiday_columns()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.labels import named, or_false
 from shelfcast.functions.units import net_units
 from shelfcast.operators.deliveries import current_sales
-from shelfcast.operators.packing import Daily, greatest_id, on_day, pack_days, unpack_days
+from shelfcast.operators.packing import Daily, Merge, on_day, pack_days, unpack_days
 from shelfcast.operators.series import series_lag_columns
 from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
@@ -78,10 +78,10 @@ def corrected_rows(
         old.union(new),
         SERIES_KEY,
         through,
-        units=Daily(F.col("unit_sales"), 0, greatest_id),
-        promos=Daily(F.col("onpromotion"), False, greatest_id),
-        old_units=Daily(F.when(is_old, F.col("unit_sales")), None),
-        old_promos=Daily(F.when(is_old, F.col("onpromotion")), None),
+        units=Daily(F.col("unit_sales"), Merge.GREATEST_ID),
+        promos=Daily(F.col("onpromotion"), Merge.GREATEST_ID),
+        old_units=Daily(F.when(is_old, F.col("unit_sales")), fill_gaps=False),
+        old_promos=Daily(F.when(is_old, F.col("onpromotion")), fill_gaps=False),
     )
 
     def differs(array: str) -> Column:

@@ -8,8 +8,9 @@ An array has one element per calendar day, whatever the size of the data. Joins
 these compact rows; the long, wide panel only comes into being in the last stage, by `unpack_days`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from enum import Enum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,27 +20,23 @@ from pyspark.sql import functions as F
 BLOCK_DAYS = 8
 
 
-def only_row(value: Column, is_day: Column) -> Column:
-    """For input that has at most one row per key and day."""
-    return F.max(F.when(is_day, value))
+class Merge(Enum):
+    """How the rows of one day become one value, as a SQL aggregate."""
 
-
-def greatest_id(value: Column, is_day: Column) -> Column:
-    """Of a day's rows, the one with the greatest `id` holds."""
-    return F.max_by(value, F.when(is_day, F.col("id")))
-
-
-def sum_of_rows(value: Column, is_day: Column) -> Column:
-    """A day's rows add up."""
-    return F.sum(F.when(is_day, value))
+    ONLY_ROW = "max(if({is_day}, {value}, null))"
+    GREATEST_ID = "max_by({value}, if({is_day}, id, null))"
+    SUM = "sum(if({is_day}, {value}, null))"
 
 
 class Daily(NamedTuple):
-    """What an array holds: the `merge` of `value` over a day's rows, or `gap` if that is null."""
+    """What an array holds: the `merge` of `value` over a day's rows.
+
+    Where that is null, as on a day without rows, it holds 0 or false, unless `fill_gaps` is off.
+    """
 
     value: Column
-    gap: float | bool | None
-    merge: Callable[[Column, Column], Column] = only_row
+    merge: Merge = Merge.ONLY_ROW
+    fill_gaps: bool = True
 
 
 def pack_days(
@@ -59,14 +56,11 @@ def pack_days(
         .withColumns({"block": (age / BLOCK_DAYS).cast("int"), "slot": age % BLOCK_DAYS})
         .withColumns({name: daily.value for name, daily in arrays.items()})
     )
-    slots = [F.col("slot") == slot for slot in range(BLOCK_DAYS)]
-    gaps = {name: F.lit(daily.gap).cast(placed.schema[name].dataType) for name, daily in arrays.items()}
+    types = dict(placed.dtypes)
+    gaps = {name: f"cast({0 if daily.fill_gaps else 'null'} as {types[name]})" for name, daily in arrays.items()}
     blocks = placed.groupBy(*keys, "last_date", "block").agg(
         F.min("date").alias("first_date"),
-        *[
-            F.array(*[F.coalesce(daily.merge(F.col(name), is_day), gaps[name]) for is_day in slots]).alias(name)
-            for name, daily in arrays.items()
-        ],
+        *[_pivot_block(name, daily.merge, gaps[name]).alias(name) for name, daily in arrays.items()],
     )
     # A key's blocks are scattered by now, so collecting before the shuffle would save nothing.
     collected = (
@@ -82,14 +76,16 @@ def pack_days(
     return collected.select(*keys, "first_date", "last_date", *joined)
 
 
-def _join_blocks(array: str, gap: Column) -> Column:
-    """String a key's blocks together, with `gap` on all days of the blocks that have no row."""
+def _pivot_block(value: str, merge: Merge, gap: str) -> Column:
+    merged = [merge.value.format(value=value, is_day=f"slot = {slot}") for slot in range(BLOCK_DAYS)]
+    return F.expr("array({})".format(", ".join(f"coalesce({day}, {gap})" for day in merged)))
 
-    def stretch(block: Column, index: Column) -> Column:
-        newer_block = F.coalesce(F.get("blocks", index - 1)["block"], F.lit(-1))
-        return F.concat(F.array_repeat(gap, (block["block"] - newer_block - 1) * BLOCK_DAYS), block[array])
 
-    return F.flatten(F.transform("blocks", stretch))
+def _join_blocks(array: str, gap: str) -> Column:
+    """String a key's blocks together, with `gap` on all days of the blocks that have no row."""
+    skipped_days = f"(this.block - coalesce(get(blocks, place - 1).block, -1) - 1) * {BLOCK_DAYS}"
+    stretch = f"concat(array_repeat({gap}, {skipped_days}), this.{array})"
+    return F.expr(f"flatten(transform(blocks, (this, place) -> {stretch}))")
 
 
 def unpack_days(packed: DataFrame, first: Column | date | None = None, last: date | None = None) -> DataFrame:
@@ -104,14 +100,14 @@ def unpack_days(packed: DataFrame, first: Column | date | None = None, last: dat
     return days.withColumn("date", F.date_sub("last_date", "age"))
 
 
-def on_day(array: str, days_earlier: Column | int = 0) -> Column:
-    """After `unpack_days`: an array's value on the row's day, or some days earlier."""
-    return F.get(array, F.col("age") + days_earlier)
+def on_day(array: str, days_earlier: int | str = 0) -> Column:
+    """After `unpack_days`: an array's value on the row's day, or a number (or column) of days earlier."""
+    return F.expr(f"get({array}, age + {days_earlier})")
 
 
 def length_in_days() -> Column:
     """The number of days from `first_date` to `last_date`, both included."""
-    return F.datediff("last_date", "first_date") + 1
+    return F.expr("datediff(last_date, first_date) + 1")
 
 
 def with_running_sums(packed: DataFrame, array: str, spans: Sequence[int]) -> DataFrame:

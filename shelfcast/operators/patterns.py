@@ -13,15 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import FEATURES, WEEK
 from shelfcast.functions.arrays import count_up_to
 from shelfcast.operators.lookups import look_up, with_family
-from shelfcast.operators.packing import (
-    Daily,
-    length_in_days,
-    on_day,
-    pack_days,
-    sum_of_rows,
-    unpack_days,
-    with_running_sums,
-)
+from shelfcast.operators.packing import Daily, Merge, length_in_days, on_day, pack_days, unpack_days, with_running_sums
 from shelfcast.session import checkpointed
 from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
@@ -30,35 +22,39 @@ def _selling_ages() -> Column:
     return F.array_compact(F.transform("units", lambda units, age: F.when(units > 0, age)))
 
 
-def trailing_averages(
-    history: DataFrame, horizon: int = FEATURES.horizon, spans: Sequence[int] = (7, 28, 120), item_span: int = 28
-) -> DataFrame:
-    """For every series-day, the demand known `horizon` days earlier: its own, and its item's in all stores."""
+def _days_since_sale() -> Column:
+    """An array like `units`, from `selling_ages`: each day's distance to the last selling day up to it."""
 
-    history = checkpointed(history)
+    def countdown(newer: Column, selling_day: Column) -> Column:
+        return F.sequence(selling_day - newer - 1, F.lit(0))
+
+    return F.flatten(F.array_compact(F.zip_with(F.array_prepend("selling_ages", -1), "selling_ages", countdown)))
+
+
+def _item_means(history: DataFrame, span: int) -> DataFrame:
+    """Each item with the array `item_means`: the mean of all its series-days in the `span` up to each day."""
     # Stores are summed in the map tasks, so an item is one packed row however widely it sells.
     items = pack_days(
         unpack_days(history),
         ["item_nbr"],
         F.col("last_date"),
-        item_units=Daily(on_day("units"), 0, sum_of_rows),
-        item_days=Daily(F.lit(1), 0, sum_of_rows),
+        item_units=Daily(on_day("units"), Merge.SUM),
+        item_days=Daily(F.lit(1), Merge.SUM),
     )
-    for array in ("item_units", "item_days"):
-        items = with_running_sums(items, array, [item_span])
-    item_means = F.zip_with(f"item_units_{item_span}", f"item_days_{item_span}", lambda units, days: units / days)
+    summed = with_running_sums(with_running_sums(items, "item_units", [span]), "item_days", [span])
+    means = F.zip_with(f"item_units_{span}", f"item_days_{span}", lambda units, days: units / days)
+    return summed.select("item_nbr", means.alias("item_means"))
 
-    def countdown(newer: Column, selling_day: Column) -> Column:
-        return F.sequence(selling_day - newer - 1, F.lit(0))
 
-    with_item = look_up(history, items.select("item_nbr", item_means.alias("item_means")), "item_nbr")
+def trailing_averages(
+    history: DataFrame, horizon: int = FEATURES.horizon, spans: Sequence[int] = (7, 28, 120), item_span: int = 28
+) -> DataFrame:
+    """For every series-day, the demand known `horizon` days earlier: its own, and its item's in all stores."""
+    history = checkpointed(history)
     series = (
-        with_running_sums(with_item, "units", spans)
+        with_running_sums(look_up(history, _item_means(history, item_span), "item_nbr"), "units", spans)
         .withColumn("selling_ages", _selling_ages())
-        .withColumn(
-            "idle_days",
-            F.flatten(F.array_compact(F.zip_with(F.array_prepend("selling_ages", -1), "selling_ages", countdown))),
-        )
+        .withColumn("idle_days", _days_since_sale())
     )
     days_known = length_in_days() - F.col("age") - horizon
     return unpack_days(series).select(

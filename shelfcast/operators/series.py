@@ -14,7 +14,7 @@ from shelfcast.config import FEATURES, FeatureSettings
 from shelfcast.functions.labels import named, series_id
 from shelfcast.functions.units import log_target, net_units, sold_units
 from shelfcast.operators.deliveries import sales_and_requests, since
-from shelfcast.operators.packing import Daily, greatest_id, on_day, pack_days, unpack_days
+from shelfcast.operators.packing import Daily, Merge, on_day, pack_days, unpack_days
 from shelfcast.operators.timeline import Timeline, find_timeline
 from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
@@ -31,8 +31,8 @@ def pack_series(sales: DataFrame, requests: DataFrame | None, timeline: Timeline
         rows.where(F.col("date").between(timeline.first, timeline.last)),
         SERIES_KEY,
         timeline.last,
-        units=Daily(net_units(), 0, greatest_id),
-        promos=Daily(F.col("onpromotion"), False, greatest_id),
+        units=Daily(net_units(), Merge.GREATEST_ID),
+        promos=Daily(F.col("onpromotion"), Merge.GREATEST_ID),
     )
 
 
@@ -52,7 +52,7 @@ def demand_history(sales: DataFrame, days: int | None = None, settings: FeatureS
 
 def _history(sales: DataFrame, units: Column, days: int | None, settings: FeatureSettings) -> DataFrame:
     last_date = find_timeline(sales, settings=settings).last
-    daily = Daily(units, 0, greatest_id)
+    daily = Daily(units, Merge.GREATEST_ID)
     return pack_days(since(sales, settings.date_from), SERIES_KEY, last_date, days=days, units=daily)
 
 

@@ -100,7 +100,7 @@ def filled_traffic(traffic: DataFrame, timeline: Timeline) -> DataFrame:
 
 def pack_traffic(traffic: DataFrame, timeline: Timeline, precision: str = "float") -> DataFrame:
     """Each store with its filled counts in the array `traffic`."""
-    counts = Daily(F.col("transactions").cast(precision), None)
+    counts = Daily(F.col("transactions").cast(precision), fill_gaps=False)
     return pack_days(filled_traffic(traffic, timeline), ["store_nbr"], timeline.last, traffic=counts)
 
 

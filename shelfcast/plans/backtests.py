@@ -42,4 +42,5 @@ def best_baseline_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_series_per_family(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten series of each family that add most to the holdout error."""
-    return backtests.worst_series(_weighted_history(Inputs(spark, data_dir), HOLDOUT_HISTORY))
+    inputs = Inputs(spark, data_dir)
+    return backtests.worst_series(demand_history(inputs.sales, HOLDOUT_HISTORY), inputs.products)

@@ -81,8 +81,8 @@ def store_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded sales with their calendar, item and store attributes."""
-    inputs = Inputs(spark, data_dir)
-    return enriched_sales(inputs.sales, inputs.products, inputs.stores)
+    inputs, timeline = _open(spark, data_dir)
+    return enriched_sales(inputs.sales, inputs.products, inputs.stores, timeline)
 
 
 def trailing_demand_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,13 @@ from shelfcast.models.family import fit_family_models
 from shelfcast.models.ridge import ridge_on_lags
 from shelfcast.models.selection import fit_model, select_model
 from shelfcast.models.transformer.training import DEFAULT_TRANSFORMER, train_transformer, transformer_forecast
-from shelfcast.models.transformer.windows import with_store_holidays
 from shelfcast.operators.catalog import TOP_ITEMS
 from shelfcast.operators.drift import distribution_drift
 from shelfcast.operators.holdout import Holdout
 from shelfcast.operators.series import pack_series
 from shelfcast.operators.submission import answer_requests
 from shelfcast.operators.timeline import ONE_DAY, find_timeline
-from shelfcast.session import checkpointed, new_workspace
+from shelfcast.session import new_workspace
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SERIES_DAY_KEY
 from shelfcast.sources.sinks import write_parquet
@@ -120,8 +119,7 @@ def linear_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fusion_transformer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the transformer without the last horizon of history; forecast that horizon and the next."""
     experiment = _experiment(spark, data_dir)
-    series = checkpointed(with_store_holidays(experiment.series, experiment.holidays, experiment.timeline))
-    origin = experiment.timeline.cutoff - ONE_DAY
+    series, origin = experiment.series, experiment.timeline.cutoff - ONE_DAY
     backtest_origin = origin - timedelta(DEFAULT_TRANSFORMER.horizon)
     return transformer_forecast(series, train_transformer(series, backtest_origin), [backtest_origin, origin])
 
@@ -140,8 +138,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_items_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all six kinds of model, the transformer among them, on the 1,000 items with the most data."""
     experiment = Experiment.prepare(Inputs(spark, data_dir), TOP_ITEMS)
-    holdout = experiment.holdout()
-    series = checkpointed(with_store_holidays(experiment.series, experiment.holidays, experiment.timeline))
+    series, holdout = experiment.series, experiment.holdout()
     origin, settings = holdout.start - ONE_DAY, replace(DEFAULT_TRANSFORMER, horizon=TRAINING.validation_days)
     neural = transformer_forecast(series, train_transformer(series, origin, settings), [origin], settings)
     forecast = _with_tree_forecast(holdout).join(

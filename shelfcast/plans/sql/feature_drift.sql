@@ -14,6 +14,7 @@ names AS (
     FROM (SELECT unnest(['sales', 'promo', 'transactions']) AS prefix)
 )
 SELECT feature, avg(x::DOUBLE) FILTER (in_fit = 1) AS fit_mean, avg(x::DOUBLE) FILTER (in_fit = 0) AS future_mean,
-       avg((x = 0)::INT) FILTER (in_fit = 1) AS fit_zero_share, avg((x = 0)::INT) FILTER (in_fit = 0) AS future_zero_share,
+       avg((x = 0)::INT) FILTER (in_fit = 1) AS fit_zero_share,
+       avg((x = 0)::INT) FILTER (in_fit = 0) AS future_zero_share,
        max(abs(gap)) AS max_cdf_gap
 FROM names LEFT JOIN shares USING (feature) GROUP BY feature

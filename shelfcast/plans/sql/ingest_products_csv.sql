@@ -10,12 +10,15 @@ split_lines AS (
 ),
 fields AS (
     SELECT file_id, l.line_no,
-           l.cells[list_position(h.cells, 'item_nbr')] AS item_text, l.cells[list_position(h.cells, 'family')] AS family,
-           l.cells[list_position(h.cells, 'class')] AS class_text, lower(l.cells[list_position(h.cells, 'perishable')]) AS flag
+           l.cells[list_position(h.cells, 'item_nbr')] AS item_text,
+           l.cells[list_position(h.cells, 'family')] AS family,
+           l.cells[list_position(h.cells, 'class')] AS class_text,
+           lower(l.cells[list_position(h.cells, 'perishable')]) AS flag
     FROM split_lines l JOIN split_lines h USING (file_id)
     WHERE h.line_no = 1 AND l.line_no > 1 AND len(l.cells) = len(h.cells)
 )
-SELECT item_text::BIGINT AS item_nbr, family, class_text::SMALLINT AS class, flag IN ('1', 'true') AS perishable, file_id
+SELECT item_text::BIGINT AS item_nbr, family, class_text::SMALLINT AS class, flag IN ('1', 'true') AS perishable,
+       file_id
 FROM fields
 WHERE regexp_full_match(item_text, '[0-9]{1,18}') AND regexp_full_match(class_text, '[0-9]{1,4}') IS NOT FALSE
   AND (flag IN ('1', '0', 'true', 'false')) IS NOT FALSE

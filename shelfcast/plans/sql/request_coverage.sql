@@ -6,7 +6,8 @@ spans AS (
     FROM past GROUP BY item_nbr, store_nbr
 ),
 requested AS (
-    SELECT item_nbr, store_nbr, count(*) AS n_requests, count(DISTINCT date) AS n_dates FROM forecast_requests GROUP BY ALL
+    SELECT item_nbr, store_nbr, count(*) AS n_requests, count(DISTINCT date) AS n_dates FROM forecast_requests
+    GROUP BY ALL
 )
 SELECT requested.*, coalesce(days, 0)::INT AS history_days,
        CASE WHEN days >= 120 THEN 'full' WHEN days >= 1 THEN 'short'

@@ -1,5 +1,6 @@
 corrected_sales AS (
-    SELECT date, store_nbr, item_nbr, id, CASE WHEN NOT isnan(unit_sales) THEN unit_sales END AS unit_sales, onpromotion,
+    SELECT date, store_nbr, item_nbr, id, CASE WHEN NOT isnan(unit_sales) THEN unit_sales END AS unit_sales,
+           onpromotion,
            CASE WHEN NOT corrects THEN 'kept' WHEN bool_and(corrects) OVER same_key THEN 'inserted' ELSE 'updated' END
                AS row_state
     FROM (SELECT *, false AS corrects FROM daily_sales UNION ALL SELECT *, true FROM sales_corrections)

@@ -12,7 +12,8 @@ fields AS (
 delivered_lines AS (
     SELECT *,
            CASE WHEN len(cells) <> len(names) THEN 'field_count'
-                WHEN (length(date_text) = 10 AND try_cast(date_text AS DATE)::VARCHAR = date_text) IS NOT TRUE THEN 'date'
+                WHEN (length(date_text) = 10 AND try_cast(date_text AS DATE)::VARCHAR = date_text) IS NOT TRUE
+                    THEN 'date'
                 WHEN regexp_full_match(store_text, '[0-9]{1,18}') IS NOT TRUE THEN 'store_nbr'
                 WHEN regexp_full_match(item_text, '[0-9]{1,18}') IS NOT TRUE THEN 'item_nbr'
                 WHEN NOT regexp_full_match(units_text, '-?[0-9]{1,18}([.][0-9]+)?') THEN 'unit_sales'

@@ -3,7 +3,8 @@ counts AS (
     FROM store_traffic WHERE date >= DATE '2016-01-01' AND transactions IS NOT NULL GROUP BY ALL
 ),
 store_days AS (
-    SELECT store_nbr, unnest((SELECT list(date) FROM calendar)) AS date FROM (SELECT DISTINCT store_nbr FROM store_traffic)
+    SELECT store_nbr, unnest((SELECT list(date) FROM calendar)) AS date
+    FROM (SELECT DISTINCT store_nbr FROM store_traffic)
 ),
 filled_traffic AS (
     SELECT d.store_nbr, d.date,

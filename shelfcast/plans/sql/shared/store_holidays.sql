@@ -6,7 +6,8 @@ entries AS (
 placed_days AS (
     SELECT store_nbr, city, state, unnest((SELECT list(date) FROM calendar)) AS date
     FROM (
-        SELECT store_nbr FROM stores UNION SELECT store_nbr FROM daily_sales UNION SELECT store_nbr FROM forecast_requests
+        SELECT store_nbr FROM stores UNION SELECT store_nbr FROM daily_sales UNION SELECT store_nbr
+        FROM forecast_requests
     )
     LEFT JOIN stores USING (store_nbr)
 ),

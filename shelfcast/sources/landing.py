@@ -1,7 +1,7 @@
 """Raw CSV deliveries from the landing folder, each with its own header and its own faults.
 
 Unlike `typed_csv`, a bad line does not stop the job: it is kept, with its place and the reason.
-Parsing is one map stage of built-in expressions.
+Files are cut into pieces of lines first, so that one big file does not hold up the parsing.
 """
 
 from collections.abc import Mapping
@@ -49,6 +49,8 @@ PRODUCT_FILES = Layout(
     quoting=True,
 )
 
+LINES_PER_PIECE = 10_000
+
 # One field with the comma after it: quoted, with any inner quotes doubled, or free of quotes.
 # Matches must follow one another directly, so that they end at the first stray quote.
 QUOTABLE_FIELD = r'\G((?:"[^"]*+")++|[^",]*+),'
@@ -57,7 +59,7 @@ QUOTABLE_FIELD = r'\G((?:"[^"]*+")++|[^",]*+),'
 def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     """Every non-empty line after the header of the files of one kind.
 
-    Returns `file_id`, `line_no`, the typed fields, `fault` and the line's `text`. The fault is null,
+    Returns `file_id`, `line_no`, the typed fields, `fault`, and a faulty line's `text`. The fault is null,
     'quoting', 'field_count' or the name of the first bad field; all fields of a faulty line are null.
     """
     header = _split(F.regexp_extract("content", r"\A([^\n]*?)(\r?\n|\z)", 1), layout)
@@ -74,6 +76,8 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
     lines = (
         headed.select("*", F.posexplode(F.split("content", r"\r?\n")).alias("offset", "text"))
         .where((F.col("offset") > 0) & (F.col("text") != ""))
+        .drop("content")
+        .repartition("file_id", F.floor(F.col("offset") / LINES_PER_PIECE))
         .withColumn("cells", _split(F.col("text"), layout))
         .withColumns({name: F.nullif(F.get("cells", F.col(f"{name}_at") - 1), F.lit("")) for name in layout.fields})
     )
@@ -88,7 +92,7 @@ def parse_lines(files: DataFrame, layout: Layout) -> DataFrame:
         (F.col("offset") + 1).alias("line_no"),
         *[F.when(good, F.col(name).try_cast(field.data_type)).alias(name) for name, field in layout.fields.items()],
         "fault",
-        "text",
+        F.when(~good, F.col("text")).alias("text"),
     )
 
 

@@ -4,7 +4,7 @@ Each update is a run (see `runs`) that writes only the months it changes. Its re
 that make up every month from then on, so an update takes effect whole or not at all.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 from typing import Any
 
@@ -85,9 +85,19 @@ class MonthlyTable:
             .hint("rebalance", self.date_column)
             .write.parquet(f"{path}/data", partitionBy=PARTITION, compression="zstd")
         )
-        run_name = path.rsplit("/", 1)[-1]
+        for month, folder in self._written(path):
+            kept.setdefault(month, []).append(folder)
+        self._runs.finish(path, {"months": kept, "notes": notes})
+
+    def _written(self, path: str) -> Iterator[tuple[int, str]]:
+        """The months that a run wrote, with their folders relative to the table's."""
         for name in Files(self.spark).names_in(f"{path}/data"):
             column, _, month = name.partition("=")
             if column == PARTITION:
-                kept.setdefault(int(month), []).append(f"{run_name}/data/{name}")
-        self._runs.finish(path, {"months": kept, "notes": notes})
+                yield int(month), f"{path}/data/{name}".removeprefix(f"{self._runs.folder}/")
+
+    def unused_folders(self) -> list[str]:
+        """Folders that later updates have replaced. They can be deleted once no reader is left on them."""
+        written = [folder for path in self._runs.earlier_paths() for _, folder in self._written(path)]
+        in_use = {folder for folders in self._folders().values() for folder in folders}
+        return [f"{self._runs.folder}/{folder}" for folder in written if folder not in in_use]

@@ -43,6 +43,11 @@ class Runs:
     def _path(self, number: int) -> str:
         return f"{self.folder}/run-{number:06d}"
 
+    def earlier_paths(self) -> list[str]:
+        """The folders of all runs, finished or not, before the newest finished one."""
+        latest, paths = self.latest(), list(map(self._path, self._numbers()))
+        return paths[: paths.index(latest.path)] if latest else []
+
     def begin(self) -> str:
         """Make the folder of a new run."""
         path = self._path(max(self._numbers(), default=0) + 1)

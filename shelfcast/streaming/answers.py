@@ -1,7 +1,6 @@
 """Answering forecast requests as they arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import or_false
 from shelfcast.functions.units import whole_units
@@ -18,12 +17,10 @@ ANSWERS_SCHEMA = "id bigint, date date, onpromotion boolean, pred double, unit_s
 def score_as_planned(requests: DataFrame, future: DataFrame, model: DemandModel) -> DataFrame:
     """Score each request on its stored feature row, but with the promotion that the request plans."""
     planned = requests.select("id", *SERIES_DAY_KEY, or_false("onpromotion").alias("onpromotion"))
-    rows = future.drop("onpromotion").join(planned, SERIES_DAY_KEY, "right")
-    # The model takes no nulls. Requests without a stored row pass through it as zeros and lose the result.
-    pred = F.when(F.col("series_id").isNotNull(), F.col("pred"))
-    return model.predict(rows.fillna(0)).select(
-        "id", "date", "onpromotion", pred.alias("pred"), whole_units(pred).alias("unit_sales")
-    )
+    # An inner join first: unlike an outer one, it lets Spark broadcast a small batch and not shuffle the features.
+    scored = model.predict(future.drop("onpromotion").join(planned, SERIES_DAY_KEY))
+    answered = planned.join(scored.select("id", "pred"), "id", "left")
+    return answered.withColumn("unit_sales", whole_units("pred"))
 
 
 def follow_requests(requests: DataFrame, workspace: str, folder: str, every: str | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ from shelfcast.models.encoding import LABEL
 from shelfcast.models.explain import feature_contributions
 from shelfcast.models.family import fit_family_models, load_family_model
 from shelfcast.models.selection import fit_model, select_model
-from shelfcast.operators.holidays import HOLIDAY_COLUMNS
 from shelfcast.plans import modelling, streams
 from shelfcast.sources.inputs import Inputs
 from tests.support import assert_same_rows, run_sql, score, tuples
@@ -168,7 +167,7 @@ def test_importance_favours_the_sales_lags(spark, sample_dir):
     assert list(ranking["importance_rank"]) == list(range(1, 48))
     shares = ranking["importance"]
     assert shares.is_monotonic_decreasing and shares.sum() == pytest.approx(1) and shares["year"] == 0
-    assert shares[SALES_LAGS].sum() > 10 * shares[HOLIDAY_COLUMNS].sum()
+    assert shares[SALES_LAGS].sum() > 10 * shares.filter(regex="holiday|event|workday").sum()
 
 
 def test_the_saved_model_scores_every_future_row(spark, sample_dir):

@@ -11,7 +11,7 @@ from shelfcast.config import FeatureSettings
 from shelfcast.jobs.features import describe_inputs
 from shelfcast.operators.catalog import sales_of_top_items
 from shelfcast.operators.features import future_features
-from shelfcast.operators.holidays import HOLIDAY_COLUMNS, store_calendar
+from shelfcast.operators.holidays import store_calendar
 from shelfcast.operators.packing import with_running_sums
 from shelfcast.operators.series import dense_panel, lagged_panel, net_history, pack_series
 from shelfcast.operators.timeline import Timeline, find_timeline
@@ -86,7 +86,7 @@ def test_holiday_flags(spark, entries, flags):
     stores = frame(spark, STORES, [(1, "Town", "Shire", "A", 1)])
     holidays = frame(spark, HOLIDAYS, [(day(2), *entry, "", moved) for *entry, moved in entries])
     (row,) = store_calendar(stores, holidays, SIX_DAYS).where(F.col("date") == day(2)).collect()
-    assert {name for name in HOLIDAY_COLUMNS if row[name]} == flags
+    assert {name for name, value in row.asDict().items() if value} == {"store_nbr", "date", *flags}
 
 
 def test_top_items_count_days_not_deliveries_and_break_ties_by_number(spark):
@@ -124,7 +124,7 @@ def test_sales_from_the_cutoff_on_do_not_leak_into_future_features(spark, tmp_pa
     def future(name, tables):
         inputs = Inputs(spark, datasets.write_tables(tmp_path / name, tables), paths={REQUESTS.name: None})
         described, timeline = describe_inputs(inputs)
-        return future_features(described, inputs.holidays, timeline).drop("unit_sales", "unit_sales_log1p")
+        return future_features(described, timeline).drop("unit_sales", "unit_sales_log1p")
 
     tables = datasets.planted_chain()
     cutoff = datasets.PLANTED_END - timedelta(15)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.features import describe_inputs
+from shelfcast.operators.backtests import worst_series
 from shelfcast.operators.baselines import top_down
 from shelfcast.operators.features import describe_series, train_features
+from shelfcast.operators.holdout import row_losses, with_usability
 from shelfcast.operators.patterns import trailing_averages
-from shelfcast.operators.series import demand_history, pack_series
-from shelfcast.operators.timeline import find_timeline
+from shelfcast.operators.series import demand_history, pack_series, series_starts
+from shelfcast.operators.timeline import Timeline, find_timeline
 from shelfcast.plans import backtests, forecasts
 from shelfcast.plans.index import all_queries
 from shelfcast.plans.sql import statement
@@ -72,8 +74,8 @@ def generated_sales(spark, n_rows, on_day, store, item):
 
 def test_feature_rows_are_made_in_the_jvm_and_never_shuffled(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
-    described, timeline = describe_inputs(inputs)
-    plan = executed_plan(train_features(described, inputs.holidays, timeline))
+    with configured(spark, NO_BROADCASTS):
+        plan = executed_plan(train_features(*describe_inputs(inputs)))
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan.toString())
     assert "GreaterThanOrEqual(date,2016-01-01)" in plan.toString()
     assert max(n_rows for n_rows, _ in shuffles(plan)) < inputs.sales.count() / 4
@@ -115,11 +117,26 @@ def test_an_item_with_a_third_of_all_series_is_split_over_tasks(spark, operator)
         assert "skew=true" in executed_plan(operator(demand_history(sales), horizon=1)).toString()
 
 
+def test_grouping_by_a_hot_item_does_not_undo_the_split(spark, tiny_dir):
+    sales = generated_sales(spark, 60_000, on_day="id % 2", store="id", item="if(id % 3 = 0, 0, id)")
+    with configured(spark, EAGER_SKEW_SPLITS):
+        worst = worst_series(demand_history(sales), Inputs(spark, tiny_dir).products, days=1)
+        assert "skew=true" in executed_plan(worst).toString()
+
+
+def test_grouping_by_a_hot_store_does_not_undo_the_split(spark, tiny_dir):
+    inputs, timeline = Inputs(spark, tiny_dir), Timeline(day(1), cutoff=day(2), last=day(2))
+    starts = series_starts(generated_sales(spark, 90_000, "id % 300", store="if(id % 3 = 0, 1, id)", item="id"), day(1))
+    with configured(spark, EAGER_SKEW_SPLITS):
+        series = with_usability(starts, inputs.products, inputs.stores, inputs.traffic, timeline)
+        assert "skew=true" in executed_plan(row_losses(series, timeline)).toString()
+
+
 def test_a_hot_item_and_a_hot_store_are_split_in_the_feature_joins(spark, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     sales = generated_sales(spark, 90_000, on_day="0", store="if(id % 3 = 1, 1, id)", item="if(id % 3 = 0, 0, id)")
     timeline = find_timeline(sales)
     with configured(spark, EAGER_SKEW_SPLITS):
         series = pack_series(sales, None, timeline)
-        described = describe_series(series, inputs.products, inputs.stores, inputs.traffic, timeline)
+        described = describe_series(series, inputs.products, inputs.stores, inputs.traffic, inputs.holidays, timeline)
         assert executed_plan(described).toString().count("skew=true") == 2

@@ -115,6 +115,7 @@ def test_a_monthly_table_changes_only_the_months_it_is_told_to(spark, tmp_path):
     assert tuples(table.read()) == [(day(1), 1), (day(41), 4), (day(42), 5)]
     assert table.read({201601}).inputFiles() == january
     assert table.notes() == {"by": "test"}
+    assert table.unused_folders() == [f"{tmp_path}/run-000001/data/year_month={month}" for month in (201602, 201603)]
     assert tuples(before, "n") == [(1,), (2,), (3,)]
 
     with pytest.raises(Exception, match="stopped"):

@@ -8,7 +8,6 @@ import pytest
 from shelfcast.jobs.experiment import Experiment
 from shelfcast.models.transformer.network import Batch, Network
 from shelfcast.models.transformer.training import TransformerSettings, train_transformer, transformer_forecast
-from shelfcast.models.transformer.windows import with_store_holidays
 from shelfcast.plans import modelling
 from shelfcast.sources.inputs import Inputs
 from tests import datasets
@@ -47,8 +46,7 @@ def test_sales_after_the_origin_affect_neither_training_nor_forecast(spark, tmp_
     origin, settings = datasets.PLANTED_END - timedelta(16), TransformerSettings(min_steps=1)
 
     def forecast(name, tables):
-        experiment = Experiment.prepare(Inputs(spark, datasets.write_tables(tmp_path / name, tables)))
-        series = with_store_holidays(experiment.series, experiment.holidays, experiment.timeline)
+        series = Experiment.prepare(Inputs(spark, datasets.write_tables(tmp_path / name, tables))).series
         return transformer_forecast(series, train_transformer(series, origin, settings), [origin], settings)
 
     tables = datasets.planted_chain()
