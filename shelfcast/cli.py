@@ -8,7 +8,7 @@ from dataclasses import fields
 from datetime import date
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import Candidate, FeatureSettings, TrainingSettings
 from shelfcast.jobs.features import build_features
@@ -80,7 +80,7 @@ def lags(inputs: Inputs, options: Options) -> dict[str, Any]:
 def follow(inputs: Inputs, options: Options) -> None:
     """Keep a table current from the Parquet files that arrive in the input folders."""
 
-    def stream(table: Table):
+    def stream(table: Table) -> DataFrame:
         return arriving(inputs.spark, inputs.path(table), table, options.files_per_batch)
 
     sink = f"{options.workspace}/live/{options.result}", options.every
@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     data.add_argument("--data", required=True, help="folder of the input tables")
     data.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     data.add_argument(
-        "--table", type=_table_path, action="append", metavar="NAME=PATH", help="read a table from elsewhere"
+        "--table", type=_table_path, action="append", metavar="NAME=PATH", help="a table's own path; none if empty"
     )
     feature_options.add_argument("--date-from", type=date.fromisoformat, help="first day of history")
     feature_options.add_argument("--horizon", type=int, help="days to forecast")

@@ -1,5 +1,6 @@
 """The feature job: from the six raw inputs to the stored train and future feature tables."""
 
+import logging
 from dataclasses import asdict
 from datetime import date
 from functools import partial
@@ -20,6 +21,8 @@ from shelfcast.sources.runs import Run, Runs
 from shelfcast.sources.schemas import FEATURE_INPUTS
 from shelfcast.sources.sinks import write_parquet
 
+log = logging.getLogger(__name__)
+
 SIZES_SCHEMA = (
     "date_from date, cutoff date, last_date date, horizon int, lag_windows array<int>, n_items bigint,"
     " n_series bigint, panel_rows bigint, train_rows bigint, future_rows bigint, lags_cover_future boolean"
@@ -27,6 +30,7 @@ SIZES_SCHEMA = (
 
 
 def feature_runs(spark: SparkSession, workspace: str) -> Runs:
+    """The feature job's runs in a workspace."""
     return Runs(spark, f"{workspace}/features")
 
 
@@ -66,6 +70,8 @@ def build_features(inputs: Inputs, workspace: str, settings: FeatureSettings = F
         "future_path": f"{path}/future",
         "basis": basis,
     }
+    if record["lags_cover_future"] is False:
+        log.warning("the future outlasts the shortest lag, so its last days get placeholders as lags")
 
     def write_future() -> DataFrame:
         return write_parquet(future_features(described, timeline, settings), record["future_path"])

@@ -19,6 +19,7 @@ SALES_TABLE_SCHEMA = (
 
 
 def sales_table(spark: SparkSession, folder: str) -> MonthlyTable:
+    """The sales table under `folder`; empty until something is merged into it."""
     return MonthlyTable(spark, folder, SALES_TABLE_SCHEMA)
 
 

@@ -18,6 +18,7 @@ from shelfcast.sources.sinks import write_parquet, write_submission
 
 
 def scoring_runs(spark: SparkSession, workspace: str) -> Runs:
+    """The scoring job's runs in a workspace."""
     return Runs(spark, f"{workspace}/scoring")
 
 

@@ -27,14 +27,14 @@ LOCALE_PLACES = {"National": None, "Regional": "state", "Local": "city"}
 
 
 def _flagged_days(holidays: DataFrame, locale: str) -> DataFrame:
-    """The map `<locale>_days` of each place. Holidays that were moved away do not count."""
-    place = [LOCALE_PLACES[locale]] if LOCALE_PLACES[locale] else []
+    """Each place of a locale with its map `<locale>_days`. Holidays that were moved away do not count."""
+    place = LOCALE_PLACES[locale]
     bit = F.coalesce(*[F.when(F.col("type").isin(*types), 1 << FLAG_BITS[flag]) for flag, types in FLAG_TYPES.items()])
     return (
         holidays.where((F.col("locale") == locale) & ~or_false("transferred"))
-        .groupBy("date", *[F.col("locale_name").alias(name) for name in place])
+        .groupBy("date", F.col("locale_name").alias(place) if place else "locale")
         .agg(F.bit_or(bit).alias("bits"))
-        .groupBy(*place)
+        .groupBy(place or "locale")
         .agg(F.map_from_entries(F.collect_list(F.struct("date", "bits"))).alias(f"{locale.lower()}_days"))
     )
 
@@ -47,7 +47,7 @@ def with_place_holidays(stores: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def with_national_holidays(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the one national map, which also holds for stores that are not listed."""
-    return rows.withColumn("national_days", _flagged_days(holidays, "National").scalar())
+    return rows.withColumn("national_days", _flagged_days(holidays, "National").select("national_days").scalar())
 
 
 def holiday_columns(day: Column | str = "date") -> dict[str, Column]:

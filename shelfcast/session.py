@@ -71,7 +71,10 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple | dict], ddl: str) ->
 
 def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
     """Make the calls side by side, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    try:
         # Each call gets its own copy of the caller's job group and scheduler pool.
         pending = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in pending]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -17,6 +17,11 @@ class Files:
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
+    def absolute(self, path: str) -> str:
+        """The same place, named so that it does not depend on the working folder."""
+        system, location = self._locate(path)
+        return path if location.isAbsolute() else system.makeQualified(location).toUri().getPath()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)

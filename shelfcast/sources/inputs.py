@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources import schemas
 from shelfcast.sources.files import Files
 from shelfcast.sources.schemas import Table
+from shelfcast.sources.sinks import staged
 from shelfcast.sources.typed_csv import read_typed_csv
 
 
@@ -39,9 +40,12 @@ class Inputs:
         return path
 
     def read(self, table: Table) -> DataFrame:
-        if self.file_format == "csv":
-            return read_typed_csv(self.spark, self.path(table), table)
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        """A table with its declared columns and types."""
+        if self.file_format == "parquet":
+            return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        rows = read_typed_csv(self.spark, self.path(table), table)
+        # Jobs scan these two several times, by column and by date. As text, each scan would parse all.
+        return staged(rows) if table in (schemas.SALES, schemas.REQUESTS) else rows
 
     def signatures(self, *tables: Table) -> dict[str, Any]:
         """The present state of some tables, for telling later whether a result is out of date."""
@@ -62,7 +66,9 @@ class Inputs:
 
     @cached_property
     def requests_if_any(self) -> DataFrame | None:
-        return self.requests if self.find(schemas.REQUESTS) else None
+        """The requests, or None if there is no such table. One that `paths` names must exist."""
+        expected = self.paths.get(schemas.REQUESTS.name) or self.find(schemas.REQUESTS)
+        return self.requests if expected else None
 
     @cached_property
     def stores(self) -> DataFrame:

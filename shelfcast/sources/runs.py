@@ -33,8 +33,8 @@ class Runs:
     """The runs of one job, under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = str(folder).rstrip("/")
         self._files = Files(spark)
+        self.folder = self._files.absolute(folder).rstrip("/")
 
     def _numbers(self) -> list[int]:
         matches = map(RUN_NAME.fullmatch, self._files.names_in(self.folder))

@@ -26,4 +26,5 @@ def write_submission(answers: DataFrame, path: str) -> DataFrame:
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:
+    """A stored submission."""
     return spark.read.csv(path, SUBMISSION_SCHEMA, header=True)

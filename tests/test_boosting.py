@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.config import SMALL_TRAINING, TRAINING, Candidate, TrainingSettings
@@ -60,6 +61,19 @@ def test_a_loaded_model_predicts_the_same_and_ignores_the_targets(spark, planted
         DemandModel.load(spark, f"{path}-absent")
 
 
+def test_losing_every_cached_block_between_passes_changes_nothing(spark, planted, saved, monkeypatch):
+    fit = RandomForestRegressor.fit
+
+    def fit_after_loss(estimator, rows):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_after_loss)
+    refitted = fit_model(planted.holdout().fit, SMALL_TRAINING)
+    assert_same_rows(refitted.predict(planted.future()), saved[0].predict(planted.future()))
+
+
 def test_null_and_unseen_categories_are_scored(planted, saved):
     strange = planted.future().withColumns({"family": F.lit(None).cast("string"), "type": F.lit("new")})
     assert saved[0].predict(strange).where("pred BETWEEN 5 AND 70").count() == 12 * 16

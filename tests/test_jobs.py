@@ -100,6 +100,8 @@ def test_jobs_stop_without_what_they_need(spark, planted_dir, empty_dir, tmp_pat
     workspace = str(tmp_path)
     with pytest.raises(FileNotFoundError, match="holiday_events"):
         build_features(Inputs(spark, planted_dir, paths={"holiday_events": None}), workspace)
+    with pytest.raises(FileNotFoundError, match="misspelt"):
+        build_features(Inputs(spark, planted_dir, paths={"forecast_requests": f"{workspace}/misspelt"}), workspace)
     with pytest.raises(FileNotFoundError, match="no train features"):
         train_model(spark, workspace)
     with pytest.raises(FileNotFoundError, match="forecast_requests"):

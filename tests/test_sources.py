@@ -101,6 +101,10 @@ def test_only_finished_runs_are_visible(spark, tmp_path):
     assert finished.record == {"day": "2016-01-01", "lags": [1, 2]}
 
 
+def test_run_paths_do_not_depend_on_the_working_folder(spark):
+    assert Runs(spark, "work/features").folder == str(Path.cwd() / "work/features")
+
+
 def test_a_monthly_table_changes_only_the_months_it_is_told_to(spark, tmp_path):
     def rows(*values):
         return small_frame(spark, values, "date date, n int")
