@@ -69,9 +69,13 @@ def softmax(x: Node) -> Node:
 
 
 def layer_norm(x: Node) -> Node:
-    spread = np.sqrt(x.value.var(-1, keepdims=True) + 1e-5)
-    y = (x.value - x.value.mean(-1, keepdims=True)) / spread
-    return Node(y, (x, lambda g: (g - g.mean(-1, keepdims=True) - y * (g * y).mean(-1, keepdims=True)) / spread))
+    # Over an axis this short, a matrix product takes the mean much faster than `mean` does.
+    width = x.value.shape[-1]
+    average = np.full((width, width), 1 / width, x.value.dtype)
+    centred = x.value - x.value @ average
+    spread = np.sqrt((centred * centred) @ average + 1e-5)
+    y = centred / spread
+    return Node(y, (x, lambda g: (g - g @ average - y * ((g * y) @ average)) / spread))
 
 
 def back_propagate(output: Node, gradient: np.ndarray) -> dict[Node, np.ndarray]:
@@ -90,5 +94,6 @@ def _sum_to_shape(gradient: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
     """Undo broadcasting."""
     if gradient.shape == shape:
         return gradient
-    padded = (1,) * (gradient.ndim - len(shape)) + shape
-    return gradient.sum(tuple(axis for axis, size in enumerate(padded) if size == 1)).reshape(shape)
+    first = gradient.ndim - len(shape)
+    kept = [axis for axis, size in enumerate(shape, start=first) if size > 1]
+    return np.einsum(gradient, list(range(gradient.ndim)), kept).reshape(shape)
