@@ -14,6 +14,8 @@ from shelfcast.config import Candidate, FeatureSettings, TrainingSettings
 from shelfcast.jobs.features import build_features
 from shelfcast.jobs.ingest import ingest_products, ingest_requests, ingest_sales
 from shelfcast.jobs.lag_table import LagTable
+from shelfcast.jobs.reconcile import reconcile_sales
+from shelfcast.jobs.rehearsal import rehearse
 from shelfcast.jobs.sales_table import merge_corrections, merge_delivery, sales_table
 from shelfcast.jobs.scoring import score_requests
 from shelfcast.jobs.stages import run_stages
@@ -51,6 +53,17 @@ def run(inputs: Inputs, options: Options) -> dict[str, Any]:
     return {name: stage.record for name, stage in run_stages(inputs, options.workspace, *settings)._asdict().items()}
 
 
+def evaluate(inputs: Inputs, options: Options) -> dict[str, Any]:
+    """Rehearse all stages one horizon back, and score the forecast on the true sales."""
+    return rehearse(inputs, options.workspace, _settings(TrainingSettings, options)).record
+
+
+def reconcile(inputs: Inputs, options: Options) -> dict[str, Any]:
+    """Turn the landing folder's sales files into a sales input, holding back lines that contradict each other."""
+    stored = reconcile_sales(inputs.landing_files, inputs.sales, f"{options.workspace}/reconciled")
+    return {"sales_path": stored.sales_path, "keys": dict(stored.report.groupBy("status").count().collect())}
+
+
 def ingest(inputs: Inputs, options: Options) -> None:
     """Parse the landing folder's CSV files into typed tables and quarantine bad lines."""
     for job in (ingest_sales, ingest_requests, ingest_products):
@@ -138,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     feature_options.add_argument("--lags", type=int, nargs="+", help="lags in days, none below the horizon")
     training_options.add_argument("--model-from", type=date.fromisoformat, help="first day to train on")
     training_options.add_argument("--candidates", type=_candidate, nargs="+", metavar="DEPTH,RATE,TREES")
-    for name in ("validation-days", "patience", "bins", "seed", "trees-per-pass"):
+    for name in ("validation-days", "patience", "bins", "seed"):
         training_options.add_argument(f"--{name}", type=int)
 
     parser = argparse.ArgumentParser(prog="shelfcast", description="Daily demand forecasting on Spark.")
@@ -154,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     command(train, workspace, training_options)
     command(score, data, workspace)
     command(run, data, workspace, feature_options, training_options)
+    command(evaluate, data, workspace, training_options)
     command(ingest, data, workspace)
+    command(reconcile, data, workspace)
     command(merge, data, workspace).add_argument("delivery", choices=["sales", "corrections"])
 
     lag_command = command(lags, data, workspace, feature_options)

@@ -46,10 +46,7 @@ class Candidate:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Which rows the model sees, which candidates compete, and when boosting stops.
-
-    `trees_per_pass` trees grow together, on the same residuals; 1 gives textbook boosting.
-    """
+    """Which rows the model sees, which candidates compete, and when boosting stops."""
 
     model_from: date = date(2017, 1, 1)
     validation_days: int = 17
@@ -61,17 +58,19 @@ class TrainingSettings:
     patience: int = 150
     bins: int = 128
     seed: int = 42
-    trees_per_pass: int = 20
 
     def __post_init__(self) -> None:
         if not self.candidates:
             raise ValueError("give at least one candidate")
-        if min(self.validation_days, self.patience, self.trees_per_pass) < 1:
-            raise ValueError("validation days, patience and trees per pass must be at least 1")
+        if min(self.validation_days, self.patience) < 1:
+            raise ValueError("validation days and patience must be at least 1")
+        if self.bins <= max(candidate.depth for candidate in self.candidates):
+            raise ValueError("there must be more bins than a tree has levels")
 
 
 FEATURES = FeatureSettings()
 TRAINING = TrainingSettings()
+SINGLE_TRAINING = TrainingSettings(candidates=(Candidate(depth=6, learning_rate=0.1, max_trees=800),))
 
 # For analyses that need some trained model rather than the best one.
-SMALL_TRAINING = TrainingSettings(candidates=(Candidate(depth=6, learning_rate=0.3, max_trees=12),), trees_per_pass=4)
+SMALL_TRAINING = TrainingSettings(candidates=(Candidate(depth=6, learning_rate=0.3, max_trees=12),))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES, FeatureSettings
+from shelfcast.operators.catalog import of_top_items
 from shelfcast.operators.deliveries import since
-from shelfcast.operators.features import describe_series, future_features, train_features
+from shelfcast.operators.features import describe_series, describe_stores, future_features, train_features
 from shelfcast.operators.holdout import panel_sizes, with_usability
 from shelfcast.operators.series import pack_series, series_starts
 from shelfcast.operators.timeline import ONE_DAY, Timeline, find_timeline
@@ -19,7 +20,7 @@ from shelfcast.session import checkpointed, concurrently, small_frame
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.runs import Run, Runs
 from shelfcast.sources.schemas import FEATURE_INPUTS
-from shelfcast.sources.sinks import write_parquet
+from shelfcast.sources.sinks import staged, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +40,18 @@ def feature_basis(inputs: Inputs, settings: FeatureSettings) -> dict[str, Any]:
     return {"inputs": inputs.signatures(*FEATURE_INPUTS), "settings": asdict(settings)}
 
 
-def describe_inputs(inputs: Inputs, settings: FeatureSettings = FEATURES) -> tuple[DataFrame, Timeline]:
-    """The packed series with all that their feature rows need, and the timeline they lie on."""
+def describe_inputs(
+    inputs: Inputs, settings: FeatureSettings = FEATURES, top_items: int | None = None
+) -> tuple[DataFrame, Timeline]:
+    """The packed series, or those of the `top_items`, with all that their feature rows need; and their timeline."""
     timeline = find_timeline(inputs.sales, inputs.requests_if_any, settings)
     series = pack_series(inputs.sales, inputs.requests_if_any, timeline)
-    return describe_series(series, inputs.products, inputs.stores, inputs.traffic, inputs.holidays, timeline), timeline
+    if top_items is not None:
+        series = of_top_items(series, since(inputs.sales, timeline.first), top_items)
+    stores = describe_stores(inputs.stores, inputs.traffic, inputs.holidays, timeline)
+    # Both sides are computed once but joined on each use, so that no store's traffic is kept with all its series.
+    series, stores = concurrently(inputs.spark, [partial(checkpointed, series), partial(staged, stores)])
+    return describe_series(series, inputs.products, stores, inputs.holidays), timeline
 
 
 def timeline_record(timeline: Timeline, settings: FeatureSettings) -> dict[str, Any]:
@@ -61,7 +69,6 @@ def build_features(inputs: Inputs, workspace: str, settings: FeatureSettings = F
     """Store train and future features under `workspace`. Without requests, the last days are the future."""
     basis = feature_basis(inputs, settings)
     described, timeline = describe_inputs(inputs, settings)
-    described = checkpointed(described)
     runs = feature_runs(inputs.spark, workspace)
     path = runs.begin()
     record = {

@@ -6,10 +6,11 @@ single row in each map task however many there are.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.units import known_units
+from shelfcast.functions.labels import or_false
+from shelfcast.functions.units import known_units, net_units
 from shelfcast.sources.schemas import SERIES_DAY_KEY
 
 SALE_COLUMNS = ("date", "store_nbr", "item_nbr", "id", "unit_sales", "onpromotion")
@@ -30,6 +31,30 @@ def current_sales(sales: DataFrame) -> DataFrame:
     return winners.select(*SALE_COLUMNS)
 
 
+def stated_values() -> list[Column]:
+    """What a row says about its sale, in the form in which rows are compared: no nulls, no NaN and no -0."""
+    return [(net_units() + F.lit(0).cast("float")).alias("unit_sales"), or_false("onpromotion").alias("onpromotion")]
+
+
+def sale_versions(rows: DataFrame) -> DataFrame:
+    """Per item, store and day: `n_lines`, `n_versions`, and the values of the only version, or nulls."""
+    versions = rows.groupBy(*SERIES_DAY_KEY, *stated_values()).count()
+    return versions.groupBy(*SERIES_DAY_KEY).agg(
+        F.sum("count").alias("n_lines"),
+        F.count("*").alias("n_versions"),
+        *[F.when(F.count("*") == 1, F.max(name)).alias(name) for name in ("unit_sales", "onpromotion")],
+    )
+
+
+def with_ids(rows: DataFrame) -> DataFrame:
+    """Give sales that came without ids one per key. Raises ValueError if two rows of a key disagree."""
+    conflict = sale_versions(rows).where("n_versions > 1").first()
+    if conflict:
+        sale = f"item {conflict.item_nbr} in store {conflict.store_nbr} on {conflict.date}"
+        raise ValueError(f"the sales have no id column to choose between the different rows of {sale}")
+    return rows.withColumn("id", F.shiftrightunsigned(F.xxhash64(*SERIES_DAY_KEY), 1))
+
+
 def sales_and_requests(sales: DataFrame, requests: DataFrame, first_requested: date) -> DataFrame:
     """Sales, plus the requests of keys without a sale. Requests that carry no units get the placeholder 0."""
     if "unit_sales" not in requests.columns:

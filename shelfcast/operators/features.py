@@ -26,17 +26,14 @@ FEATURE_KEYS = ["series_id", "store_nbr", "item_nbr", "date"]
 ATTRIBUTES = ["family", "class", "perishable", "type", "cluster"]
 
 
-def describe_series(
-    series: DataFrame,
-    products: DataFrame,
-    stores: DataFrame,
-    traffic: DataFrame,
-    holidays: DataFrame,
-    timeline: Timeline,
-) -> DataFrame:
-    """Add to packed series their item's attributes and their store's attributes, holidays and traffic."""
+def describe_stores(stores: DataFrame, traffic: DataFrame, holidays: DataFrame, timeline: Timeline) -> DataFrame:
+    """One row per store, with its attributes, its holidays and its packed traffic."""
     counts = pack_traffic(traffic, timeline).select("store_nbr", "traffic")
-    store_side = with_place_holidays(stores, holidays).join(counts, "store_nbr", "full")
+    return with_place_holidays(stores, holidays).join(counts, "store_nbr", "full")
+
+
+def describe_series(series: DataFrame, products: DataFrame, store_side: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Add to packed series their item's attributes, their described store and the national holidays."""
     described = with_national_holidays(look_up(with_product(series, products), store_side, "store_nbr"), holidays)
     return described.withColumn("has_traffic", F.get("traffic", 0).isNotNull())
 

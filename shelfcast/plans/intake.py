@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import FEATURES
 from shelfcast.jobs.ingest import ingest_products, ingest_requests, ingest_sales
 from shelfcast.jobs.lag_table import LagTable
+from shelfcast.jobs.reconcile import reconcile_sales
 from shelfcast.jobs.sales_table import merge_corrections, merge_delivery, row_state, sales_table
 from shelfcast.operators.deliveries import SALE_COLUMNS, since
 from shelfcast.operators.quality import arrival_delays, history_coverage, input_checks
@@ -35,6 +36,12 @@ def ingest_products_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_products(Inputs(spark, data_dir).landing_files, new_workspace(spark, "ingest")).table
 
 
+def reconcile_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce the landing folder's sales files to one row per sale, and compare each with the stored history."""
+    inputs = Inputs(spark, data_dir)
+    return reconcile_sales(inputs.landing_files, inputs.sales, new_workspace(spark, "reconcile")).report
+
+
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the keys and links of the feature job's inputs."""
     inputs = Inputs(spark, data_dir)

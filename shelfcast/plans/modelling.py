@@ -1,38 +1,35 @@
 """Training, scoring and examining the global models."""
 
-from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.config import SMALL_TRAINING, TRAINING, Candidate
+from shelfcast.config import SINGLE_TRAINING, SMALL_TRAINING
 from shelfcast.functions.labels import series_key_columns
 from shelfcast.jobs.experiment import Experiment
 from shelfcast.jobs.features import build_features, stored_train
+from shelfcast.jobs.rehearsal import rehearse
 from shelfcast.jobs.scoring import write_future_forecast
 from shelfcast.jobs.stages import measure_outputs, run_stages
 from shelfcast.jobs.training import train_model
 from shelfcast.models.comparison import rank_models
+from shelfcast.models.demand_levels import learn_demand_levels
 from shelfcast.models.encoding import Encoder
 from shelfcast.models.explain import feature_contributions, rank_features
 from shelfcast.models.family import fit_family_models
 from shelfcast.models.ridge import ridge_on_lags
 from shelfcast.models.selection import fit_model, select_model
-from shelfcast.models.transformer.training import DEFAULT_TRANSFORMER, train_transformer, transformer_forecast
 from shelfcast.operators.catalog import TOP_ITEMS
 from shelfcast.operators.drift import distribution_drift
-from shelfcast.operators.holdout import Holdout
 from shelfcast.operators.series import pack_series
 from shelfcast.operators.submission import answer_requests
-from shelfcast.operators.timeline import ONE_DAY, find_timeline
+from shelfcast.operators.timeline import find_timeline
 from shelfcast.session import new_workspace
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.schemas import SERIES_DAY_KEY
 from shelfcast.sources.sinks import write_parquet
 
-CURVE_TRAINING = replace(TRAINING, candidates=(Candidate(depth=6, learning_rate=0.1, max_trees=800),))
-
 
 def _experiment(spark: SparkSession, data_dir: str) -> Experiment:
     return Experiment.prepare(Inputs(spark, data_dir))
@@ -81,6 +78,19 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select(*SERIES_DAY_KEY, "family_code", "type_code", "onpromotion_code", "perishable_code")
 
 
+def category_demand_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each row's categories by their mean earlier log sales, and store the levels for later scoring."""
+    experiment = _experiment(spark, data_dir)
+    return learn_demand_levels(experiment.holdout(), experiment.future(), new_workspace(spark, "demand-levels"))
+
+
+def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse the whole forecast 16 days back; return it beside the true sales, with both scores."""
+    record = rehearse(Inputs(spark, data_dir), new_workspace(spark, "forecast")).record
+    scores = {name: F.lit(record[name]).cast("double") for name in ("validation_nwrmsle", "test_nwrmsle")}
+    return spark.read.parquet(record["forecast_path"]).withColumns(scores)
+
+
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's holdout score, with the winner marked."""
     return select_model(_experiment(spark, data_dir).holdout()).scores()
@@ -88,7 +98,7 @@ def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one candidate's fit and validation error after every boosting round."""
-    curves = select_model(_experiment(spark, data_dir).holdout(), CURVE_TRAINING).curves()
+    curves = select_model(_experiment(spark, data_dir).holdout(), SINGLE_TRAINING).curves()
     return write_parquet(curves.drop("candidate"), new_workspace(spark, "learning-curve"))
 
 
@@ -116,35 +126,21 @@ def linear_lag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_on_lags(pack_series(sales, None, find_timeline(sales)))
 
 
-def fusion_transformer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the transformer without the last horizon of history; forecast that horizon and the next."""
-    experiment = _experiment(spark, data_dir)
-    series, origin = experiment.series, experiment.timeline.cutoff - ONE_DAY
-    backtest_origin = origin - timedelta(DEFAULT_TRANSFORMER.horizon)
-    return transformer_forecast(series, train_transformer(series, backtest_origin), [backtest_origin, origin])
-
-
-def _with_tree_forecast(holdout: Holdout) -> DataFrame:
-    return fit_model(holdout.fit, SMALL_TRAINING).predict(holdout.validation).withColumnRenamed("pred", "boosted_trees")
+def _rank_all_models(experiment: Experiment) -> DataFrame:
+    holdout = experiment.holdout()
+    forecast = fit_model(holdout.fit, SMALL_TRAINING).predict(holdout.validation)
+    trees = forecast.withColumnRenamed("pred", "boosted_trees")
+    return rank_models(trees, ["boosted_trees"], experiment.series, holdout.start, holdout.end)
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank four per-series methods and a small boosted model on one holdout."""
-    experiment = _experiment(spark, data_dir)
-    holdout = experiment.holdout()
-    return rank_models(_with_tree_forecast(holdout), ["boosted_trees"], experiment.series, holdout.start, holdout.end)
+    return _rank_all_models(_experiment(spark, data_dir))
 
 
-def top_items_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all six kinds of model, the transformer among them, on the 1,000 items with the most data."""
-    experiment = Experiment.prepare(Inputs(spark, data_dir), TOP_ITEMS)
-    series, holdout = experiment.series, experiment.holdout()
-    origin, settings = holdout.start - ONE_DAY, replace(DEFAULT_TRANSFORMER, horizon=TRAINING.validation_days)
-    neural = transformer_forecast(series, train_transformer(series, origin, settings), [origin], settings)
-    forecast = _with_tree_forecast(holdout).join(
-        neural.select(*SERIES_DAY_KEY, F.col("pred").alias("fusion_transformer")), SERIES_DAY_KEY, "left"
-    )
-    return rank_models(forecast, ["boosted_trees", "fusion_transformer"], series, holdout.start, holdout.end)
+def top_items_experiment(spark: SparkSession, data_dir: str, n_items: int = TOP_ITEMS) -> DataFrame:
+    """Rank the same five models, fitted and scored only on the items with the most data."""
+    return _rank_all_models(Experiment.prepare(Inputs(spark, data_dir), n_items))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.files import Files
+
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
@@ -42,15 +47,29 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    on_cluster = not context.master.startswith("local")
     if not folder:
-        if not context.master.startswith("local"):
+        if on_cluster:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shelfcast-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
+    if on_cluster and context.getCheckpointDir().startswith("file:"):
+        require_shared_mount(spark, folder)
     return folder.rstrip("/")
 
 
+@cache
+def require_shared_mount(spark: SparkSession, folder: str) -> None:
+    """Reject a `file:` folder, unless it proves to be a mount in which the executors find what is written here."""
+    probe = f"{folder}/shelfcast/probe-{uuid.uuid4().hex}.json"
+    Files(spark).write_json(probe, "shared")
+    try:
+        spark.read.option("ignoreMissingFiles", False).text([probe] * spark.sparkContext.defaultParallelism).collect()
+    except (Py4JJavaError, PySparkException) as error:
+        raise RuntimeError(f"spark.checkpoint.dir names {folder}, which the executors do not share") from error
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/shelfcast/{label}-{uuid.uuid4().hex}"
@@ -69,9 +88,11 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple | dict], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(spark: SparkSession, calls: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, calls: Iterable[Callable[[], Result]], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Make the calls side by side, so that their Spark jobs share the cluster."""
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         # Each call gets its own copy of the caller's job group and scheduler pool.
         pending = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]

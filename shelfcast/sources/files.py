@@ -1,5 +1,6 @@
 """Small files and listings, through the session's Hadoop file system so that any Spark path works."""
 
+import hashlib
 import json
 from typing import Any
 
@@ -41,15 +42,22 @@ class Files:
         system, location = self._locate(folder)
         system.mkdirs(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def signature(self, path: str) -> dict[str, Any]:
-        """Place, size and age of a file or folder: enough to notice that it has changed."""
+        """A digest of the path, length and time of every file at `path`: enough to notice that one has changed."""
         system, location = self._locate(path)
-        summary = system.getContentSummary(location)
+        listing, files = system.listFiles(location, True), []
+        while listing.hasNext():
+            status = listing.next()
+            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
         return {
             "path": system.makeQualified(location).toString(),
-            "files": summary.getFileCount(),
-            "bytes": summary.getLength(),
-            "modified": system.getFileStatus(location).getModificationTime(),
+            "files": len(files),
+            "digest": hashlib.sha256(json.dumps(sorted(files)).encode()).hexdigest(),
         }
 
     def read_json(self, path: str) -> Any:

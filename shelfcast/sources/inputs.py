@@ -6,7 +6,9 @@ from functools import cached_property
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.operators.deliveries import with_ids
 from shelfcast.sources import schemas
 from shelfcast.sources.files import Files
 from shelfcast.sources.schemas import Table
@@ -40,12 +42,18 @@ class Inputs:
         return path
 
     def read(self, table: Table) -> DataFrame:
-        """A table with its declared columns and types."""
+        """A table with its declared columns and types. Sales may come without ids if their rows never disagree."""
+        path = self.path(table)
         if self.file_format == "parquet":
-            return self.spark.read.schema(table.ddl).parquet(self.path(table))
-        rows = read_typed_csv(self.spark, self.path(table), table)
+            rows = self.spark.read.schema(table.ddl).parquet(path)
+            lacks_ids = table is schemas.SALES and "id" not in self.spark.read.parquet(path).columns
+            return with_ids(rows) if lacks_ids else rows
+        rows = read_typed_csv(self.spark, path, table)
         # Jobs scan these two several times, by column and by date. As text, each scan would parse all.
-        return staged(rows) if table in (schemas.SALES, schemas.REQUESTS) else rows
+        rows = staged(rows) if table in (schemas.SALES, schemas.REQUESTS) else rows
+        absent = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name not in rows.columns}
+        rows = rows.withColumns(absent).select(*dict.fromkeys([*table.columns, *rows.columns]))
+        return with_ids(rows) if "id" in absent else rows
 
     def signatures(self, *tables: Table) -> dict[str, Any]:
         """The present state of some tables, for telling later whether a result is out of date."""

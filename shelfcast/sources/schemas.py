@@ -12,13 +12,14 @@ STORE_DAY_KEY = ["store_nbr", "date"]
 class Table:
     """An input table: its columns with their Spark types, and those that are never null.
 
-    `optional` columns are read from CSV files whose header has them.
+    `optional` columns are read from CSV files whose header has them. `dispensable` ones may be absent.
     """
 
     name: str
     columns: Mapping[str, str]
     never_null: tuple[str, ...]
     optional: Mapping[str, str] = field(default_factory=dict)
+    dispensable: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -27,7 +28,12 @@ class Table:
 
 _DELIVERY = {"id": "bigint", "date": "date", "store_nbr": "bigint", "item_nbr": "bigint"}
 
-SALES = Table("daily_sales", {**_DELIVERY, "unit_sales": "float", "onpromotion": "boolean"}, tuple(_DELIVERY))
+SALES = Table(
+    "daily_sales",
+    {**_DELIVERY, "unit_sales": "float", "onpromotion": "boolean"},
+    never_null=tuple(_DELIVERY),
+    dispensable=("id",),
+)
 CORRECTIONS = Table("sales_corrections", SALES.columns, SALES.never_null)
 REQUESTS = Table(
     "forecast_requests",
@@ -61,6 +67,7 @@ HOLIDAYS = Table(
         "transferred": "boolean",
     },
     never_null=("date",),
+    dispensable=("description",),
 )
 LANDING_FILES = Table(
     "csv_files", {"file_id": "bigint", "kind": "string", "content": "string"}, never_null=("file_id", "kind")

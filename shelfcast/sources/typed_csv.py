@@ -23,7 +23,7 @@ def read_typed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
         escape='"',
         multiLine="string" in table.columns.values(),
     )
-    absent = [name for name in table.columns if name not in text.columns]
+    absent = [name for name in table.columns if name not in (*text.columns, *table.dispensable)]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     types = {name: kind for name, kind in {**table.columns, **table.optional}.items() if name in text.columns}

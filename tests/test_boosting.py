@@ -1,22 +1,31 @@
 """The boosted trees: their arithmetic on a planted pattern, and their accuracy on held-out days."""
 
+import logging
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark import SparkContext
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.config import SMALL_TRAINING, TRAINING, Candidate, TrainingSettings
 from shelfcast.jobs.experiment import Experiment
-from shelfcast.models.demand_model import DemandModel
+from shelfcast.jobs.features import build_features, stored_train
+from shelfcast.jobs.training import train_model
+from shelfcast.models import boosting
+from shelfcast.models.demand_model import FORECAST_COLUMNS, DemandModel
 from shelfcast.models.encoding import LABEL
 from shelfcast.models.explain import feature_contributions
 from shelfcast.models.family import fit_family_models, load_family_model
 from shelfcast.models.selection import fit_model, select_model
+from shelfcast.operators.holdout import Holdout, split_holdout
 from shelfcast.plans import modelling, streams
 from shelfcast.sources.inputs import Inputs
-from tests.support import assert_same_rows, run_sql, score, tuples
+from tests import datasets
+from tests.support import assert_same_rows, configured, run_sql, score, tuples
 
 SALES_LAGS = [f"sales_lag_{lag}" for lag in (16, 21, 30, 60, 120)]
 KEY = ["series_id", "date"]
@@ -38,6 +47,14 @@ def assert_tracks_the_lags(rows):
     assert np.log1p(rows["pred"]).corr(np.log1p(rows[SALES_LAGS].clip(lower=0)).mean(axis=1)) > 0.8
 
 
+def made_up_holdout(spark, **columns):
+    """Rows with the given columns to fit on, and the same rows a day later to validate on."""
+    first, second = date(2017, 1, 1), date(2017, 1, 2)
+    rows = pd.DataFrame({"family": "All", "perishable": False, "unit_sales": 0.0, "item_nbr": 1, **columns})
+    fit = spark.createDataFrame(rows.assign(store_nbr=rows.index, series_id=rows.index.astype(str), date=first))
+    return Holdout(fit, fit.withColumn("date", F.lit(second)), second, second)
+
+
 @pytest.fixture(scope="module")
 def planted(spark, planted_dir):
     return Experiment.prepare(Inputs(spark, planted_dir))
@@ -61,17 +78,32 @@ def test_a_loaded_model_predicts_the_same_and_ignores_the_targets(spark, planted
         DemandModel.load(spark, f"{path}-absent")
 
 
-def test_losing_every_cached_block_between_passes_changes_nothing(spark, planted, saved, monkeypatch):
-    fit = RandomForestRegressor.fit
+def test_losing_every_cached_block_between_legs_changes_nothing(spark, planted, monkeypatch):
+    fit = GBTRegressor.fit
 
     def fit_after_loss(estimator, rows):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return fit(estimator, rows)
 
-    monkeypatch.setattr(RandomForestRegressor, "fit", fit_after_loss)
-    refitted = fit_model(planted.holdout().fit, SMALL_TRAINING)
-    assert_same_rows(refitted.predict(planted.future()), saved[0].predict(planted.future()))
+    monkeypatch.setattr(boosting, "MAX_LEG_ROUNDS", 4)
+    undisturbed = select_model(planted.holdout(), SMALL_TRAINING).model
+    monkeypatch.setattr(GBTRegressor, "fit", fit_after_loss)
+    refitted = select_model(planted.holdout(), SMALL_TRAINING).model
+    assert_same_rows(refitted.predict(planted.future()), undisturbed.predict(planted.future()))
+
+
+def test_the_seed_gives_one_model_at_any_parallelism(spark, sample_dir, monkeypatch):
+    def forecast(parallelism):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", parallelism)
+        names = "shuffle.partitions", "leafNodeDefaultParallelism", "files.minPartitionNum"
+        options = {f"spark.sql.{name}": str(parallelism) for name in names}
+        with configured(spark, {**options, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            experiment = Experiment.prepare(Inputs(spark, sample_dir))
+            assert experiment.holdout().fit.count() > 32_000
+            return tuples(fit_model(experiment.holdout().fit, SMALL_TRAINING).predict(experiment.future()), *KEY, "pred")
+
+    assert forecast(2) == forecast(4)
 
 
 def test_null_and_unseen_categories_are_scored(planted, saved):
@@ -79,21 +111,38 @@ def test_null_and_unseen_categories_are_scored(planted, saved):
     assert saved[0].predict(strange).where("pred BETWEEN 5 AND 70").count() == 12 * 16
 
 
-def test_more_categories_than_bins(planted):
-    fit = planted.holdout().fit.withColumn("family", F.concat_ws(" ", "series_id", "day_of_month"))
-    model = fit_model(fit, TrainingSettings(candidates=(Candidate(3, 0.5, 2),)))
-    assert model.encoder.n_values["family"] > TRAINING.bins
-    assert model.predict(fit).where("pred > 0").count() == fit.count()
-
-
-@pytest.mark.parametrize("trees_per_pass", [1, 2, 5])
-def test_each_round_takes_the_learning_rates_share_of_the_error(planted, trees_per_pass):
+@pytest.mark.parametrize("n_families", [6, 300])
+def test_one_split_parts_families_whose_effect_alternates_by_name(spark, n_families):
+    numbers = np.arange(3000) % n_families
+    holdout = made_up_holdout(spark, family=[f"{number:03d}" for number in numbers], **{LABEL: numbers % 2 * 3.0})
+    model = fit_model(holdout.fit, TrainingSettings(candidates=(Candidate(1, 1.0, 1),)))
+    assert model.encoder.n_values["family"] == n_families and 6 < TRAINING.bins < 300
+    assert model.predict(holdout.validation).where(f"abs(pred_log1p - {LABEL}) > 1e-9").isEmpty()
+
+
+@pytest.mark.parametrize("leg_rounds", [7, 200])
+def test_every_round_matches_a_plain_booster_of_stumps(spark, monkeypatch, leg_rounds):
+    flags = np.random.default_rng(1).integers(2, size=(3, 2000))
+    label = 5 + np.dot([1.0, 0.8, 0.6], flags)
+    left, expected = label - label.mean(), []
+    for _ in range(20):
+        stumps = [np.where(flag, left[flag == 1].mean(), left[flag == 0].mean()) for flag in flags]
+        left = left - 0.1 * max(stumps, key=np.linalg.norm)
+        expected.append(np.sqrt(np.mean(left**2)))
+    monkeypatch.setattr(boosting, "MAX_LEG_ROUNDS", leg_rounds)
+    holdout = made_up_holdout(spark, **dict(zip("abc", flags)), **{LABEL: label})
+    boosted = select_model(holdout, TrainingSettings(candidates=(Candidate(1, 0.1, 20, subsample=1),))).winner.boosted
+    assert boosted.fit_rmse == pytest.approx(expected, rel=1e-10) == boosted.validation_rmse
+
+
+@pytest.mark.parametrize("depth", [1, 7, 12])
+def test_each_round_takes_the_learning_rates_share_of_the_error(planted, depth):
     # One split explains this label, so every round must leave exactly 70% of the error before it.
     holdout, label = planted.holdout(), F.col("perishable").cast("double") * 2
     holdout = replace(
         holdout, fit=holdout.fit.withColumn(LABEL, label), validation=holdout.validation.withColumn(LABEL, label)
     )
-    settings = TrainingSettings(candidates=(Candidate(1, 0.3, 5),), trees_per_pass=trees_per_pass)
+    settings = TrainingSettings(candidates=(Candidate(depth, 0.3, 5, subsample=1),))
     boosted = select_model(holdout, settings).winner.boosted
     assert boosted.fit_rmse == pytest.approx([0.7**number for number in range(1, 6)])
     assert boosted.validation_rmse == pytest.approx(boosted.fit_rmse)
@@ -104,7 +153,7 @@ def test_boosting_on_noise_stops_after_the_patience_and_keeps_the_best_round(spa
     holdout = replace(
         holdout, fit=holdout.fit.withColumn(LABEL, noise), validation=holdout.validation.withColumn(LABEL, noise)
     )
-    settings = TrainingSettings(candidates=(Candidate(6, 0.5, 100),) * 2, patience=5, trees_per_pass=4)
+    settings = TrainingSettings(candidates=(Candidate(6, 0.5, 100),) * 2, patience=5)
     selection = select_model(holdout, settings)
     boosted = selection.winner.boosted
     assert len(boosted.validation_rmse) == boosted.best_round + 5
@@ -116,6 +165,22 @@ def test_boosting_on_noise_stops_after_the_patience_and_keeps_the_best_round(spa
     assert tied.winner.number == 1
 
 
+def test_a_better_round_after_the_patience_ran_out_does_not_count():
+    assert boosting.stopping_rounds([5, 4, 4, 6, 1], patience=2, max_rounds=9) == (2, 4)
+    assert boosting.stopping_rounds([5, 4, 4, 6, 1], patience=3, max_rounds=7) == (5, 7)
+
+
+def test_training_is_logged_and_the_saved_winner_repeats_its_forecast(spark, planted_dir, tmp_path, caplog):
+    features = build_features(Inputs(spark, planted_dir), str(tmp_path))
+    with caplog.at_level(logging.INFO, "shelfcast"):
+        grid = TrainingSettings(candidates=(Candidate(1, 0.05, 3), Candidate(4, 0.3, 8)))
+        record = train_model(spark, str(tmp_path), grid).record
+    assert record["best_params"]["depth"] == 4
+    assert [caplog.text.count(part) for part in ("starts on", "validation RMSE", "NWRMSLE")] == [2, 2, 2]
+    again = DemandModel.load(spark, record["model_path"]).predict(split_holdout(stored_train(spark, features)).validation)
+    assert_same_rows(again.select(*FORECAST_COLUMNS), spark.read.parquet(record["forecast_path"]))
+
+
 def test_contributions_add_up_and_credit_the_promotion(planted, saved):
     rows = feature_contributions(planted.future().where("onpromotion"), saved[1]).toPandas()
     per_forecast = {"contribution": "sum", "baseline": "max", "pred_log1p": "max", "feature": "nunique"}
@@ -143,6 +208,17 @@ def test_every_family_gets_a_saved_model_even_with_one_fit_row(spark, awkward_di
     assert_same_rows(reloaded.select(*forecast.columns), forecast.where("family = 'Bread'"))
 
 
+def test_many_uneven_families_each_learn_only_their_own_pattern(spark, tmp_path):
+    families = np.concatenate([np.zeros(9000, int), np.arange(8999) % 22 + 1, [23]])
+    types = np.random.default_rng(1).integers(3, size=len(families))
+    label = families + (types == families % 3) * 2.0
+    holdout = made_up_holdout(spark, family=families.astype(str), type=types.astype(str), **{LABEL: label})
+    settings = TrainingSettings(candidates=(Candidate(1, 1.0, 1),))
+    forecast = fit_family_models(holdout, str(tmp_path / "models"), settings, fits_at_once=5).toPandas()
+    assert len(forecast) == len(label) and len(list(tmp_path.glob("models/families/*"))) == 24
+    np.testing.assert_allclose(forecast["pred_log1p"], label[forecast["series_id"].astype(int)], atol=1e-9)
+
+
 def test_family_models_beat_the_simple_forecasts(spark, tiny_dir):
     forecast = modelling.family_models_forecast(spark, tiny_dir).toPandas()
     assert score(forecast, forecast["pred"]) < bar(tiny_dir)
@@ -216,3 +292,13 @@ def test_tuned_models_beat_naive_whose_score_is_exact(spark, sample_dir):
     for name in ("naive", "seasonal_naive"):
         assert scores[name] == pytest.approx(score(validation, validation[name]))
     assert scores[["auto_ets", "auto_theta", "boosted_trees"]].max() < scores["naive"]
+
+
+def test_the_top_items_experiment_fits_and_scores_no_other_item(spark, planted_dir, tmp_path):
+    tables = datasets.planted_chain()
+    ranked = "SELECT item_nbr FROM daily_sales WHERE date >= '2016-01-01' GROUP BY 1 ORDER BY count(*) DESC, 1"
+    items = run_sql(planted_dir, ranked)["item_nbr"].to_pylist()
+    only_top = {name: [row for row in tables[name] if row[3] in items[:2]] for name in ("daily_sales", "forecast_requests")}
+    expected = modelling.compare_models(spark, datasets.write_tables(tmp_path, tables | only_top))
+    assert len(items) > 2
+    assert_same_rows(modelling.top_items_experiment(spark, planted_dir, n_items=2), expected)

@@ -25,7 +25,7 @@ from tests import datasets
 from tests.datasets import AWKWARD_END, planted_units
 from tests.support import assert_same_rows, tuples
 
-QUICK = TrainingSettings(candidates=(Candidate(2, 0.3, 2), Candidate(6, 0.5, 12)), trees_per_pass=3)
+QUICK = TrainingSettings(candidates=(Candidate(2, 0.3, 2), Candidate(6, 0.5, 12)))
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +96,21 @@ def test_a_rerun_on_changed_inputs_leaves_no_stale_rows(spark, tmp_path):
     assert stored_train(spark, stages.features).groupBy("item_nbr").count().collect() == [(1, 3 * 140)]
 
 
+def test_a_same_size_edit_inside_an_input_folder_redoes_every_stage(spark, tmp_path):
+    data, tiny = datasets.write_csv_tables(tmp_path, datasets.planted_chain()), (Candidate(2, 0.3, 1),)
+    (tmp_path / "traffic").mkdir()
+    part = (tmp_path / "store_traffic.csv").rename(tmp_path / "traffic" / "part.csv")
+
+    def run_names():
+        inputs = Inputs(spark, data, "csv", {"store_traffic": str(part.parent)})
+        stages = run_stages(inputs, str(tmp_path / "workspace"), training_settings=TrainingSettings(candidates=tiny))
+        return {run.name for run in stages}
+
+    assert run_names() == run_names() == {"run-000001"}
+    part.write_bytes(part.read_bytes().replace(b"2017-04-30", b"2017-04-29", 1))
+    assert run_names() == {"run-000002"}
+
+
 def test_jobs_stop_without_what_they_need(spark, planted_dir, empty_dir, tmp_path, finished):
     workspace = str(tmp_path)
     with pytest.raises(FileNotFoundError, match="holiday_events"):
@@ -139,6 +154,8 @@ def test_each_stage_runs_from_the_command_line_on_csv_files(spark, tmp_path, fin
     ("commands", "output"),
     [
         (["ingest"], "ingested/products/run-000001"),
+        (["reconcile"], "reconciled/run-000001"),
+        (["evaluate --candidates 2,0.5,2"], "rehearsal/run-000001"),
         (["merge sales", "merge corrections"], "sales/run-000002"),
         (["lags build --day 2017-03-01", "lags append", "lags refresh"], "lags/run-000003"),
         (["follow totals"], "live/totals/totals/run-000001"),

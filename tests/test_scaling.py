@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.features import describe_inputs
 from shelfcast.operators.backtests import worst_series
 from shelfcast.operators.baselines import top_down
-from shelfcast.operators.features import describe_series, train_features
+from shelfcast.operators.features import describe_series, describe_stores, train_features
 from shelfcast.operators.holdout import row_losses, with_usability
 from shelfcast.operators.patterns import trailing_averages
 from shelfcast.operators.series import demand_history, pack_series, series_starts
@@ -72,7 +72,10 @@ def generated_sales(spark, n_rows, on_day, store, item):
     )
 
 
-def test_feature_rows_are_made_in_the_jvm_and_never_shuffled(spark, sample_dir):
+def test_feature_rows_are_made_in_the_jvm_and_never_shuffled(spark, sample_dir, monkeypatch):
+    # Without the two stored steps, one plan shows the whole way from the scans.
+    for step in ("checkpointed", "staged"):
+        monkeypatch.setattr(f"shelfcast.jobs.features.{step}", lambda rows: rows)
     inputs = Inputs(spark, sample_dir)
     with configured(spark, NO_BROADCASTS):
         plan = executed_plan(train_features(*describe_inputs(inputs)))
@@ -138,5 +141,6 @@ def test_a_hot_item_and_a_hot_store_are_split_in_the_feature_joins(spark, tiny_d
     timeline = find_timeline(sales)
     with configured(spark, EAGER_SKEW_SPLITS):
         series = pack_series(sales, None, timeline)
-        described = describe_series(series, inputs.products, inputs.stores, inputs.traffic, inputs.holidays, timeline)
+        stores = describe_stores(inputs.stores, inputs.traffic, inputs.holidays, timeline)
+        described = describe_series(series, inputs.products, stores, inputs.holidays)
         assert executed_plan(described).toString().count("skew=true") == 2

@@ -5,14 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.ingest import ingest_products, ingest_requests, ingest_sales
-from shelfcast.session import shared_folder, small_frame
+from shelfcast.jobs.reconcile import reconcile_sales
+from shelfcast.operators.deliveries import current_sales
+from shelfcast.session import require_shared_mount, shared_folder, small_frame
 from shelfcast.sources.inputs import Inputs
-from shelfcast.sources.monthly_table import MonthlyTable, shift_months
+from shelfcast.sources.monthly_table import MonthlyTable
 from shelfcast.sources.runs import Runs
-from shelfcast.sources.schemas import FEATURE_INPUTS, LANDING_FILES, PRODUCTS, REQUESTS, TRAFFIC
+from shelfcast.sources.schemas import FEATURE_INPUTS, LANDING_FILES, PRODUCTS, REQUESTS, SALES, TRAFFIC
 from shelfcast.sources.sinks import write_submission
 from shelfcast.sources.typed_csv import read_typed_csv
 from tests import datasets
@@ -57,6 +60,38 @@ def test_a_missing_csv_column_or_file_stops_the_job(spark, tmp_path):
         Inputs(spark, str(tmp_path), "csv").read(TRAFFIC)
 
 
+def test_sales_need_no_ids_unless_two_rows_disagree(spark, tmp_path):
+    lines = "date,store_nbr,item_nbr,unit_sales,onpromotion\n2016-01-01,1,2,3,\n2016-01-01,1,2,3.0,0\n2016-01-02,1,2,4,1\n"
+    (tmp_path / "daily_sales.csv").write_text(lines)
+    sales = Inputs(spark, str(tmp_path), "csv").sales
+    assert sales.columns == list(SALES.columns) and tuples(current_sales(sales), "unit_sales") == [(3,), (4,)]
+    (tmp_path / "daily_sales.csv").write_text(lines + "2016-01-02,1,2,4,0\n")
+    with pytest.raises(ValueError, match="item 2 in store 1 on 2016-01-02"):
+        Inputs(spark, str(tmp_path), "csv").read(SALES)
+
+
+def test_holidays_need_no_description(spark, tmp_path):
+    (tmp_path / "holiday_events.csv").write_text("date,type,locale,locale_name,transferred\n2016-01-01,Event,Local,A,0\n")
+    assert tuples(Inputs(spark, str(tmp_path), "csv").holidays) == [(day(1), "Event", "Local", "A", None, False)]
+
+
+def test_reconciled_files_become_a_sales_input_without_their_conflicts(spark, tmp_path):
+    # Made-up deliveries: item 1 is sent in two spellings, item 2 in two versions, and one line is garbled.
+    header = "date,store_nbr,item_nbr,unit_sales,onpromotion\n"
+    first = "2016-01-01,1,1,-0,\n2016-01-01,1,2,5,true\n2016-01-01,1,3,0.1,\ngarbled"
+    second = "2016-01-01,1,1,,FALSE\n2016-01-01,1,2,5,\n2016-01-01,1,4,-2,"
+    files = frame(spark, LANDING_FILES, [(1, "sales", header + first), (2, "sales", header + second)])
+    history = [(1, day(1), 1, 1, float("nan"), None), (2, day(1), 1, 3, 0.1, False), (3, day(1), 1, 3, 0.1, True)]
+    stored = reconcile_sales(files, frame(spark, SALES, history), str(tmp_path))
+    verdicts = tuples(stored.report, "item_nbr", "n_lines", "n_versions", "status")
+    assert verdicts == [(1, 2, 1, "same"), (2, 2, 2, "conflict"), (3, 1, 1, "differs"), (4, 1, 1, "new")]
+    held_back = tuples(stored.quarantine, "file_id", "line_no", "fault")
+    assert held_back == [(1, 3, "conflict"), (1, 5, "field_count"), (2, 3, "conflict")]
+    assert "id" not in spark.read.parquet(stored.sales_path).columns
+    sales = current_sales(Inputs(spark, "", paths={"daily_sales": stored.sales_path}).sales)
+    assert tuples(sales, "item_nbr", "unit_sales") == [(1, 0), (3, pytest.approx(0.1)), (4, -2)]
+
+
 def test_csv_files_with_different_headers_are_never_bound_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("date,store_nbr,transactions\n2016-01-01,1,500\n")
     (tmp_path / "b.csv").write_text("date,transactions,store_nbr\n2016-01-01,500,1\n")
@@ -127,15 +162,10 @@ def test_a_monthly_table_changes_only_the_months_it_is_told_to(spark, tmp_path):
     assert table.read().count() == 3
 
 
-def test_months_shift_across_years():
-    assert shift_months({201612, 201701}, 1) == {201701, 201702}
-    assert shift_months({201701}, -1) == {201612}
-
-
 def test_the_shared_folder_is_the_one_the_session_names():
     session = SimpleNamespace(
         conf={"spark.checkpoint.dir": "hdfs://cluster/shared/"},
-        sparkContext=SimpleNamespace(getCheckpointDir=lambda: "hdfs://cluster/shared/1"),
+        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://cluster/shared/1"),
     )
     assert shared_folder(session) == "hdfs://cluster/shared"
 
@@ -150,3 +180,13 @@ def test_only_a_single_machine_may_go_without_a_shared_folder(master):
             shared_folder(session)
     else:
         assert Path(shared_folder(session)).samefile(chosen[0])
+
+
+def test_a_cluster_rejects_a_local_folder_that_its_executors_cannot_read(spark, tmp_path, monkeypatch):
+    shared_folder(spark)
+    require_shared_mount(spark, f"file://{tmp_path}/mounted")
+    # The read that executors without the mount would fail.
+    monkeypatch.setattr(DataFrameReader, "text", lambda *_: spark.range(1).select(F.raise_error("no such file")))
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="do not share"):
+        shared_folder(spark)
