@@ -4,7 +4,7 @@ Each update is a run (see `runs`) that writes only the months it changes. Its re
 that make up every month from then on, so an update takes effect whole or not at all.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
 from typing import Any
 
@@ -16,6 +16,7 @@ from shelfcast.sources.files import Files
 from shelfcast.sources.runs import Runs
 
 PARTITION = "year_month"
+MAX_FOLDERS = 12
 
 
 def month_number(day: date) -> int:
@@ -33,16 +34,10 @@ def months_in(rows: DataFrame, day: Column | str = "date") -> set[int]:
     return {month for (month,) in rows.select(month_of(day)).distinct().collect()}
 
 
-def shift_months(months: Collection[int], by: int) -> set[int]:
-    """The months that lie `by` months after each of some months."""
-    shifted = (divmod(month // 100 * 12 + month % 100 - 1 + by, 12) for month in months)
-    return {year * 100 + index + 1 for year, index in shifted}
-
-
 class MonthlyTable:
-    """The table under `folder`, with the columns of `schema`, split by the month of `date_column`."""
+    """The table under `folder`, with the columns of `schema`, split by the month of `date_column` if it has one."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, date_column: str = "date") -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, date_column: str | None = "date") -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.date_column = date_column
@@ -59,13 +54,11 @@ class MonthlyTable:
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its months. Later updates do not affect the result."""
-        paths = [
-            f"{self._runs.folder}/{folder}"
-            for month, folders in self._folders().items()
-            if months is None or month in months
-            for folder in folders
-        ]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        stored = self._folders()
+        return self._read([name for month in stored if months is None or month in months for name in stored[month]])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self._runs.folder}/{folder}" for folder in folders])
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows and leave all stored files as they are."""
@@ -76,13 +69,31 @@ class MonthlyTable:
         stored = {} if months is None else self._folders()
         self._update(rows, {month: folders for month, folders in stored.items() if month not in months}, notes)
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Put the newest folders of each month that has over `MAX_FOLDERS` through `merge`, into one.
+
+        A folder is taken along only once the newer ones together are half its size. So a trickle of late rows never
+        rewrites a full month, and a row is rewritten only a few times.
+        """
+        kept, merged = self._folders(), []
+        for folders in kept.values():
+            if len(folders) > MAX_FOLDERS:
+                sizes = [Files(self.spark).size(f"{self._runs.folder}/{folder}") for folder in folders]
+                outgrown = [place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :])]
+                first = min([*outgrown, len(folders) - 2])
+                merged += folders[first:]
+                del folders[first:]
+        if merged:
+            self._update(merge(self._read(merged)), kept, self.notes())
+
     def _update(self, rows: DataFrame, kept: dict[int, list[str]], notes: dict[str, Any]) -> None:
         path = self._runs.begin()
+        month, days = (month_of(self.date_column), [self.date_column]) if self.date_column else (F.lit(0), [])
         # The rebalance merges small days into one task and splits a big day over many. At scale each
         # file thus holds a single day, and a filter on the date skips the others.
         (
-            rows.select(*self.schema.names, month_of(self.date_column).alias(PARTITION))
-            .hint("rebalance", self.date_column)
+            rows.select(*self.schema.names, month.alias(PARTITION))
+            .hint("rebalance", *days)
             .write.parquet(f"{path}/data", partitionBy=PARTITION, compression="zstd")
         )
         for month, folder in self._written(path):

@@ -1,6 +1,7 @@
 """Answering forecast requests as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import or_false
 from shelfcast.functions.units import whole_units
@@ -9,6 +10,7 @@ from shelfcast.jobs.training import training_runs
 from shelfcast.models.demand_model import DemandModel
 from shelfcast.sources.monthly_table import MonthlyTable
 from shelfcast.sources.schemas import SERIES_DAY_KEY
+from shelfcast.sources.sinks import staged
 from shelfcast.streaming.arrivals import run_stream
 
 ANSWERS_SCHEMA = "id bigint, date date, onpromotion boolean, pred double, unit_sales bigint"
@@ -23,16 +25,25 @@ def score_as_planned(requests: DataFrame, future: DataFrame, model: DemandModel)
     return answered.withColumn("unit_sales", whole_units("pred"))
 
 
-def follow_requests(requests: DataFrame, workspace: str, folder: str, every: str | None = None) -> DataFrame:
-    """Append an answer for each request, using the newest model and future features of `workspace`."""
+def follow_requests(
+    requests: DataFrame, workspace: str, folder: str, every: str | None = None, store_buckets: int = 8
+) -> DataFrame:
+    """Append an answer for each request, using the newest model and future features of `workspace`.
+
+    The features are first laid out by day and bucket of stores, so that a batch reads only the parts it asks for.
+    """
     spark = requests.sparkSession
     model = DemandModel.load(spark, training_runs(spark, workspace).require("saved model").record["model_path"])
     future = stored_future(spark, feature_runs(spark, workspace).require("future features"))
+    part = F.unix_date("date") * store_buckets + F.pmod(F.hash("store_nbr"), F.lit(store_buckets))
+    laid_out = staged(future.withColumn("part", part).hint("rebalance", "part"), partition_by="part")
     answers = MonthlyTable(spark, f"{folder}/answers", ANSWERS_SCHEMA)
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         if answers.notes() != {"batch_no": batch_no}:
-            answers.append(score_as_planned(batch, future, model), batch_no=batch_no)
+            asked = laid_out.where(F.col("part").isin([number for (number,) in batch.select(part).distinct().collect()]))
+            answers.append(score_as_planned(batch, asked.drop("part"), model), batch_no=batch_no)
+        answers.compact()
 
     run_stream(requests.writeStream.foreachBatch(answer), folder, every)
     return answers.read().drop("date")

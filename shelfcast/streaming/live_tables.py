@@ -1,25 +1,25 @@
 """Stored tables that follow the sales stream.
 
-Each batch is merged into a stored sales table, and whatever derives from the months it touched is
-computed again from there. A restated sale thus replaces its earlier share exactly, with nothing to
-subtract, and a batch that is replayed after a stop leaves the same tables.
+A batch appends its own winning rows to a stored sales table. Whatever derives from the keys that it touched is then
+computed again from there, and appended as a newer version. So a batch writes about as many rows as it brings, a
+restated sale replaces its earlier share exactly, and a batch that is replayed after a stop leaves the same tables.
 
 Every function runs its stream (see `run_stream`) and returns the table as it then stands.
 """
 
-from collections.abc import Callable
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES, TRAINING
-from shelfcast.jobs.sales_table import merge_delivery, sales_table
-from shelfcast.operators.deliveries import SALE_COLUMNS, since
+from shelfcast.operators.deliveries import current_sales, since
 from shelfcast.operators.monitoring import MONITORED_LAG, lag_forecast_scores, store_day_totals
 from shelfcast.operators.promotions import join_spells, promoted_days
-from shelfcast.sources.monthly_table import MonthlyTable, month_of, months_in, shift_months
-from shelfcast.sources.schemas import SERIES_KEY, STORE_DAY_KEY
+from shelfcast.sources.monthly_table import MonthlyTable, month_number, months_in
+from shelfcast.sources.schemas import SALES, SERIES_KEY, STORE_DAY_KEY
 from shelfcast.streaming.arrivals import run_stream
 
 TOTALS_SCHEMA = (
@@ -27,36 +27,71 @@ TOTALS_SCHEMA = (
 )
 ACCURACY_SCHEMA = "date date, family string, n_rows bigint, nwrmsle double"
 SPELLS_SCHEMA = (
-    "item_nbr bigint, store_nbr bigint, spell_start date, spell_end date, promo_days bigint, promo_units double"
+    "item_nbr bigint, store_nbr bigint, date date,"
+    " spells array<struct<spell_start date, spell_end date, promo_days bigint, promo_units double>>"
 )
 
 
-def _for_each_batch(stream: DataFrame, update: Callable[[DataFrame], object], folder: str, every: str | None) -> None:
-    run_stream(stream.writeStream.foreachBatch(lambda batch, _: update(batch)), folder, every)
+class Versions:
+    """A derived table in which, for each key, the row of the latest batch holds."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> None:
+        self._table = MonthlyTable(spark, folder, f"{schema}, batch_no bigint")
+        self._newest_first = Window.partitionBy(*keys).orderBy(F.desc("batch_no"))
+
+    def put(self, rows: DataFrame, batch_no: int) -> None:
+        self._table.append(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+        self._table.compact(self._newest)
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        return self._newest(self._table.read() if days is None else _on_days(self._table, days)).drop("batch_no")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("age", F.row_number().over(self._newest_first)).where("age = 1").drop("age")
+
+
+def _sales_table(spark: SparkSession, folder: str) -> MonthlyTable:
+    """It may hold several rows of a key; `current_sales` picks the one that counts."""
+    return MonthlyTable(spark, f"{folder}/sales", SALES.ddl)
+
+
+def _add_sales(table: MonthlyTable, batch: DataFrame, batch_no: int) -> None:
+    table.append(current_sales(batch), batch_no=batch_no)
+    table.compact(current_sales)
+
+
+def _days_in(rows: DataFrame) -> set[date]:
+    return {day for (day,) in rows.select("date").distinct().collect()}
+
+
+def _on_days(table: MonthlyTable, days: Collection[date]) -> DataFrame:
+    return table.read({month_number(day) for day in days}).where(F.col("date").isin(list(days)))
 
 
 def follow_sales(sales: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Keep one row per item, store and day: the one with the greatest id so far."""
-    current = sales_table(sales.sparkSession, f"{folder}/sales")
-    _for_each_batch(sales, lambda batch: merge_delivery(current, batch), folder, every)
-    return current.read().select(*SALE_COLUMNS)
+    stored = _sales_table(sales.sparkSession, folder)
+    run_stream(sales.writeStream.foreachBatch(partial(_add_sales, stored)), folder, every)
+    return current_sales(stored.read())
 
 
 def follow_store_totals(
     sales: DataFrame, traffic: DataFrame, folder: str, every: str | None = None, date_from: date = FEATURES.date_from
 ) -> DataFrame:
     """Keep items, units, receipts and units per receipt for each store and day of either stream."""
-    current = sales_table(sales.sparkSession, f"{folder}/sales")
-    totals = MonthlyTable(sales.sparkSession, f"{folder}/totals", TOTALS_SCHEMA)
+    stored = _sales_table(sales.sparkSession, folder)
+    totals = Versions(sales.sparkSession, f"{folder}/totals", TOTALS_SCHEMA, STORE_DAY_KEY)
     count_columns = [*STORE_DAY_KEY, "transactions"]
 
-    def update(batch: DataFrame) -> None:
-        new_counts = batch.where(F.isnull("id")).select(*count_columns)
-        months = merge_delivery(current, batch.dropna(subset="id").select(*SALE_COLUMNS)) | months_in(new_counts)
-        counts = totals.read(months).select(*count_columns).union(new_counts)
-        totals.replace(store_day_totals(current.read(months), counts), months)
+    def update(batch: DataFrame, batch_no: int) -> None:
+        _add_sales(stored, batch.dropna(subset="id"), batch_no)
+        days, touched = _days_in(batch), batch.select(*STORE_DAY_KEY).distinct()
+        sold = current_sales(_on_days(stored, days).join(touched, STORE_DAY_KEY, "left_semi"))
+        counts = totals.read(days).join(touched, STORE_DAY_KEY, "left_semi").select(*count_columns)
+        totals.put(store_day_totals(sold, counts.union(batch.where(F.isnull("id")).select(*count_columns))), batch_no)
 
-    _for_each_batch(since(sales.unionByName(traffic, allowMissingColumns=True), date_from), update, folder, every)
+    both = since(sales.unionByName(traffic, allowMissingColumns=True), date_from)
+    run_stream(both.writeStream.foreachBatch(update), folder, every)
     return totals.read()
 
 
@@ -68,31 +103,39 @@ def follow_accuracy(
     scored_from: date = TRAINING.model_from,
 ) -> DataFrame:
     """Keep the error of the same-weekday lag forecast per day and family."""
-    current = sales_table(sales.sparkSession, f"{folder}/sales")
-    accuracy = MonthlyTable(sales.sparkSession, f"{folder}/accuracy", ACCURACY_SCHEMA)
+    stored, lag = _sales_table(sales.sparkSession, folder), timedelta(MONITORED_LAG)
+    accuracy = Versions(sales.sparkSession, f"{folder}/accuracy", ACCURACY_SCHEMA, ["date", "family"])
 
-    def update(batch: DataFrame) -> None:
-        # A sale is the actual of its own day and the forecast of a day less than a month later.
-        touched = merge_delivery(current, batch)
-        months = touched | shift_months(touched, 1)
-        scores = lag_forecast_scores(current.read(months | shift_months(months, -1)), products)
-        accuracy.replace(since(scores, scored_from).where(month_of().isin(months)), months)
+    def update(batch: DataFrame, batch_no: int) -> None:
+        _add_sales(stored, batch, batch_no)
+        # A sale is the actual of its own day and the forecast of a later one.
+        days = {day for sold in _days_in(batch) for day in (sold, sold + lag) if day >= scored_from}
+        needed = current_sales(_on_days(stored, days | {day - lag for day in days}))
+        accuracy.put(lag_forecast_scores(needed, products).where(F.col("date").isin(list(days))), batch_no)
 
-    _for_each_batch(since(sales, scored_from - timedelta(MONITORED_LAG)), update, folder, every)
+    run_stream(since(sales, scored_from - lag).writeStream.foreachBatch(update), folder, every)
     return accuracy.read()
 
 
 def follow_promotion_spells(
     sales: DataFrame, folder: str, every: str | None = None, date_from: date = FEATURES.date_from
 ) -> DataFrame:
-    """Keep each series' promotion spells. They are stored cut at month ends and joined when read."""
-    current = sales_table(sales.sparkSession, f"{folder}/sales")
-    pieces = MonthlyTable(sales.sparkSession, f"{folder}/spells", SPELLS_SCHEMA, date_column="spell_start")
-
-    def update(batch: DataFrame) -> None:
-        months = merge_delivery(current, batch)
-        days = promoted_days(current.read(months)).withColumn("month", month_of("spell_start"))
-        pieces.replace(join_spells(days, [*SERIES_KEY, "month"]), months)
-
-    _for_each_batch(since(sales, date_from), update, folder, every)
-    return join_spells(pieces.read())
+    """Keep each series' promotion spells. They are stored per series and month, and joined when read."""
+    stored, keys = _sales_table(sales.sparkSession, folder), [*SERIES_KEY, "month"]
+    monthly = Versions(sales.sparkSession, f"{folder}/spells", SPELLS_SCHEMA, [*SERIES_KEY, "date"])
+
+    def with_month(rows: DataFrame, day: str = "date") -> DataFrame:
+        return rows.withColumn("month", F.trunc(day, "month"))
+
+    def update(batch: DataFrame, batch_no: int) -> None:
+        _add_sales(stored, batch, batch_no)
+        touched = with_month(batch).select(*keys).distinct()
+        sold = current_sales(with_month(stored.read(months_in(batch))).join(touched, keys, "left_semi"))
+        spell = F.struct("spell_start", "spell_end", "promo_days", "promo_units")
+        spells = join_spells(with_month(promoted_days(sold), "spell_start"), keys)
+        # A month that lost its last promoted day needs a new version too.
+        renewed = touched.join(spells.groupBy(*keys).agg(F.collect_list(spell).alias("spells")), keys, "left")
+        monthly.put(renewed.withColumnRenamed("month", "date"), batch_no)
+
+    run_stream(since(sales, date_from).writeStream.foreachBatch(update), folder, every)
+    return join_spells(monthly.read().select(*SERIES_KEY, F.inline("spells")))

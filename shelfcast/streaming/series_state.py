@@ -3,7 +3,7 @@
 The state of a series is a ring of `STATE_DAYS` slots. A date always falls into the same slot, which
 keeps its newest date and, of that, the greatest id. The last date of a series never moves back, so
 what a slot lets go can never matter again. This bounds the state without a watermark, and it is a
-built-in aggregate, so rows merge in the map tasks.
+built-in aggregate, so rows merge in the map tasks. A batch stores only the slots that it touched.
 """
 
 from datetime import date
@@ -20,27 +20,34 @@ from shelfcast.sources.schemas import SERIES_KEY
 from shelfcast.streaming.arrivals import run_stream
 
 STATE_DAYS = 4 * WEEK
-STATES_SCHEMA = (
-    "item_nbr bigint, store_nbr bigint, first_date date, last_date date, last_week array<float>, units_28 double"
+SLOTS_SCHEMA = (
+    "item_nbr bigint, store_nbr bigint, slot int, first_date date, newest struct<date date, id bigint, units float>"
 )
 
 
 def follow_series_state(
     sales: DataFrame, folder: str, every: str | None = None, date_from: date = FEATURES.date_from
 ) -> DataFrame:
-    """After every batch, store each series' first and last date, its last week and its four-week total."""
-    states = MonthlyTable(sales.sparkSession, f"{folder}/states", STATES_SCHEMA, date_column="last_date")
-    slots = (
-        since(sales, date_from)
-        .groupBy(*SERIES_KEY, F.pmod(F.unix_date("date"), F.lit(STATE_DAYS)).alias("slot"))
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max(F.struct("date", "id", net_units().alias("units"))).alias("newest"),
-        )
+    """Keep what gives each series' first and last date, its last week and its four-week total, and return those."""
+    stored = MonthlyTable(sales.sparkSession, f"{folder}/slots", SLOTS_SCHEMA, date_column=None)
+    arrivals = since(sales, date_from).select(
+        *SERIES_KEY,
+        F.pmod(F.unix_date("date"), F.lit(STATE_DAYS)).alias("slot"),
+        F.col("date").alias("first_date"),
+        F.struct("date", "id", net_units().alias("units")).alias("newest"),
     )
-    writer = slots.writeStream.outputMode("complete").foreachBatch(lambda batch, _: states.replace(_summarise(batch)))
-    run_stream(writer, folder, every)
-    return states.read()
+
+    def store(changed: DataFrame, batch_no: int) -> None:
+        stored.append(changed, batch_no=batch_no)
+        stored.compact(_merge_slots)
+
+    run_stream(_merge_slots(arrivals).writeStream.outputMode("update").foreachBatch(store), folder, every)
+    return _summarise(_merge_slots(stored.read().repartition(*SERIES_KEY)))
+
+
+def _merge_slots(slots: DataFrame) -> DataFrame:
+    merged = F.min("first_date").alias("first_date"), F.max("newest").alias("newest")
+    return slots.groupBy(*SERIES_KEY, "slot").agg(*merged)
 
 
 def _summarise(slots: DataFrame) -> DataFrame:
@@ -51,6 +58,5 @@ def _summarise(slots: DataFrame) -> DataFrame:
     )
     dates = F.sequence(F.date_sub("last_date", STATE_DAYS - 1), "last_date")
     recent = F.transform(dates, lambda day: net_units(F.try_element_at("by_date", day)))
-    return series.withColumn("recent", recent).withColumns(
-        {"last_week": F.slice("recent", -WEEK, WEEK), "units_28": array_total("recent")}
-    )
+    figures = {"last_week": F.slice("recent", -WEEK, WEEK), "units_28": array_total("recent")}
+    return series.withColumn("recent", recent).withColumns(figures).drop("by_date", "recent")

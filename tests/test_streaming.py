@@ -2,8 +2,9 @@
 
 import math
 import random
-from itertools import count
+from itertools import count, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,6 +12,7 @@ from shelfcast.config import SMALL_TRAINING
 from shelfcast.jobs.features import build_features
 from shelfcast.jobs.training import train_model
 from shelfcast.plans.sql import statement
+from shelfcast.sources import monthly_table
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.runs import Runs
 from shelfcast.sources.schemas import REQUESTS, SALES, TRAFFIC
@@ -54,18 +56,59 @@ def stop_after_first_write(monkeypatch, follow):
         follow()
 
 
-@pytest.mark.parametrize(
-    "name", ["current_sales", "series_state", "store_day_totals", "accuracy_monitor", "promotion_spells"]
-)
-def test_shuffled_batches_with_a_crash_in_between(spark, awkward_dir, inbox, tmp_path, monkeypatch, name):
-    out = str(tmp_path / "out")
-    follow = {
+SALES_STREAMS = ["current_sales", "series_state", "store_day_totals", "accuracy_monitor", "promotion_spells"]
+
+
+def follower(name, inbox, out, products):
+    return {
         "current_sales": lambda: follow_sales(inbox.stream(SALES), out),
         "series_state": lambda: follow_series_state(inbox.stream(SALES), out),
         "store_day_totals": lambda: follow_store_totals(inbox.stream(SALES), inbox.stream(TRAFFIC), out),
-        "accuracy_monitor": lambda: follow_accuracy(inbox.stream(SALES), Inputs(spark, awkward_dir).products, out),
+        "accuracy_monitor": lambda: follow_accuracy(inbox.stream(SALES), products, out),
         "promotion_spells": lambda: follow_promotion_spells(inbox.stream(SALES), out),
     }[name]
+
+
+def rows_stored(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("name", SALES_STREAMS)
+def test_a_late_row_costs_the_same_in_a_ten_times_larger_table(spark, planted_dir, tmp_path_factory, name):
+    def rows_written(n_stores):
+        folder = tmp_path_factory.mktemp("late")
+        inbox = Inbox(spark, folder)
+        follow = follower(name, inbox, str(folder / "out"), Inputs(spark, planted_dir).products)
+        keys = product(range(370, 430), range(n_stores), range(5))
+        inbox.deliver(SALES, [(number, day(on), *series, 2.0, on % 9 < 3) for number, (on, *series) in enumerate(keys)])
+        inbox.deliver(TRAFFIC, [(day(380), 1, 50)])
+        follow()
+        before = rows_stored(folder / "out")
+        inbox.deliver(SALES, [(10**6, day(380), 1, 1, 9.0, True)])
+        follow()
+        return rows_stored(folder / "out") - before
+
+    # Beside the row itself: its store-day, its series' month, or the three families on its day and three weeks on.
+    derived = {"store_day_totals": 1, "promotion_spells": 1, "accuracy_monitor": 6}.get(name, 0)
+    assert rows_written(2) == rows_written(20) == 1 + derived
+
+
+def test_compaction_merges_a_trickle_and_leaves_the_bulk_alone(inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_table, "MAX_FOLDERS", 3)
+    rng = random.Random(1)
+    inbox.deliver(SALES, [(number, day(5), number, 1, rng.random(), False) for number in range(20_000)])
+    follow_sales(inbox.stream(SALES), str(tmp_path / "out"))
+    for number in range(7):
+        inbox.deliver(SALES, [(10**6 - number, day(5), number % 2, 1, 2.0 + number, True)])
+    current = follow_sales(inbox.stream(SALES), str(tmp_path / "out"))
+    assert current.count() == 20_000 and tuples(current.where("onpromotion"), "store_nbr", "unit_sales") == [(0, 2), (1, 3)]
+    assert len(current.inputFiles()) <= 3 and rows_stored(tmp_path / "out") < 20_020
+
+
+@pytest.mark.parametrize("name", SALES_STREAMS)
+def test_shuffled_batches_with_a_crash_in_between(spark, awkward_dir, inbox, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(monthly_table, "MAX_FOLDERS", 2)
+    follow = follower(name, inbox, str(tmp_path / "out"), Inputs(spark, awkward_dir).products)
     tables = datasets.awkward_chain()
     random.Random(1).shuffle(tables[TRAFFIC.name])
 
