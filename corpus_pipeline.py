@@ -9,6 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.llm.cli import folder_options, store_result
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.exact_dedup import drop_exact_copies
 from shelfcast.llm.mixing import mix_sources
@@ -60,3 +61,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, docs, sf_dir), f"{workspace}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    store_result(run, folder_options(__doc__).parse_args())

@@ -41,6 +41,8 @@ NOTICE_CHARS = 200
 # Capacities are whole numbers, in hundredths of log-odds.
 UNIT = 100
 MAX_HOPS = 8
+# A low guess, by which the pages to learn from are counted out.
+BLOCKS_PER_PAGE = 10
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,9 @@ def fit_block_classifier(pages: DataFrame, max_blocks: int = 20_000, pull: float
     The mean log-loss is penalised by `pull` / 2 times the squared distance from the prior weights, so that pages of
     one template cannot unlearn what holds for others. Without labelled blocks, the prior weights stay.
     """
-    draw = F.xxhash64("page_id", "url")
-    one_in = pages.count() * 10 // max_blocks + 1
-    chosen = pages.where(F.pmod(draw, F.lit(one_in)) == 0).select(draw.alias("draw"), readable_text("html").alias("html"))
+    one_in = pages.count() * BLOCKS_PER_PAGE // max_blocks + 1
+    drawn = pages.select(F.xxhash64("page_id", "url").alias("draw"), readable_text("html").alias("html"))
+    chosen = drawn.where(F.pmod("draw", F.lit(one_in)) == 0)
     blocks = chosen.mapInArrow(_example_batches, "draw bigint, block bigint, example array<double>")
     sample = blocks.orderBy(F.xxhash64("draw", "block"), "example").limit(max_blocks).toArrow()["example"]
     classifier = BlockClassifier()
@@ -107,11 +109,13 @@ def describe_blocks(page: Page) -> tuple[list[tuple], list[int]]:
     """The features of each block, and whether the markup puts it in the article, in furniture or in neither."""
     prose, n_blocks, titled = _subtree_totals(page)
     zones = _zones(page, prose, titled)
-    story = _story(page, zones, n_blocks, titled)
+    story = _story(page, zones, n_blocks)
     features, block_zones = [], []
     for block in page.blocks:
         text, zone, in_story = block.text, zones[block.element], block.element in story
-        is_notice = len(text) < NOTICE_CHARS and bool(NOTICE_WORDING.search(text.lower()))
+        # A paragraph of a story that stands apart from the page may well speak of cookies.
+        is_told = in_story and block.element.box.tag == "p" and page.elements[0] not in story
+        is_notice = not is_told and len(text) < NOTICE_CHARS and bool(NOTICE_WORDING.search(text.lower()))
         is_headline = block.element.box.tag == "h1"
         log_words = math.log(min(max(text.count(" ") + 1, len(text) / 8), 50))
         features.append((1, log_words, block.link_share, text[-1] in ".!?。", is_headline, in_story, is_notice))
@@ -143,7 +147,8 @@ def _zones(page: Page, prose: dict[Element, float], titled: set[Element]) -> dic
     root = page.elements[0]
     wrappers = set()
     for element in page.elements[:0:-1]:
-        if element in wrappers or element.tag == "main" or element in titled and prose[element] > prose[root] / 2:
+        is_whole = element in titled and (element.tag == "article" or prose[element] > prose[root] / 2)
+        if is_whole or element.tag == "main" or element in wrappers:
             wrappers.update((element, element.parent))
     zones, article_headers = {root: PLAIN}, set()
     for element in page.elements[1:]:
@@ -157,38 +162,49 @@ def _zones(page: Page, prose: dict[Element, float], titled: set[Element]) -> dic
     return zones
 
 
-def _story(page: Page, zones: dict[Element, int], n_blocks: dict[Element, int], titled: set[Element]) -> set[Element]:
-    """The elements of the subtree in which most of the prose outside furniture stands side by side."""
+def _story(page: Page, zones: dict[Element, int], n_blocks: dict[Element, int]) -> set[Element]:
+    """The elements in and about the container in which most of the prose outside furniture stands side by side."""
     root = page.elements[0]
     containers = {root: root}
     for element in page.elements[1:]:
         is_container = n_blocks[element] > 1 and element.box is element and element.tag != "p"
         containers[element] = element if is_container or element.role == ARTICLE else containers[element.parent]
-    scores = Counter({root: 0.0})
+    scores, headed = Counter({root: 0.0}), set()
     for block in page.blocks:
         if zones[block.element] != FURNITURE:
             container, length = containers[block.element], len(block.text) * (1 - block.link_share)
             scores[container] += length
             if container.parent:
                 scores[containers[container.parent]] += length / 2
+            if block.element.box.tag == "h1" and container is not root:
+                headed.add(container)
 
     def merit(element: Element) -> float:
         marked = 20 if element.tag == "article" else 4 if zones[element] == ARTICLE else 1
-        return scores[element] * marked * (3 if element in titled and element is not root else 1)
-
-    best = around = max(scores, key=merit)
-    while around and around.role != ARTICLE:
-        around = around.parent
-    whole = around
-    while whole and whole.tag != "article":
-        whole = whole.parent
-    story = {whole or around or best}
+        return scores[element] * marked * (8 if element in headed else 1)
+
+    best = max(scores, key=merit)
+    story = {_whole_article(best, best in headed)}
     for element in page.elements:
-        if element.parent in story:
+        # An article may go on in more containers of the same kind.
+        goes_on = element.parent is best.parent and (element.tag, element.names) == (best.tag, best.names)
+        if element.parent in story or goes_on and best.tag != "article" and (best.names or best.tag == "section"):
             story.add(element)
     return story
 
 
+def _whole_article(container: Element, has_headline: bool) -> Element:
+    """The `article` around a container; else, if the headline is not in it yet, the nearest element marked as one."""
+    marked, element = [], container
+    while element:
+        marked += [element] if element.role == ARTICLE else []
+        element = element.parent
+    articles = [element for element in marked if element.tag == "article"]
+    if articles:
+        return articles[0]
+    return marked[0] if marked and not has_headline else container
+
+
 def _ties(blocks: list[Block], strength: float) -> Iterator[tuple[int, int, int]]:
     """Ties from each block to the one before it, and to its last sibling of the same tag if that is another."""
     last_sibling: dict[tuple, int] = {}

@@ -98,9 +98,10 @@ def plan_mix(docs: DataFrame, settings: MixSettings) -> MixPlan:
     sources = F.broadcast(sources) if (n_bytes or 0) <= BROADCAST_BYTES else sources
     # Rows that tie are repeats of one row, so their order does not show.
     local_order = Window.partitionBy("shard").orderBy(F.xxhash64("order", "offset"), "row_key", "epoch")
+    # Spark estimates the slots by the few quotas that they were made from, and would broadcast them.
     draws = (
         _draw_streams(_with_source(documents.where("size > 0"), sources), settings)
-        .join(slots, ["source_no", "slot"])
+        .join(slots.hint("merge"), ["source_no", "slot"])
         .withColumn("position", F.row_number().over(local_order) - 1)
     )
     return MixPlan(documents, sources, draws.select(*documents.columns, "epoch", "shard", "position"))

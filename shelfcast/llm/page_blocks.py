@@ -66,6 +66,7 @@ class Element:
 
     tag: str
     parent: Self | None = None
+    names: str = ""
     role: int = PLAIN
     depth: int = 0
     unseen: bool = False
@@ -92,7 +93,7 @@ class Page:
 
 def parse_page(html: str) -> Page:
     """Split a page into blocks. References are decoded, and white space in a block becomes one space."""
-    reader, position = _Reader(), int(html.startswith("﻿"))
+    reader, position = _Reader(), int(html.startswith("\ufeff"))
     while match := MARKUP.search(html, position):
         if match.start() > position:
             reader.add_text(html[position : match.start()])
@@ -112,17 +113,20 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
-def _describe(tag: str, attributes: str) -> tuple[int, bool, bool]:
-    """An element's role, whether it is hidden, and whether it is a link."""
+def _child(parent: Element, tag: str, attributes: str) -> Element:
+    """The element that a start tag opens. Its `names` are its class, id and role."""
     role = FURNITURE if tag in FURNITURE_TAGS else ARTICLE if tag in ("article", "main") else PLAIN
-    if not attributes:
-        return role, tag in UNSEEN_TAGS, False
-    values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    if names := " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values]):
-        words = {word.lower() for word in NAME_WORD.findall(QUALIFIER.sub("", names))}
-        role = max(role, FURNITURE if words & FURNITURE_WORDS else ARTICLE if words & ARTICLE_WORDS else PLAIN)
-    hidden = "hidden" in values or "style" in values and bool(HIDING_STYLE.search(values["style"]))
-    return role, hidden or tag in UNSEEN_TAGS, tag == "a" and "href" in values
+    element = Element(tag, parent, "", role, parent.depth + 1, parent.unseen or tag in UNSEEN_TAGS, parent.in_link)
+    element.box = element if tag in BLOCK_TAGS else parent.box
+    if attributes:
+        values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+        element.names = " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values])
+        element.unseen |= "hidden" in values or "style" in values and bool(HIDING_STYLE.search(values["style"]))
+        element.in_link |= tag == "a" and "href" in values
+    if element.names:
+        words = {word.lower() for word in NAME_WORD.findall(QUALIFIER.sub("", element.names))}
+        element.role = max(role, FURNITURE if words & FURNITURE_WORDS else ARTICLE if words & ARTICLE_WORDS else PLAIN)
+    return element
 
 
 class _Reader:
@@ -147,9 +151,7 @@ class _Reader:
             return
         while is_block and self.current.box.tag in CLOSES.get(tag, ("p",)):
             self._close(self.current.box.tag)
-        parent, (role, unseen, is_link) = self.current, _describe(tag, attributes)
-        self.current = Element(tag, parent, role, parent.depth + 1, unseen or parent.unseen, is_link or parent.in_link)
-        self.current.box = self.current if is_block else parent.box
+        self.current = _child(self.current, tag, attributes)
         self.page.elements.append(self.current)
         self.n_open[tag] = self.n_open.get(tag, 0) + 1
 
@@ -185,4 +187,4 @@ def _decode(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
-        return unescape(re.sub(r"&#\d{100,};?", "�", text))
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))

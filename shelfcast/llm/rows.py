@@ -65,7 +65,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, key_counts: DataF
 
     asking = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
     answering = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return asking.join(answering, [key, "salt"], "left").drop("salt")
+    # Spark estimates what a task reads from files by the size of their paths, and would broadcast it.
+    return asking.join(answering.hint("merge"), [key, "salt"], "left").drop("salt")
 
 
 def one_row_per_key(docs: DataFrame, key: Column, name: str) -> DataFrame:

@@ -12,7 +12,8 @@ anchors misses no repeat, although only about one word in seven starts one.
 4. A document's matches are merged into maximal repeats and cut out.
 
 A crowded anchor, such as one in a common footer, is not sent to one task. Its seeds are first extended where
-they are, and each window that is still first of its kind travels on under its own hash.
+they are. Those that still have a window that is first of its kind meet under the hash of their whole context,
+and such windows then meet once more, each under its own hash.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,7 @@ from shelfcast.llm.rows import document_id, row_key, text_bytes
 from shelfcast.llm.words import AT_SPACES, WHITE_SPACE, RunningHash, Words
 
 SEEDS_AT_ONCE = 20_000
+WORDS_PER_KEY = 1024
 # `context` starts at word `start` of its document and has `lead` words before the anchor. A row without a
 # context is a finished match, up to word `end`. `owner` is a hash of the document's id and text.
 SEEDS = pa.schema(
@@ -42,6 +44,7 @@ SEEDS = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "lead": pa.int64(),
+        "crowded": pa.bool_(),
         "context": pa.binary(),
     }
 )
@@ -100,16 +103,10 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = REPEATS) -> DataF
         )
     )
     # Both joins with the texts read the same shuffle.
-    matches = (
-        texts.hint("merge")
-        .join(shared, "owner")
-        .mapInArrow(partial(_seed_batches, settings), from_arrow_schema(SEEDS))
-        .repartition("key")
-        .sortWithinPartitions("key", *PLACE)
-        .mapInArrow(partial(_extend_batches, settings), from_arrow_schema(SEEDS))
-        .groupBy("owner")
-        .agg(F.collect_set(F.struct("start", "end", "doc_id")).alias("matches"))
-    )
+    anchored = texts.hint("merge").join(shared, "owner")
+    seeds = anchored.mapInArrow(partial(_seed_batches, settings), from_arrow_schema(SEEDS))
+    finished = _extend(_extend(seeds, settings), settings)
+    matches = finished.groupBy("owner").agg(F.collect_set(F.struct("start", "end", "doc_id")).alias("matches"))
     own_matches = F.sort_array(F.filter("matches", lambda match: match.doc_id.eqNullSafe(F.col("doc_id"))))
     n_removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     return (
@@ -157,8 +154,8 @@ def _anchor_batches(settings: RepeatSettings, batches: Iterator[pa.RecordBatch])
 def _seed_batches(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     crowded: list[pa.RecordBatch] = []
     for piece in pieces(batches):
-        for is_crowded, seeds in _seeds(piece, settings):
-            if not is_crowded:
+        for seeds in _seeds(piece, settings):
+            if not seeds["crowded"].true_count:
                 yield seeds
                 continue
             crowded.append(seeds)
@@ -169,7 +166,7 @@ def _seed_batches(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -
         yield from _thin_out(crowded, settings)
 
 
-def _seeds(piece: pa.RecordBatch, settings: RepeatSettings) -> Iterator[tuple[bool, pa.RecordBatch]]:
+def _seeds(piece: pa.RecordBatch, settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
     words = Words.split(piece["text"], AT_SPACES)
     hashes, anchors, starts, ends = winnow(words, settings)
     for kind in ("shared", "crowded"):
@@ -177,15 +174,13 @@ def _seeds(piece: pa.RecordBatch, settings: RepeatSettings) -> Iterator[tuple[bo
         for first in range(0, len(wanted), SEEDS_AT_ONCE):
             some = wanted[first : first + SEEDS_AT_ONCE]
             rows = words.text_of(anchors[some])
-            yield (
-                kind == "crowded",
-                _seed_batch(
-                    piece.select(["doc_id", "owner"]).take(rows),
-                    key=hashes[some],
-                    start=starts[some] - words.bounds[rows],
-                    lead=anchors[some] - starts[some],
-                    context=words.phrases(starts[some], ends[some]),
-                ),
+            yield _seed_batch(
+                piece.select(["doc_id", "owner"]).take(rows),
+                key=hashes[some],
+                start=starts[some] - words.bounds[rows],
+                lead=anchors[some] - starts[some],
+                crowded=np.full(len(some), kind == "crowded"),
+                context=words.phrases(starts[some], ends[some]),
             )
 
 
@@ -231,16 +226,23 @@ class _Extension:
             self.original[rows[firsts], windows[firsts]] = True
 
     def matches(self) -> pa.RecordBatch:
-        """One finished match for each run of repeated windows."""
-        rows, turns = np.nonzero(np.diff(self.repeated, prepend=False, append=False))
-        rows, (firsts, afters) = rows[::2], turns.reshape(-1, 2).T
-        origins = self.seeds.select(["doc_id", "owner"]).take(rows)
-        starts, ends = self.starts[rows] + firsts, self.starts[rows] + afters - 1 + self.settings.min_words
-        return _seed_batch(origins, key=origins["owner"].to_numpy() + starts, start=starts, end=ends)
-
-    def original_windows(self) -> Iterator[pa.RecordBatch]:
-        """A seed for each window that is first of its kind, under the hash of the whole window."""
-        length, running, found = self.settings.min_words, RunningHash(self.words.hashes()), np.argwhere(self.original)
+        """One finished match for each run of repeated windows in a document. Runs close by get the same key."""
+        rows, windows = np.nonzero(self.repeated)
+        starts, owners = self.starts[rows] + windows, self.seeds["owner"].to_numpy()[rows]
+        firsts = run_starts(owners, starts - np.arange(len(starts)))
+        ends = starts[firsts] + np.diff(firsts, append=len(starts)) - 1 + self.settings.min_words
+        origins = self.seeds.select(["doc_id", "owner"]).take(rows[firsts])
+        return _seed_batch(origins, key=(owners + starts // WORDS_PER_KEY)[firsts], start=starts[firsts], end=ends)
+
+    def original_seeds(self) -> pa.RecordBatch:
+        """The seeds with a window that is first of its kind, under the hash of their whole context."""
+        keys = RunningHash(self.words.hashes()).windows(self.words.bounds[:-1], self.words.counts).view(np.int64)
+        return self.seeds.set_column(0, "key", pa.array(keys)).filter(self.original.any(axis=1))
+
+    def crowded_windows(self) -> Iterator[pa.RecordBatch]:
+        """A seed for each window of a crowded seed that is first of its kind, under the hash of the window."""
+        length, running = self.settings.min_words, RunningHash(self.words.hashes())
+        found = np.argwhere(self.original & self.seeds["crowded"].to_numpy(zero_copy_only=False)[:, None])
         for first in range(0, len(found), SEEDS_AT_ONCE):
             rows, windows = found[first : first + SEEDS_AT_ONCE].T
             places = self.words.bounds[rows] + windows
@@ -249,6 +251,7 @@ class _Extension:
                 key=running.windows(places, length).view(np.int64),
                 start=self.starts[rows] + windows,
                 lead=np.zeros_like(rows),
+                crowded=np.zeros(len(rows), bool),
                 context=self.words.phrases(places, places + length),
             )
 
@@ -256,7 +259,13 @@ class _Extension:
 def _thin_out(crowded: list[pa.RecordBatch], settings: RepeatSettings) -> Iterator[pa.RecordBatch]:
     extension = _Extension(crowded, settings)
     yield extension.matches()
-    yield from extension.original_windows()
+    yield extension.original_seeds()
+
+
+def _extend(seeds: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Bring together the seeds of each key. Gives finished matches, and the windows that crowded seeds leave open."""
+    met = seeds.repartition("key").sortWithinPartitions("key", *PLACE)
+    return met.mapInArrow(partial(_extend_batches, settings), seeds.schema)
 
 
 def _extend_batches(settings: RepeatSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,6 +277,7 @@ def _extend_batches(settings: RepeatSettings, batches: Iterator[pa.RecordBatch])
         if len(seeds):
             extension = _Extension([*held, seeds], settings)
             yield extension.matches()
+            yield from extension.crowded_windows()
             goes_on = extension.seeds["key"].to_numpy() == seeds["key"][-1].as_py()
             held = [extension.seeds.filter(goes_on & extension.original.any(axis=1))]
 

@@ -132,6 +132,6 @@ class RunningHash:
         np.cumsum(hashes * np.full(len(hashes), GOLDEN_RATIO, np.uint64).cumprod(), out=self._sums[1:])
         self._inverse_powers = np.full(len(hashes), pow(GOLDEN_RATIO, -1, 2**64), np.uint64).cumprod()
 
-    def windows(self, starts: np.ndarray, length: int) -> np.ndarray:
+    def windows(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """The hash of the `length` words from each start."""
         return (self._sums[starts + length] - self._sums[starts]) * self._inverse_powers[starts]

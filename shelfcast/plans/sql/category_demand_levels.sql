@@ -10,7 +10,10 @@ described AS MATERIALIZED (
     )
 ),
 learned AS (
-    SELECT category, value, date, sum(label) AS total, count(*) AS n FROM described WHERE split_name = 'fit' GROUP BY ALL
+    SELECT category, value, date, sum(label) AS total, count(*) AS n
+    FROM described
+    WHERE split_name = 'fit'
+    GROUP BY ALL
 ),
 pasts AS (
     SELECT asked.*, coalesce(sum(total), 0) AS total, coalesce(sum(n), 0) AS n

@@ -41,8 +41,9 @@ def follow_requests(
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         if answers.notes() != {"batch_no": batch_no}:
-            asked = laid_out.where(F.col("part").isin([number for (number,) in batch.select(part).distinct().collect()]))
-            answers.append(score_as_planned(batch, asked.drop("part"), model), batch_no=batch_no)
+            asked = [number for (number,) in batch.select(part).distinct().collect()]
+            features = laid_out.where(F.col("part").isin(asked)).drop("part")
+            answers.append(score_as_planned(batch, features, model), batch_no=batch_no)
         answers.compact()
 
     run_stream(requests.writeStream.foreachBatch(answer), folder, every)

@@ -59,8 +59,8 @@ def test_reordered_and_restyled_items_are_caught(spark):
 
 
 def test_odd_rows(spark):
-    docs, twice = odd_documents(spark), [(5, prose(4, 20))] * 2
-    items = benchmark(spark, [(1, None), (2, ""), (3, prose(8, 3)), (None, LONG_TEXT[-200:]), *twice, (6, prose(4, 20))])
+    docs, equal_items = odd_documents(spark), [(item_id, prose(4, 20)) for item_id in (5, 5, 6)]
+    items = benchmark(spark, [(1, None), (2, ""), (3, prose(8, 3)), (None, LONG_TEXT[-200:]), *equal_items])
     flags = flag_contaminated(docs, items)
     assert flags.count() == len(ODD_ROWS)
     caught = tuples(flags.where("contaminated"), "doc_id", "n_items", "item_id")

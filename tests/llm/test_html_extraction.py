@@ -34,9 +34,13 @@ LAYOUTS = {
     "plain divs": f"<div>{LINKS}</div><div>We use cookies.</div><div><div>{TITLE}{BODY}</div><div>{LINKS}{BLURB}</div>"
     f"</div><div>{REMARKS}</div><div>© Us. All rights reserved.</div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{'<br><br>'.join(LINES[1:])}<tr><td>Terms of use | © Us</table>",
-    "form around all": f'<form><div class="content-sidebar-wrap"><nav>{LINKS}</nav><div>{TITLE}{BODY}</div></div></form>',
+    "in a form": f'<form><div class="content-sidebar-wrap"><nav>{LINKS}</nav><div>{TITLE}{BODY}</div></div></form>',
     "interruptions": f'<article>{TITLE}<div class="ad">{BLURB}</div><form>{BLURB}</form>{LINKS}{BODY}'
     f'<div hidden>{BLURB}</div><section class="comments"><article>{REMARKS}</article></section></article>',
+    "unmarked comments": f'<main><div class="k1">{TITLE}{BODY}</div><div class="k2">{REMARKS * 3}</div></main>',
+    "parts": f'<div><div class="k1">{TITLE}<p>{"<p>".join(LINES[1:4])}</div><div class="k2">{LINKS}</div>'
+    f'<div class="k1"><p>{"<p>".join(LINES[4:])}</div></div><div class="k3">{LINKS}</div>',
+    "misleading class": f'<article class="comments-open">{TITLE}{BODY}</article><div>{REMARKS}</div>',
     "no wrapper": f"<body>{LINKS}{TITLE}{BODY.replace('</p>', '')}{LINKS}",
 }
 

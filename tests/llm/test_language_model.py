@@ -71,7 +71,8 @@ def test_without_learning_words_score_by_their_counts(spark):
     docs = documents(spark, ["a a\nb", "a b A b,"])
     scores = score_documents(docs, fit_language_model(docs, replace(SHARDED, learning_rate=0)))
     a, b, unknown = math.log(3 / 8), math.log(2 / 8), math.log(3 / 8 / 3)
-    assert [row.log_likelihood for row in sorted(scores.collect())] == pytest.approx([2 * a + b, a + b + 2 * unknown], 1e-4)
+    expected = pytest.approx([2 * a + b, a + b + 2 * unknown], rel=1e-4)
+    assert [row.log_likelihood for row in sorted(scores.collect())] == expected
 
 
 def test_the_model_does_not_depend_on_the_layout(spark, model):

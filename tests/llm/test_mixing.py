@@ -83,7 +83,8 @@ def test_shards_are_even_shuffled_and_the_same_in_any_layout(spark, corpus):
     rows = mixed.toPandas().fillna({"source": "none"})
     assert rows["shard"].nunique() == 6
     for _, shard in rows.groupby("shard"):
-        assert shard["position"].tolist() == [*range(len(shard))] and len(shard) == pytest.approx(len(rows) / 6, rel=0.1)
+        assert shard["position"].tolist() == [*range(len(shard))]
+        assert len(shard) == pytest.approx(len(rows) / 6, rel=0.1)
         assert (shard["source"] != shard["source"].shift()).mean() > 0.5
     with configured(spark, SCATTERED):
         again = mix_sources(corpus.repartition(7), MIX).select("shard", "position", "doc_id").collect()

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from shelfcast.llm import queries
+from shelfcast.llm.cli import main
 from shelfcast.llm.sql import statement
 from shelfcast.sources.sinks import write_parquet
 from tests.llm.corpora import no_documents, odd_documents
@@ -85,3 +86,11 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tiny_dir, tmp_path, make,
         assert kept.dtypes == docs.dtypes and kept.count() == count, name
         docs = kept
     assert mix(spark, docs, tiny_dir).select(docs.columns).subtract(docs).isEmpty()
+
+
+def test_the_command_line_stores_a_report(spark, tiny_dir, tmp_path):
+    main(["source_mix", "--data", tiny_dir, "--output", f"{tmp_path}/report.parquet"])
+    report = table(tmp_path, "report")
+    assert sorted(report["doc_id"]) == sorted(table(tiny_dir, "documents")["doc_id"])
+    assert report["taken"].sum() == pytest.approx(1.5 * report["size"].sum(), rel=0.03)
+    assert (report["taken"] == report["size"] * report["places"].str.count(":")).all()

@@ -101,7 +101,8 @@ def test_the_seed_gives_one_model_at_any_parallelism(spark, sample_dir, monkeypa
         with configured(spark, {**options, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             experiment = Experiment.prepare(Inputs(spark, sample_dir))
             assert experiment.holdout().fit.count() > 32_000
-            return tuples(fit_model(experiment.holdout().fit, SMALL_TRAINING).predict(experiment.future()), *KEY, "pred")
+            model = fit_model(experiment.holdout().fit, SMALL_TRAINING)
+            return tuples(model.predict(experiment.future()), *KEY, "pred")
 
     assert forecast(2) == forecast(4)
 
@@ -177,7 +178,8 @@ def test_training_is_logged_and_the_saved_winner_repeats_its_forecast(spark, pla
         record = train_model(spark, str(tmp_path), grid).record
     assert record["best_params"]["depth"] == 4
     assert [caplog.text.count(part) for part in ("starts on", "validation RMSE", "NWRMSLE")] == [2, 2, 2]
-    again = DemandModel.load(spark, record["model_path"]).predict(split_holdout(stored_train(spark, features)).validation)
+    validation = split_holdout(stored_train(spark, features)).validation
+    again = DemandModel.load(spark, record["model_path"]).predict(validation)
     assert_same_rows(again.select(*FORECAST_COLUMNS), spark.read.parquet(record["forecast_path"]))
 
 
@@ -298,7 +300,8 @@ def test_the_top_items_experiment_fits_and_scores_no_other_item(spark, planted_d
     tables = datasets.planted_chain()
     ranked = "SELECT item_nbr FROM daily_sales WHERE date >= '2016-01-01' GROUP BY 1 ORDER BY count(*) DESC, 1"
     items = run_sql(planted_dir, ranked)["item_nbr"].to_pylist()
-    only_top = {name: [row for row in tables[name] if row[3] in items[:2]] for name in ("daily_sales", "forecast_requests")}
-    expected = modelling.compare_models(spark, datasets.write_tables(tmp_path, tables | only_top))
+    for name in ("daily_sales", "forecast_requests"):
+        tables[name] = [row for row in tables[name] if row[3] in items[:2]]
+    expected = modelling.compare_models(spark, datasets.write_tables(tmp_path, tables))
     assert len(items) > 2
     assert_same_rows(modelling.top_items_experiment(spark, planted_dir, n_items=2), expected)

@@ -61,7 +61,8 @@ def test_a_missing_csv_column_or_file_stops_the_job(spark, tmp_path):
 
 
 def test_sales_need_no_ids_unless_two_rows_disagree(spark, tmp_path):
-    lines = "date,store_nbr,item_nbr,unit_sales,onpromotion\n2016-01-01,1,2,3,\n2016-01-01,1,2,3.0,0\n2016-01-02,1,2,4,1\n"
+    header = "date,store_nbr,item_nbr,unit_sales,onpromotion\n"
+    lines = header + "2016-01-01,1,2,3,\n2016-01-01,1,2,3.0,0\n2016-01-02,1,2,4,1\n"
     (tmp_path / "daily_sales.csv").write_text(lines)
     sales = Inputs(spark, str(tmp_path), "csv").sales
     assert sales.columns == list(SALES.columns) and tuples(current_sales(sales), "unit_sales") == [(3,), (4,)]
@@ -71,7 +72,8 @@ def test_sales_need_no_ids_unless_two_rows_disagree(spark, tmp_path):
 
 
 def test_holidays_need_no_description(spark, tmp_path):
-    (tmp_path / "holiday_events.csv").write_text("date,type,locale,locale_name,transferred\n2016-01-01,Event,Local,A,0\n")
+    header = "date,type,locale,locale_name,transferred\n"
+    (tmp_path / "holiday_events.csv").write_text(header + "2016-01-01,Event,Local,A,0\n")
     assert tuples(Inputs(spark, str(tmp_path), "csv").holidays) == [(day(1), "Event", "Local", "A", None, False)]
 
 

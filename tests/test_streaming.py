@@ -101,7 +101,8 @@ def test_compaction_merges_a_trickle_and_leaves_the_bulk_alone(inbox, tmp_path,
     for number in range(7):
         inbox.deliver(SALES, [(10**6 - number, day(5), number % 2, 1, 2.0 + number, True)])
     current = follow_sales(inbox.stream(SALES), str(tmp_path / "out"))
-    assert current.count() == 20_000 and tuples(current.where("onpromotion"), "store_nbr", "unit_sales") == [(0, 2), (1, 3)]
+    assert current.count() == 20_000
+    assert tuples(current.where("onpromotion"), "store_nbr", "unit_sales") == [(0, 2), (1, 3)]
     assert len(current.inputFiles()) <= 3 and rows_stored(tmp_path / "out") < 20_020
 
 
