@@ -71,7 +71,7 @@ def find_exact_copies(
 
 def drop_exact_copies(docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
     """One row, with all its columns, for each distinct text. Of repeated rows, too, only one stays."""
-    return keep_once(docs, find_exact_copies(docs, keep).where("kept"))
+    return keep_once(docs, find_exact_copies(docs, keep))
 
 
 def _merge_tree(entries: DataFrame, step: int, run_entries: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import checkpointed
+
 BROADCAST_ROWS = 200_000
 HOT_KEYS = 2_000
 ROWS_PER_SALT = 100
@@ -78,8 +80,15 @@ def one_row_per_key(docs: DataFrame, key: Column, name: str) -> DataFrame:
     return numbered.where(F.col(number) == 1).drop(number)
 
 
-def keep_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of `docs` for each `row_key` in `kept`. The texts are shuffled once, by that key."""
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of `docs` for each `row_key` that is `kept` in `verdicts`, which has a row for each of its rows.
+
+    Only the exceptions are joined: keys that go, and keys of repeated rows. While they are few, no other text moves.
+    """
     name = free_name(docs, "row_key")
-    keys = kept.select(F.col("row_key").alias(name))
-    return one_row_per_key(docs, row_key(), name).join(keys, name, "left_semi").drop(name)
+    by_key = verdicts.groupBy(F.col("row_key").alias(name), "kept").count()
+    exceptions = checkpointed(by_key.where("NOT kept OR count > 1"))
+    keyed = docs.withColumn(name, row_key())
+    single = keyed.join(broadcast_if_few(exceptions.select(name)), name, "left_anti")
+    repeated = keyed.join(broadcast_if_few(exceptions.where("kept").select(name)), name, "left_semi")
+    return single.union(one_row_per_key(repeated, F.col(name), name)).drop(name)

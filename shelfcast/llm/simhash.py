@@ -96,7 +96,7 @@ def find_near_copies(docs: DataFrame, settings: SimHashSettings = SIMHASH) -> Da
 
 def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SIMHASH) -> DataFrame:
     """One row, with all its columns, for each group of near copies: the one with the smallest id."""
-    return keep_once(docs, find_near_copies(docs, settings).where("kept"))
+    return keep_once(docs, find_near_copies(docs, settings))
 
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings = SIMHASH) -> DataFrame:
