@@ -30,8 +30,8 @@ from shelfcast.session import checkpointed
 
 BITS = 64
 POINTS_AT_ONCE = 50_000
-# Shuffling a point costs about as much as this many distance tests.
-TESTS_PER_SHUFFLED_POINT = 50
+# Counting, shuffling and sorting a point costs about as much as this many distance tests.
+TESTS_PER_SHUFFLED_POINT = 1000
 # A tile is one block tested against itself, or a lower block tested against a higher one.
 ONLY_BLOCK, LOWER_BLOCK, HIGHER_BLOCK = range(3)
 
