@@ -82,14 +82,17 @@ def find_near_copies(docs: DataFrame, settings: SimHashSettings = SIMHASH) -> Da
     place = F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key")
     distinct = checkpointed(rows.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n_rows")))
     roots = connected_components(link_fingerprints(distinct.select("node"), settings))
-    members = checkpointed(distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    # Most documents have no near copy. They lead themselves, and stay out of the search for leaders.
+    grouped = distinct.join(roots, "node", "left").where("root IS NOT NULL OR n_rows > 1")
+    members = checkpointed(grouped.withColumn("root", F.coalesce("root", "node")))
     groups = members.groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("n_rows"))
     leaders = salted_lookup(members.select("node", "root"), groups.drop("n_rows"), "root", groups)
-    return salted_lookup(rows, leaders, "node", distinct).select(
+    leader = F.coalesce("first.row_key", "row_key")
+    return salted_lookup(rows, leaders, "node", members).select(
         "row_key.doc_id",
         F.col("node").alias("fingerprint"),
-        F.col("first.row_key.doc_id").alias("component_id"),
-        (F.col("first.row_key") == F.col("row_key")).alias("kept"),
+        leader.doc_id.alias("component_id"),
+        (leader == F.col("row_key")).alias("kept"),
         "row_key",
     )
 
