@@ -92,7 +92,7 @@ def plan_mix(docs: DataFrame, settings: MixSettings) -> MixPlan:
     ).first()
     n_shards = max(math.ceil(round(n_words or 0) / settings.shard_words), settings.min_shards)
     quotas = sources.where("n_blocks > 0").select("source_no", "n_blocks")
-    slots = split_quotas(quotas, n_sources, n_shards, settings.seed).selectExpr(
+    slots = checkpointed(split_quotas(quotas, n_sources, n_shards, settings.seed)).selectExpr(
         "source_no", "shard", "explode(sequence(first_slot, first_slot + n_slots - 1)) AS slot"
     )
     sources = F.broadcast(sources) if (n_bytes or 0) <= BROADCAST_BYTES else sources
