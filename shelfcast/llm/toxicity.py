@@ -4,11 +4,14 @@ A text's features are the hashes of its words and their stems, its word pairs, a
 between them. Each counts once, however often it occurs. The hashes are wide enough that a long harmless text
 does not hit a toxic feature by chance; only features with a weight are stored, and L1 keeps those few.
 
+While it is learned, a feature is scaled by its log-count ratio between toxic and harmless texts (Wang and Manning,
+2012). A rare insult thus earns its weight from a few texts, and everyday words cannot stand in for it.
+
 Labelled texts are dealt into shards of bounded size. All shards learn online from the same state, their
 states are averaged, and that is repeated (McDonald et al., 2010). Scoring is one pass without a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import pieces, run_starts
 from shelfcast.llm.rows import document_id, readable_text
@@ -27,25 +31,29 @@ from shelfcast.sources.files import Files
 
 FEATURE_BITS = 48
 INTERCEPT = 0
-# `excess` is the part of a coordinate's adjusted gradient sum that its L1 penalty leaves.
-STATE_SCHEMA = "feature bigint, excess double, squares double"
+# `weight` is what a feature adds to a text's log-odds, its `scale` included. `squares` sums its squared gradients.
+STATE = pa.schema({"feature": pa.int64(), "weight": pa.float64(), "squares": pa.float64(), "scale": pa.float64()})
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """Features, learning rates and bounds of the classifier.
 
-    `max_skip` words may stand between the two of a pair, and a stem is a word's first `stem_bytes`. `alpha`
-    and `beta` set the per-coordinate rates. The model learns from at most `max_labels` labelled documents,
-    chosen by a hash of their id, and keeps at most `max_weights` weights. A shard takes up a new feature if
-    `min_documents` of its texts have it, and runs `epochs` times over its texts before each averaging.
+    `max_skip` words may stand between the two of a pair, and a word has a stem for each length in `stem_bytes`.
+    `alpha` and `beta` set the per-coordinate rates. A feature's ratio is smoothed as if `prior_documents` more
+    texts, with the usual share of toxic ones, had it.
+
+    The model learns from at most `max_labels` labelled documents, chosen by a hash of their id, and keeps at most
+    `max_weights` weights. A shard takes up a new feature if `min_documents` of its texts have it and it leans to
+    the toxic ones, and runs `epochs` times over its texts before each averaging.
     """
 
     max_skip: int = 2
-    stem_bytes: int = 4
+    stem_bytes: Sequence[int] = (4, 6, 8)
+    prior_documents: float = 30.0
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 1.0
     l2: float = 0.0
     epochs: int = 3
     averagings: int = 2
@@ -55,6 +63,12 @@ class ToxicitySettings:
     shard_bytes: int = 8 * 2**20
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if not all(1 <= length <= 8 for length in self.stem_bytes):
+            raise ValueError("a stem has from one to eight bytes")
+        if min(self.prior_documents, self.alpha, self.beta) <= 0:
+            raise ValueError("`prior_documents`, `alpha` and `beta` must be above 0")
+
 
 TOXICITY = ToxicitySettings()
 
@@ -112,22 +126,22 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: ToxicitySet
     # Decimals add up to the same digits in any order.
     means = [
         (F.sum(F.col(name).cast("decimal(18,9)")).cast("double") / n_shards).alias(name)
-        for name in ("excess", "squares")
+        for name in ("weight", "squares")
     ]
-    features, excess, squares = np.empty(0, np.int64), np.empty(0), np.empty(0)
+    state = STATE.empty_table()
     for turn in range(settings.averagings):
-        shared = docs.sparkSession.sparkContext.broadcast((features, excess, squares))
+        shared = docs.sparkSession.sparkContext.broadcast(state)
         state = (
             _learn_shards(shards, settings, turn, shared)
             .groupBy("feature")
-            .agg(*means)
-            .where("excess != 0")
-            .orderBy(F.col("feature") != INTERCEPT, F.abs("excess").desc(), "feature")
+            .agg(*means, F.max("scale").alias("scale"))
+            .where("weight != 0")
+            .orderBy(F.col("feature") != INTERCEPT, F.abs("weight").desc(), "feature")
             .limit(settings.max_weights)
+            .toArrow()
         )
-        features, excess, squares = (column.to_numpy() for column in state.toArrow().columns)
         shared.unpersist()
-    return ToxicityModel(features, _weights(excess, np.sqrt(squares), settings), settings)
+    return ToxicityModel(state["feature"].to_numpy(), state["weight"].to_numpy(), settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -140,9 +154,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(docs.sparkSession) < threshold) if len(model.weights) else docs
 
 
-def _weights(excess: np.ndarray, norms: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
+def _rates(norms: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
     """Each coordinate's rate falls with the norm of its own past gradients."""
-    return -excess / ((settings.beta + norms) / settings.alpha + settings.l2)
+    return 1 / ((settings.beta + norms) / settings.alpha + settings.l2)
+
+
+def _weights(sums: np.ndarray, norms: np.ndarray, l1: np.ndarray, settings: ToxicitySettings) -> np.ndarray:
+    """A coordinate has a weight only for the part of its adjusted gradient sum that exceeds its L1 penalty."""
+    return (np.clip(sums, -l1, l1) - sums) * _rates(norms, settings)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -159,7 +178,10 @@ def _hashed_grams(words: Words, settings: ToxicitySettings) -> Iterator[tuple[np
     hashes, owners = words.hashes(), np.repeat(texts, words.counts)
     yield texts, np.full(len(texts), INTERCEPT)
     yield owners, narrowed(hashes)
-    yield owners, narrowed(words.prefix_hashes(settings.stem_bytes))
+    for length in settings.stem_bytes:
+        # The stem of a shorter word is that word.
+        longer = np.flatnonzero(np.diff(words.starts) > length)
+        yield owners[longer], narrowed(words.prefix_hashes(length)[longer])
     for distance in range(1, settings.max_skip + 2):
         inside = owners[:-distance] == owners[distance:]
         pairs = hashes[:-distance] * pow(GOLDEN_RATIO, distance, 2**64) + hashes[distance:]
@@ -200,31 +222,45 @@ def _encode_shard(shard: pa.Table, known: np.ndarray, settings: ToxicitySettings
     return index, examples
 
 
+def _scales(examples: list[np.ndarray], labels: list[bool], n_features: int, prior_documents: float) -> np.ndarray:
+    """Each feature's smoothed log-count ratio, or 0 if it does not lean to the toxic texts."""
+    counts = np.zeros((2, n_features))
+    for slots, label in zip(examples, labels):
+        counts[int(label), slots] += 1
+    totals = counts.sum(axis=1, keepdims=True) + 1
+    harmless, toxic = counts * (totals.sum() / totals) + prior_documents
+    return np.maximum(np.log(toxic / harmless), 0)
+
+
 def _learn_shards(shards: GroupedData, settings: ToxicitySettings, turn: int, shared: Broadcast) -> DataFrame:
     def learn(shard: pa.Table) -> pa.Table:
         return _learn_shard(settings, turn, shared, shard)
 
-    return shards.applyInArrow(learn, STATE_SCHEMA)
+    return shards.applyInArrow(learn, from_arrow_schema(STATE))
 
 
 def _learn_shard(settings: ToxicitySettings, turn: int, shared: Broadcast, shard: pa.Table) -> pa.Table:
-    known, known_excess, known_squares = shared.value
+    known, known_weights, known_squares, known_scales = (column.to_numpy() for column in shared.value.columns)
     shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     index, examples = _encode_shard(shard, known, settings)
     labels, penalties = shard["toxic"].to_pylist(), np.where(index == INTERCEPT, 0, settings.l1)
+    scales = np.where(index == INTERCEPT, 1, _scales(examples, labels, len(index), settings.prior_documents))
     sums, squares = np.zeros((2, len(index)))
     resumed = index.get_indexer(known)
-    sums[resumed], squares[resumed] = known_excess + np.sign(known_excess) * penalties[resumed], known_squares
+    excess = -known_weights / known_scales / _rates(np.sqrt(known_squares), settings)
+    sums[resumed] = excess + np.sign(excess) * penalties[resumed]
+    squares[resumed], scales[resumed] = known_squares, known_scales
+    examples = [slots[scales[slots] > 0] for slots in examples]
     random = np.random.default_rng([settings.seed, turn])
     for _ in range(settings.epochs):
         for row in random.permutation(len(examples)):
             slots = examples[row]
-            own_sums, own_squares, l1 = sums[slots], squares[slots], penalties[slots]
+            own_sums, own_squares, values = sums[slots], squares[slots], scales[slots]
             norms = np.sqrt(own_squares)
-            weights = _weights(own_sums - np.clip(own_sums, -l1, l1), norms, settings)
-            gradient = _sigmoid(weights.sum()) - labels[row]
-            squares[slots] = own_squares = own_squares + gradient**2
-            sums[slots] = own_sums + gradient - (np.sqrt(own_squares) - norms) / settings.alpha * weights
-    excess = sums - np.clip(sums, -penalties, penalties)
-    reported = np.union1d(np.flatnonzero(excess), resumed)
-    return pa.table({"feature": index.to_numpy(), "excess": excess, "squares": squares}).take(reported)
+            weights = _weights(own_sums, norms, penalties[slots], settings)
+            gradients = (_sigmoid((weights * values).sum()) - labels[row]) * values
+            squares[slots] = own_squares = own_squares + gradients**2
+            sums[slots] = own_sums + gradients - (np.sqrt(own_squares) - norms) / settings.alpha * weights
+    weights = scales * _weights(sums, np.sqrt(squares), penalties, settings)
+    reported = np.union1d(np.flatnonzero(weights), resumed)
+    return pa.table([index.to_numpy(), weights, squares, scales], STATE).take(reported)

@@ -40,6 +40,29 @@ def test_words_pairs_and_skip_grams_are_learned_with_few_weights(spark, model):
     assert 3 < len(model.weights) < 100
 
 
+def test_rare_insults_are_learned_among_everyday_words(spark):
+    """Each of 25 insults stands in eight labelled texts, whose other words come from one small vocabulary."""
+    insults = [f"{chr(97 + number // 10 % 25)}zgrelb" if number % 10 == 0 else "" for number in range(2500)]
+    texts = [f"{prose(number, 20 + number % 199, vocabulary=1000)} {insult}" for number, insult in enumerate(insults)]
+    docs, truth = documents(spark, texts), np.array(insults) != ""
+    model = fit_toxicity_model(docs, labels(spark, enumerate(map(int, truth[:2000]))))
+    flagged = np.array([score >= 0.5 for _, score in tuples(score_toxicity(docs, model))])
+    assert flagged[2000:][truth[2000:]].mean() > 0.9 and flagged[2000:][~truth[2000:]].mean() < 0.01
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_labels_of_one_kind_give_that_verdict_to_all(spark, toxic):
+    docs = documents(spark, TEXTS[:60])
+    model = fit_toxicity_model(docs, labels(spark, [(doc_id, toxic) for doc_id in range(40)]))
+    assert {score >= 0.5 for _, score in tuples(score_toxicity(docs, model))} == {bool(toxic)}
+
+
+@pytest.mark.parametrize("setting", [{"stem_bytes": (9,)}, {"prior_documents": 0}, {"alpha": 0}])
+def test_unusable_settings_are_rejected(setting):
+    with pytest.raises(ValueError):
+        ToxicitySettings(**setting)
+
+
 def test_the_model_does_not_depend_on_the_layout(spark, model):
     with configured(spark, SCATTERED):
         docs = documents(spark, TEXTS).repartition(7)
