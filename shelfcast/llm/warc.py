@@ -12,7 +12,9 @@ import itertools
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, BinaryIO
@@ -115,19 +117,19 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
-def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
-    """The offset and content of each member, inflated chunk by chunk. A damaged stretch gives one None."""
+def gzip_members(
+    stream: BinaryIO, gather: Callable[[Iterator[bytes]], bytes] = b"".join
+) -> Iterator[tuple[int, bytes | None]]:
+    """The offset of each member, and what `gather` keeps of its inflated chunks. A damaged stretch gives one None."""
     offset, chunk, in_damage = 0, b"", False
     while chunk := chunk or stream.read(CHUNK_BYTES):
         inflater = zlib.decompressobj(GZIP)
-        try:
-            parts = [inflater.decompress(chunk)]
-            while not inflater.eof and (chunk := stream.read(CHUNK_BYTES)):
-                parts.append(inflater.decompress(chunk))
-        except zlib.error:
-            parts = []
+        parts = _inflate(inflater, chunk, stream)
+        content = gather(parts)
+        # Only inflating the rest tells where the member ends.
+        deque(parts, maxlen=0)
         if inflater.eof:
-            yield offset, b"".join(parts)
+            yield offset, content
             chunk, in_damage = inflater.unused_data, False
         else:
             if not in_damage:
@@ -136,12 +138,20 @@ def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
         offset = stream.tell() - len(chunk)
 
 
+def frame_record(parts: Iterator[bytes]) -> bytes:
+    """Join a member's parts, but stop once they outgrow its record, as in an archive that was zipped in one piece."""
+    held, limit = bytearray(), BATCH_BYTES
+    for part in parts:
+        held += part
+        if len(held) > limit and len(held) > (limit := _stated_size(held)):
+            break
+    return bytes(held)
+
+
 def parse_record(member: bytes) -> dict[str, Any]:
     """The fields of the one record in a member. Raises ValueError if its framing or a digest is wrong."""
     head, _, rest = member.partition(BLANK_LINE)
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-    if not version.startswith("WARC/") or not fields.get("content-length", "").isdecimal():
+    if not (fields := _header_fields(head)):
         raise ValueError("not a WARC record")
     length = int(fields["content-length"])
     if rest[length:] != BLANK_LINE:
@@ -193,6 +203,31 @@ def format_record(page: dict[str, Any], stamp: str) -> bytes:
     return "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
 
 
+def _inflate(inflater: Any, chunk: bytes, stream: BinaryIO) -> Iterator[bytes]:
+    """The parts of the member that starts with `chunk`. If it is damaged, they end before `inflater.eof` is set."""
+    with suppress(zlib.error):
+        yield inflater.decompress(chunk)
+        while not inflater.eof and (chunk := stream.read(CHUNK_BYTES)):
+            yield inflater.decompress(chunk)
+
+
+def _header_fields(head: bytes) -> dict[str, str]:
+    """The fields by lower-case name; none unless this is a WARC header with a Content-Length."""
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    has_length = re.fullmatch(r"[0-9]{1,40}", fields.get("content-length", ""))
+    return fields if version.startswith("WARC/") and has_length else {}
+
+
+def _stated_size(start: bytes) -> int:
+    """The bytes of the record that begins so: 0 if it is no record, and twice as many if its header goes on."""
+    head_bytes = start.find(BLANK_LINE)
+    if head_bytes < 0:
+        return 2 * len(start) if start.startswith(b"WARC/") else 0
+    fields = _header_fields(start[:head_bytes])
+    return head_bytes + int(fields["content-length"]) + 2 * len(BLANK_LINE) if fields else 0
+
+
 def _verify(part: str, content: bytes, stated: str | None) -> None:
     """Check a digest in hex or Base32. One that is absent, or of an unknown algorithm, cannot be checked."""
     algorithm, _, value = (stated or "").lower().replace("-", "").partition(":")
@@ -238,7 +273,7 @@ def _write_batches(
 def _records(path: str) -> Iterator[dict[str, Any]]:
     system, place = _locate(path)
     with io.BufferedReader(system.open_input_file(place), BATCH_BYTES) as archive:
-        for offset, member in gzip_members(archive):
+        for offset, member in gzip_members(archive, frame_record):
             try:
                 record = {"error": "the gzip member is damaged"} if member is None else parse_record(member)
             except ValueError as fault:

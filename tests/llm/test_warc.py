@@ -12,6 +12,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfcast.llm.warc import (
+    BATCH_BYTES,
+    frame_record,
     gzip_members,
     list_archives,
     parse_record,
@@ -76,6 +78,22 @@ def test_members_are_framed_across_chunks(sizes):
     assert [member for _, member in gzip_members(io.BytesIO(b"".join(map(gzip.compress, contents))))] == contents
 
 
+@pytest.mark.parametrize(("wrap", "fault"), [(foreign_record, "Content-Length"), (bytes, "not a WARC record")])
+def test_a_member_that_outgrows_its_record_is_not_held_whole(wrap, fault):
+    oversized = gzip.compress(wrap(LONG_TEXT.encode()) * 20, 1)
+    stream = io.BytesIO(oversized + gzip.compress(foreign_record()))
+    (_, held), (offset, following) = gzip_members(stream, frame_record)
+    assert len(held) < 2 * BATCH_BYTES < 20 * len(LONG_TEXT)
+    assert offset == len(oversized) and following == foreign_record()
+    with pytest.raises(ValueError, match=fault):
+        parse_record(held)
+
+
+def test_a_large_record_with_a_large_header_is_held_whole():
+    record = foreign_record(LONG_TEXT.encode() * 12, extra=f"Remark: {LONG_TEXT * 6}\r\n")
+    assert [*gzip_members(io.BytesIO(gzip.compress(record, 1)), frame_record)] == [(0, record)]
+
+
 @pytest.mark.parametrize(
     ("member", "fault"),
     [
