@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,20 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import pieces
 from shelfcast.llm.min_cut import label_by_min_cut
-from shelfcast.llm.page_blocks import ARTICLE, FURNITURE, HEADINGS, PLAIN, Block, Element, Page, parse_page
+from shelfcast.llm.page_blocks import (
+    ADVERT_LABEL,
+    ARTICLE,
+    FURNITURE,
+    FURNITURE_HEADING,
+    FURNITURE_WORDS,
+    HEADINGS,
+    PLAIN,
+    Block,
+    Element,
+    Page,
+    name_words,
+    parse_page,
+)
 from shelfcast.llm.rows import readable_text
 
 # The features of a block, with the weights that the classifier starts from and is pulled back to.
@@ -38,6 +52,7 @@ PRIOR_WEIGHTS = {
 MARKUP_ODDS = {PLAIN: -2.0, ARTICLE: 3.5, FURNITURE: -20.0}
 NOTICE_WORDING = re.compile(r"©|all rights reserved|cookie|privacy policy|terms of (use|service)|subscribe|advertis")
 NOTICE_CHARS = 200
+PARAGRAPH_CHARS = 80
 # Capacities are whole numbers, in hundredths of log-odds.
 UNIT = 100
 MAX_HOPS = 8
@@ -108,15 +123,16 @@ def main_text(html: str, classifier: BlockClassifier = BlockClassifier()) -> str
 def describe_blocks(page: Page) -> tuple[list[tuple], list[int]]:
     """The features of each block, and whether the markup puts it in the article, in furniture or in neither."""
     prose, n_blocks, titled = _subtree_totals(page)
-    zones = _zones(page, prose, titled)
+    zones = _zones(page, _announced_roles(page, prose, n_blocks, titled), prose, titled)
     story = _story(page, zones, n_blocks)
+    lacks_headline = not any(block.element.box.tag == "h1" and block.element in story for block in page.blocks)
     features, block_zones = [], []
     for block in page.blocks:
         text, zone, in_story = block.text, zones[block.element], block.element in story
         # A paragraph of a story that stands apart from the page may well speak of cookies.
         is_told = in_story and block.element.box.tag == "p" and page.elements[0] not in story
         is_notice = not is_told and len(text) < NOTICE_CHARS and bool(NOTICE_WORDING.search(text.lower()))
-        is_headline = block.element.box.tag == "h1"
+        is_headline = block.element.box.tag == "h1" and (in_story or lacks_headline)
         log_words = math.log(min(max(text.count(" ") + 1, len(text) / 8), 50))
         features.append((1, log_words, block.link_share, text[-1] in ".!?。", is_headline, in_story, is_notice))
         block_zones.append(PLAIN if zone == ARTICLE and not (in_story or is_headline) else zone)
@@ -125,12 +141,10 @@ def describe_blocks(page: Page) -> tuple[list[tuple], list[int]]:
 
 def _subtree_totals(page: Page) -> tuple[dict[Element, float], dict[Element, int], set[Element]]:
     """The unlinked characters and the blocks within each element, and the elements that hold a headline."""
-    prose, n_blocks, titled = defaultdict(float), defaultdict(int), set()
+    prose, n_blocks, titled = defaultdict(float), defaultdict(int), {block.element for block in _headlines(page)}
     for block in page.blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
+        prose[block.element] += block.unlinked_chars
         n_blocks[block.element] += 1
-        if block.element.box.tag == "h1":
-            titled.add(block.element)
     for element in page.elements[:0:-1]:
         prose[element.parent] += prose[element]
         n_blocks[element.parent] += n_blocks[element]
@@ -139,7 +153,50 @@ def _subtree_totals(page: Page) -> tuple[dict[Element, float], dict[Element, int
     return prose, n_blocks, titled
 
 
-def _zones(page: Page, prose: dict[Element, float], titled: set[Element]) -> dict[Element, int]:
+def _headlines(page: Page) -> list[Block]:
+    """The `h1` blocks; on a page without any, the first `h2` that opens a paragraph."""
+    return [block for block in page.blocks if block.element.box.tag == "h1"] or [
+        block
+        for block, following in pairwise(page.blocks)
+        if block.element.box.tag == "h2"
+        and following.unlinked_chars >= PARAGRAPH_CHARS
+        and not FURNITURE_HEADING.fullmatch(block.text)
+    ][:1]
+
+
+def _announced_roles(
+    page: Page, prose: dict[Element, float], n_blocks: dict[Element, int], titled: set[Element]
+) -> dict[Element, int]:
+    """The roles that elements get from the words that they open with, whatever their names.
+
+    A box that opens with "12 comments", or a small one with "Advertisement", is furniture. A section whose name only
+    spells its heading, as `side-effects` does, is not.
+    """
+    spared = {page.elements[0], *titled, *(element for element in page.elements if element.role == ARTICLE)}
+    roles, first_blocks = {}, {}
+    for block in page.blocks:
+        element = block.element
+        while element and element not in first_blocks:
+            first_blocks[element], element = block, element.parent
+        box = block.element.box
+        is_heading, is_label = box.tag in HEADINGS, ADVERT_LABEL.fullmatch(block.text)
+        if is_label or is_heading and FURNITURE_HEADING.fullmatch(block.text):
+            # A label or a link to the comments may also stand at the top of the article's own box.
+            most_prose = NOTICE_CHARS if is_label or block.link_share else math.inf
+            while first_blocks[box] is block and box not in spared and prose[box] <= most_prose:
+                roles[box] = FURNITURE
+                if n_blocks[box] > 1:
+                    break
+                box = box.parent
+        elif is_heading and not FURNITURE_WORDS.issuperset(words := name_words(block.text)):
+            named = [box, box.parent] if box.parent.tag == "section" else [box]
+            roles |= {part: PLAIN for part in named if part.role == FURNITURE and name_words(part.names) == words}
+    return roles
+
+
+def _zones(
+    page: Page, roles: dict[Element, int], prose: dict[Element, float], titled: set[Element]
+) -> dict[Element, int]:
     """The role that each element has or inherits. Furniture outweighs an article, with two exceptions.
 
     A form or a layout name may wrap the whole page, and an article's own header holds its headline.
@@ -152,7 +209,7 @@ def _zones(page: Page, prose: dict[Element, float], titled: set[Element]) -> dic
             wrappers.update((element, element.parent))
     zones, article_headers = {root: PLAIN}, set()
     for element in page.elements[1:]:
-        inherited, role = zones[element.parent], element.role
+        inherited, role = zones[element.parent], roles.get(element, element.role)
         if role == FURNITURE and element in wrappers and element.tag not in ("header", "footer", "nav", "aside"):
             role = ARTICLE if element.tag in ("article", "main") else PLAIN
         opens_header = role == FURNITURE and inherited == ARTICLE and (element.tag == "header" or element in titled)
@@ -172,7 +229,7 @@ def _story(page: Page, zones: dict[Element, int], n_blocks: dict[Element, int])
     scores, headed = Counter({root: 0.0}), set()
     for block in page.blocks:
         if zones[block.element] != FURNITURE:
-            container, length = containers[block.element], len(block.text) * (1 - block.link_share)
+            container, length = containers[block.element], block.unlinked_chars
             scores[container] += length
             if container.parent:
                 scores[containers[container.parent]] += length / 2

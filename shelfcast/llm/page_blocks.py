@@ -35,18 +35,31 @@ CLOSES = {
 }
 
 # Words in a class, id or role that mark what surrounds an article, and the article itself.
+ADVERT_WORDS = {*"ad ads adsense advert adverts advertisement advertising sponsor sponsored promo".split()}
 FURNITURE_WORDS = {
     *"nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pager pagination toolbar topbar skip".split(),
     *"header masthead banner footer foot contentinfo copyright legal disclaimer".split(),
     *"sidebar side aside rail widget complementary related recommended trending teaser tags".split(),
     *"notice cookie cookies consent gdpr alert alertdialog dialog popup modal paywall".split(),
-    *"ad ads adsense advert adverts advertisement advertising sponsor sponsored promo".split(),
+    *ADVERT_WORDS,
     *"form search login signup subscribe newsletter share sharing social".split(),
     *"comment comments commentlist reply replies respond responses discussion".split(),
 }
 ARTICLE_WORDS = {"article", "main", "content", "post", "entry", "story"}
 # A name such as `has-sidebar` or `tag-social` describes the element's surroundings or topic, not the element.
 QUALIFIER = re.compile(r"(?<![A-Za-z])(?:has|with|no|tag|category)[-_]\S*")
+# On these, the word `header` means the head of a section or table, not of the page.
+HEAD_TAGS = {*HEADINGS, "thead", "tr", "th"}
+# These put adverts and icons into the middle of a block.
+INSET_TAGS = {"a", "span", "ins", "i"}
+# Headings and labels by which furniture announces itself to the reader.
+FURNITURE_HEADING = re.compile(
+    r"""(?: (?:\d+\ )?(?:reader\ |user\ )?comments?(?:\ \(\d+\))? | \d+\ (?:repl(?:y|ies)|responses?)
+          | (?:leave|add|post)\ a\ (?:comment|reply) | (?:related|more|recent|popular)\ (?:articles|posts|stories)
+          | you\ (?:may|might)\ also\ like | share\ this(?:\ \w+)? ):?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+ADVERT_LABEL = re.compile(r"(?:advertisement|sponsored(?: content| links)?):?", re.IGNORECASE)
 
 MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -82,6 +95,10 @@ class Block:
     link_share: float
     element: Element
 
+    @property
+    def unlinked_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
 
 @dataclass
 class Page:
@@ -113,6 +130,11 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
+def name_words(name: str) -> list[str]:
+    """The lower-case words of a name, whether it is written as `main-menu`, `mainMenu` or `Main menu`."""
+    return [word.lower() for word in NAME_WORD.findall(name)]
+
+
 def _child(parent: Element, tag: str, attributes: str) -> Element:
     """The element that a start tag opens. Its `names` are its class, id and role."""
     role = FURNITURE if tag in FURNITURE_TAGS else ARTICLE if tag in ("article", "main") else PLAIN
@@ -122,9 +144,11 @@ def _child(parent: Element, tag: str, attributes: str) -> Element:
         values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
         element.names = " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values])
         element.unseen |= "hidden" in values or "style" in values and bool(HIDING_STYLE.search(values["style"]))
+        element.unseen |= tag in INSET_TAGS and values.get("aria-hidden") == "true"
         element.in_link |= tag == "a" and "href" in values
     if element.names:
-        words = {word.lower() for word in NAME_WORD.findall(QUALIFIER.sub("", element.names))}
+        words = {*name_words(QUALIFIER.sub("", element.names))} - ({"header"} if tag in HEAD_TAGS else set())
+        element.unseen |= tag in INSET_TAGS and bool(words & ADVERT_WORDS)
         element.role = max(role, FURNITURE if words & FURNITURE_WORDS else ARTICLE if words & ARTICLE_WORDS else PLAIN)
     return element
 

@@ -22,6 +22,7 @@ from tests.support import tuples
 
 LINES = ["A headline", prose(1, 50) + ".", "Yes", prose(2, 70) + ".", "All rights reserved.", prose(3, 40) + ".", "Ok."]
 TITLE = f"<h1>{LINES[0]}</h1>"
+SECOND_RANK_TITLE = f"<h2>{LINES[0]}</h2>"
 BODY = "".join(f"<p>{line}</p>" for line in LINES[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 4)}</a>' for n in range(10, 16)) + "</ul>"
 BLURB = f"<p>{prose(4, 30)}.</p>"
@@ -42,6 +43,16 @@ LAYOUTS = {
     f'<div class="k1"><p>{"<p>".join(LINES[4:])}</div></div><div class="k3">{LINKS}</div>',
     "misleading class": f'<article class="comments-open">{TITLE}{BODY}</article><div>{REMARKS}</div>',
     "no wrapper": f"<body>{LINKS}{TITLE}{BODY.replace('</p>', '')}{LINKS}",
+    "announced furniture": f"<article>{TITLE}<div><span>Advertisement</span><p>{prose(5, 12)}.</div>{BODY}"
+    f"<div><h3>Related articles</h3>{LINKS}</div><div><div><h3>6 comments</h3></div>{REMARKS}</div></article>",
+    "label before the body": f"<article>{TITLE}<div><div>Advertisement</div>{BODY}</div></article>",
+    "link to the comments": f'<article>{TITLE}<div><h4><a href="#c">3 comments</a></h4>{BODY}</div></article>',
+    "site name as h1": f"<div><h1>Site</h1>{LINKS}</div><div>{TITLE}{BODY}</div>",
+    "h2 and many comments": f"<div>{SECOND_RANK_TITLE}{BODY}</div><div><h2>Comments (18)</h2>{REMARKS * 3}</div>",
+    "h2 in a form": f"<form>{LINKS}<div>{SECOND_RANK_TITLE}{BODY}</div></form>",
+    "h2 in a layout name": f'<div class="layout-sidebar"><article>{SECOND_RANK_TITLE}{BODY}</article>'
+    f"<aside>{BLURB}</aside></div>",
+    "h2 after a sidebar": f'<div class="sidebar"><h2>About</h2>{BLURB}</div><div>{SECOND_RANK_TITLE}{BODY}</div>',
 }
 
 
@@ -50,6 +61,22 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ('<h2 id="side-effects">Side effects</h2>', ["Side effects"]),
+        ('<section id="social-impact"><h2>Social impact</h2><p>Small.</section>', ["Social impact", "Small."]),
+        ('<section id="newsletter"><h2>Newsletter</h2><p>Join us.</section>', []),
+        ('<h2 class="section-header">Part two</h2>', ["Part two"]),
+        ('<table><tr class="header"><th>Comments<tr><td>none</table>', ["Comments", "none"]),
+        ('<p>Before <span class="ad">Buy now</span> after.<a aria-hidden="true">#</a></p>', ["Before after."]),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
+    ],
+)
+def test_names_within_an_article(part, lines):
+    assert main_text(f"<article>{TITLE}{part}{BODY}</article>").split("\n") == [LINES[0], *lines, *LINES[1:]]
+
+
 def test_neighbours_keep_a_block_that_the_classifier_rejects():
     page = f'<article>{BLURB}<p><a href="/x">the source</a></p>{BLURB}</article>'
     assert "the source" in main_text(page) and "the source" not in main_text(page, BlockClassifier(smoothness=0))
@@ -82,7 +109,9 @@ def test_blocks(html, blocks):
     assert [block.text for block in parse_page(html).blocks] == blocks
 
 
-@pytest.mark.parametrize("part", ["<div>text ", "<b>", "</i>x", "<a ", "<!--", '<p a="', "<p>word<li><a href=x>y</a>"])
+@pytest.mark.parametrize(
+    "part", ["<div>text ", "<b>", "</i>x", "<a ", "<!--", '<p a="', "<p>word<li><a href=x>y</a>", "<div><h3>Comments"]
+)
 def test_hostile_markup_takes_linear_time(part):
     started = time.process_time()
     main_text(part * 30_000)
