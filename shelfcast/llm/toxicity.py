@@ -211,17 +211,24 @@ def _encode_shard(shard: pa.Table, known: np.ndarray, settings: ToxicitySettings
     for piece in pieces(shard.to_batches()):
         texts, features = _distinct(list(_hashed_grams(Words.folded(piece["text"]), settings)))
         parts.append((features, run_starts(texts)[1:]))
-    seen = np.concatenate([features for features, _ in parts])
-    seen.sort()
-    later = seen[settings.min_documents - 1 :]
-    frequent = later[later == seen[: len(later)]]
-    index = pd.Index(np.unique(np.concatenate([frequent[run_starts(frequent)], known, [INTERCEPT]])))
-    examples = []
-    for features, cuts in parts:
-        examples += [slots[slots >= 0] for slots in np.split(index.get_indexer(features), cuts)]
+    frequent = [*_frequent([features for features, _ in parts], settings.min_documents)]
+    index, examples = pd.Index(np.unique(np.concatenate([*frequent, known, [INTERCEPT]]))), []
+    while parts:
+        features, cuts = parts.pop(0)
+        examples += [slots[slots >= 0] for slots in np.split(index.get_indexer(features).astype(np.int32), cuts)]
     return index, examples
 
 
+def _frequent(parts: list[np.ndarray], min_count: int) -> Iterator[np.ndarray]:
+    """The features that occur `min_count` times. Only those with the same last bits are copied and sorted at once."""
+    for last_bits in range(8):
+        seen = np.concatenate([features[features & 7 == last_bits] for features in parts])
+        seen.sort()
+        later = seen[min_count - 1 :]
+        frequent = later[later == seen[: len(later)]]
+        yield frequent[run_starts(frequent)]
+
+
 def _scales(examples: list[np.ndarray], labels: list[bool], n_features: int, prior_documents: float) -> np.ndarray:
     """Each feature's smoothed log-count ratio, or 0 if it does not lean to the toxic texts."""
     counts = np.zeros((2, n_features))
