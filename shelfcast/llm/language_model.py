@@ -7,6 +7,9 @@ Words are counted over the whole corpus, and the network is trained once on ever
 into shards of bounded size. The shards of a wave learn side by side from the same weights, which Spark then
 averages. Each wave has twice the shards of the one before: the first ones move fast, the last ones average the
 noise out, and the number of waves grows with the logarithm of the corpus.
+
+The table of word counts stays in Spark, and only its head is broadcast. For any other word the network predicts the
+tail leaf, and a join with the table gives the word its own share of that leaf.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import pieces
+from shelfcast.llm.arrays import offsets, pieces, run_starts
 from shelfcast.llm.rows import document_id, row_key, text_bytes
 from shelfcast.llm.window_network import UNKNOWN, NetworkShape, WindowNetwork, assign_leaves, initial_weights
 from shelfcast.llm.words import AT_SPACES, Words
@@ -31,11 +34,16 @@ from shelfcast.sources.sinks import staged
 
 WORDS_COUNTED_AT_ONCE = 2_000_000
 WEIGHTS_PER_ROW = 512
+SCORES = "doc_id bigint, n_words bigint, log_likelihood double, others array<struct<word: bigint, times: bigint>>"
 
 
 @dataclass(frozen=True)
 class LanguageModelSettings:
-    """The most frequent words, `vocabulary_size` at most, are known. The rest share the chance of being unknown."""
+    """Every word seen `min_count` times is known by its own count. The rest share the chance of being unknown.
+
+    The `vocabulary_size` most frequent words are broadcast, and the others are joined. That changes no score as long
+    as the shape's `ranked_words` fit; those that do not fit move to the tail leaf, with their own counts.
+    """
 
     shape: NetworkShape = NetworkShape()
     vocabulary_size: int = 2**18
@@ -51,13 +59,27 @@ LANGUAGE_MODEL = LanguageModelSettings()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Word number `i + 1` has the hash `vocabulary[i]`. Each number has a leaf and a log share in it."""
+    """Word number `i + 1` has the hash `vocabulary[i]`. Each number has a leaf and a log share in it.
+
+    `tail` has the `word` hash and the `log_share` in the tail leaf of all further known words, if there are any.
+    """
 
     settings: LanguageModelSettings
     vocabulary: pd.Index
     leaves: np.ndarray
     log_shares: np.ndarray
     weights: np.ndarray
+    tail: DataFrame | None
+
+
+@dataclass(frozen=True)
+class _Totals:
+    """How many words a corpus has, how many of them are unknown, and how many different ones of either sort."""
+
+    words: int
+    unknown_words: int
+    known_kinds: int
+    unknown_kinds: int
 
 
 def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = LANGUAGE_MODEL) -> LanguageModel:
@@ -67,15 +89,20 @@ def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = LANGUA
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.xxhash64(row_key(), F.lit(settings.seed)).alias("draw"), text_bytes())
-    vocabulary, counts, n_unknown_kinds = _count_words(texts.select("text"), settings)
+    table, head, totals = _count_words(texts.select("text"), settings)
+    vocabulary, head_counts = pd.Index(head["word"].to_numpy()), head["n"].to_numpy()
+    ranked, unranked = np.split(head_counts, [settings.shape.ranked_words])
+    tail_mass = int(totals.words - ranked.sum()) + 1
+    counts = np.append(tail_mass, ranked)
     leaves, log_shares = assign_leaves(counts, settings.shape)
-    log_shares[UNKNOWN] -= np.log1p(n_unknown_kinds)
+    log_shares[UNKNOWN] += np.log((totals.unknown_words + 1) / tail_mass) - np.log1p(totals.unknown_kinds)
 
     n_shards = int(counts.sum()) // settings.shard_words + 1
     n_waves = (n_shards + 1).bit_length() - 1
     shard = F.pmod("draw", F.lit(n_shards))
+    number_words = partial(_number_batches, context.broadcast(vocabulary[: len(ranked)]))
     numbered = staged(
-        texts.mapInArrow(partial(_number_batches, context.broadcast(vocabulary)), "draw bigint, words binary")
+        texts.mapInArrow(number_words, "draw bigint, words binary")
         .withColumns({"shard": shard, "wave": F.least(F.length(F.bin(shard + 1)), F.lit(n_waves))}),
         partition_by="wave",
     )
@@ -85,35 +112,76 @@ def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = LANGUA
         shared = context.broadcast((leaves, state))
         state = _mean_state(_learn_wave(numbered.where(F.col("wave") == wave), shared, settings), state)
         shared.unpersist()
-    return LanguageModel(settings, vocabulary, leaves, log_shares, state[0])
+
+    leaves = np.append(leaves, np.full(len(unranked), leaves[UNKNOWN]))
+    log_shares = np.append(log_shares, np.log(unranked / tail_mass))
+    tail = _after(table, head).select("word", F.log(F.col("n") / tail_mass).alias("log_share"))
+    has_tail = totals.known_kinds > head.num_rows
+    return LanguageModel(settings, vocabulary, leaves, log_shares, state[0], tail if has_tail else None)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """`doc_id, n_words, log_likelihood, perplexity` for every input row, whatever its id. There is no shuffle.
+    """`doc_id, n_words, log_likelihood, perplexity` for every input row, whatever its id. No text is shuffled.
 
     `perplexity` is exp(-log_likelihood / n_words). A text without words has a log-likelihood of 0 and no perplexity.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.leaves, model.log_shares, model.weights))
     scores = docs.select(document_id(), text_bytes()).mapInArrow(
-        partial(_score_batches, model.settings, shared), "doc_id bigint, n_words bigint, log_likelihood double"
+        partial(_score_batches, model.settings, shared), SCORES
+    )
+    if model.tail is not None:
+        scores = _with_tail_shares(scores, model.tail, float(model.log_shares[UNKNOWN]))
+    return scores.drop("others").withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+
+
+def _with_tail_shares(scores: DataFrame, tail: DataFrame, unknown_share: float) -> DataFrame:
+    """A row's `others` were scored as unknown words. Give those that `tail` knows their own share instead."""
+    rows = staged(scores.withColumn("row", F.monotonically_increasing_id()))
+    # On this grid, sums are exact in any order.
+    gains = tail.select("word", (F.rint((F.col("log_share") - unknown_share) * 2**24) / 2**24).alias("gain"))
+    by_row = (
+        rows.select("row", F.inline("others"))
+        .hint("merge")
+        .join(gains, "word")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * F.col("gain")).alias("gain"))
     )
-    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    likelihood = (F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))).alias("log_likelihood")
+    return rows.join(by_row.hint("merge"), "row", "left").select("doc_id", "n_words", likelihood)
 
 
-def _count_words(texts: DataFrame, settings: LanguageModelSettings) -> tuple[pd.Index, np.ndarray, int]:
-    """The known words' hashes by falling count, the counts by word number, and how many words are unknown."""
+def _count_words(texts: DataFrame, settings: LanguageModelSettings) -> tuple[DataFrame, pa.Table, _Totals]:
+    """The `word` hash and count `n` of all known words, the head of that table by falling count, and the totals."""
     partial_counts = texts.mapInArrow(_count_batches, "word bigint, n bigint")
     counts = checkpointed(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    # A histogram of at most 500 rows tells from which count on the words fit the vocabulary.
-    histogram = counts.groupBy(F.floor(8 * F.log2("n"))).agg(F.min("n"), F.count("*"), F.sum("n")).collect()
-    least_count, n_kinds, n_words = np.iinfo(np.int64).max, 0, 0
-    for _, lowest, kinds, words in sorted(histogram, reverse=True):
-        n_kinds, n_words = n_kinds + kinds, n_words + words
-        if n_kinds <= settings.vocabulary_size:
-            least_count = max(lowest, settings.min_count)
-    known = counts.where(F.col("n") >= least_count).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    hashes, known_counts = known["word"].to_numpy(), known["n"].to_numpy()
-    return pd.Index(hashes), np.append(n_words - known_counts.sum() + 1, known_counts), n_kinds - len(hashes)
+    is_known = F.col("n") >= settings.min_count
+    # A histogram of about 500 rows at most tells from which count on a word can be in the head.
+    histogram = (
+        counts.groupBy(is_known.alias("known"), F.floor(8 * F.log2("n")))
+        .agg(F.min("n").alias("lowest"), F.count("*").alias("kinds"), F.sum("n").alias("words"))
+        .collect()
+    )
+    least_count, known_kinds = np.iinfo(np.int64).max, 0
+    for bar in sorted((bar for bar in histogram if bar.known), reverse=True):
+        if known_kinds < settings.vocabulary_size:
+            least_count = bar.lowest
+        known_kinds += bar.kinds
+    head = counts.where(F.col("n") >= least_count).orderBy(F.desc("n"), "word").limit(settings.vocabulary_size)
+    totals = _Totals(
+        words=sum(bar.words for bar in histogram),
+        unknown_words=sum(bar.words for bar in histogram if not bar.known),
+        known_kinds=known_kinds,
+        unknown_kinds=sum(bar.kinds for bar in histogram if not bar.known),
+    )
+    return counts.where(is_known), head.toArrow(), totals
+
+
+def _after(table: DataFrame, head: pa.Table) -> DataFrame:
+    """The rows of a table of word counts that are not in its head."""
+    if not head.num_rows:
+        return table
+    word, n = head["word"][-1].as_py(), head["n"][-1].as_py()
+    return table.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word)))
 
 
 def _learn_wave(texts: DataFrame, shared: Broadcast, settings: LanguageModelSettings) -> DataFrame:
@@ -147,8 +215,17 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.round(values * 2**14) / 2**14
 
 
-def _numbers(words: Words, vocabulary: pd.Index) -> np.ndarray:
-    return (vocabulary.get_indexer(words.hashes().view(np.int64)) + 1).astype(np.int32)
+def _numbers(hashes: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+    return (vocabulary.get_indexer(hashes.view(np.int64)) + 1).astype(np.int32)
+
+
+def _counts_by_text(texts: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, the list of its different words and the times that it has them."""
+    order = np.lexsort((hashes, texts))
+    texts, hashes = texts[order], hashes[order].view(np.int64)
+    starts = run_starts(texts, hashes)
+    counted = pa.StructArray.from_arrays([hashes[starts], np.diff(starts, append=len(texts))], ["word", "times"])
+    return pa.ListArray.from_arrays(offsets(np.bincount(texts[starts], minlength=n_texts)), counted)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,8 +245,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _number_batches(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words = Words.split(piece["text"], AT_SPACES)
-        numbers = [part.tobytes() for part in np.split(_numbers(words, vocabulary.value), words.bounds[1:-1])]
-        yield pa.record_batch({"draw": piece["draw"], "words": numbers}).filter(words.counts > 0)
+        numbers = _numbers(words.hashes(), vocabulary.value)
+        by_text = [part.tobytes() for part in np.split(numbers, words.bounds[1:-1])]
+        yield pa.record_batch({"draw": piece["draw"], "words": by_text}).filter(words.counts > 0)
 
 
 def _score_batches(
@@ -178,8 +256,10 @@ def _score_batches(
     vocabulary, leaves, log_shares, weights = shared.value
     for piece in pieces(batches):
         words = Words.split(piece["text"], AT_SPACES)
-        numbers, lengths = _numbers(words, vocabulary), words.counts
+        hashes, lengths = words.hashes(), words.counts
+        numbers, texts = _numbers(hashes, vocabulary), np.repeat(np.arange(len(lengths)), lengths)
         network = WindowNetwork(settings.shape, weights, leaves, numbers, lengths)
         logs = network.log_chances(settings.batch_words) + log_shares[numbers]
-        sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs, len(lengths)).astype(float)
-        yield pa.record_batch({"doc_id": piece["doc_id"], "n_words": lengths, "log_likelihood": sums})
+        sums = np.bincount(texts, logs, len(lengths)).astype(float)
+        others = _counts_by_text(texts[numbers == UNKNOWN], hashes[numbers == UNKNOWN], len(lengths))
+        yield pa.record_batch({"doc_id": piece["doc_id"], "n_words": lengths, "log_likelihood": sums, "others": others})

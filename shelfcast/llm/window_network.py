@@ -19,13 +19,17 @@ UNKNOWN = 0
 
 @dataclass(frozen=True)
 class NetworkShape:
-    """`reach` words on each side are seen. The `context_words` most frequent have an embedding of their own."""
+    """`reach` words on each side are seen. The `context_words` most frequent have an embedding of their own.
+
+    The `ranked_words` most frequent get their leaves by rank. All others share the tail leaf, that of `UNKNOWN`.
+    """
 
     reach: int = 2
     context_words: int = 4096
     embedding_width: int = 8
     hidden_width: int = 24
     branches: int = 16
+    ranked_words: int = 2**18
 
     def layers(self) -> list[tuple[int, ...]]:
         """Embeddings, hidden layer, branch scores and leaf scores. A layer's last column is its bias."""

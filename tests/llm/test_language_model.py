@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from shelfcast.llm.language_model import LanguageModelSettings, fit_language_model, score_documents
 from shelfcast.llm.window_network import NetworkShape, WindowNetwork, assign_leaves, initial_weights
-from tests.llm.corpora import ODD_ROWS, SCATTERED, documents, no_documents, odd_documents
+from tests.llm.corpora import ODD_ROWS, SCATTERED, documents, no_documents, odd_documents, prose
 from tests.support import configured, tuples
 
 TINY = NetworkShape(reach=2, context_words=10, embedding_width=3, hidden_width=5, branches=3)
@@ -75,6 +76,28 @@ def test_without_learning_words_score_by_their_counts(spark):
     assert [row.log_likelihood for row in sorted(scores.collect())] == expected
 
 
+@pytest.mark.parametrize("vocabulary_size", [0, 20])
+def test_words_beyond_the_broadcast_score_by_their_own_counts(spark, vocabulary_size):
+    texts = [prose(seed, 40, vocabulary=10 * seed) for seed in range(1, 30)]
+    docs, counts = documents(spark, texts), Counter(" ".join(texts).split())
+    model = fit_language_model(docs, replace(SHARDED, learning_rate=0, vocabulary_size=vocabulary_size))
+    expected = [sum(math.log(counts[word] / (counts.total() + 1)) for word in text.split()) for text in texts]
+    assert [row.log_likelihood for row in sorted(score_documents(docs, model).collect())] == pytest.approx(
+        expected, rel=1e-4
+    )
+
+
+def test_a_small_broadcast_leaves_the_scores_unchanged(spark):
+    docs, settings = odd_documents(spark), LanguageModelSettings(NetworkShape(ranked_words=300))
+    whole, small = (fit_language_model(docs, replace(settings, vocabulary_size=size)) for size in (10_000, 300))
+    assert whole.tail is None and len(small.vocabulary) == 300 == len(whole.vocabulary) - small.tail.count()
+    expected, found = (
+        score_documents(docs, model).orderBy("doc_id", "log_likelihood").collect() for model in (whole, small)
+    )
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=1e-8)
+
+
 def test_the_model_does_not_depend_on_the_layout(spark, model):
     with configured(spark, SCATTERED):
         again = fit_language_model(documents(spark, CORPUS).repartition(7), SHARDED)
