@@ -59,7 +59,7 @@ LANGUAGE_MODEL = LanguageModelSettings()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Word number `i + 1` has the hash `vocabulary[i]`. Each number has a leaf and a log share in it.
+    """Word number `i + 1` has the hash `vocabulary[i]`. Each number has a log share in its leaf.
 
     `tail` has the `word` hash and the `log_share` in the tail leaf of all further known words, if there are any.
     """
@@ -113,7 +113,6 @@ def fit_language_model(docs: DataFrame, settings: LanguageModelSettings = LANGUA
         state = _mean_state(_learn_wave(numbered.where(F.col("wave") == wave), shared, settings), state)
         shared.unpersist()
 
-    leaves = np.append(leaves, np.full(len(unranked), leaves[UNKNOWN]))
     log_shares = np.append(log_shares, np.log(unranked / tail_mass))
     tail = _after(table, head).select("word", F.log(F.col("n") / tail_mass).alias("log_share"))
     has_tail = totals.known_kinds > head.num_rows
@@ -219,6 +218,11 @@ def _numbers(hashes: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
     return (vocabulary.get_indexer(hashes.view(np.int64)) + 1).astype(np.int32)
 
 
+def _network_numbers(numbers: np.ndarray, hashes: np.ndarray, n_ranked: int) -> np.ndarray:
+    """Ranked words keep their numbers. The others get negative ones, which tell them apart as neighbours."""
+    return np.where((numbers != UNKNOWN) & (numbers <= n_ranked), numbers, ~(hashes >> 48).astype(np.int32))
+
+
 def _counts_by_text(texts: np.ndarray, hashes: np.ndarray, n_texts: int) -> pa.Array:
     """For each text, the list of its different words and the times that it has them."""
     order = np.lexsort((hashes, texts))
@@ -245,7 +249,8 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _number_batches(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         words = Words.split(piece["text"], AT_SPACES)
-        numbers = _numbers(words.hashes(), vocabulary.value)
+        hashes = words.hashes()
+        numbers = _network_numbers(_numbers(hashes, vocabulary.value), hashes, len(vocabulary.value))
         by_text = [part.tobytes() for part in np.split(numbers, words.bounds[1:-1])]
         yield pa.record_batch({"draw": piece["draw"], "words": by_text}).filter(words.counts > 0)
 
@@ -258,7 +263,8 @@ def _score_batches(
         words = Words.split(piece["text"], AT_SPACES)
         hashes, lengths = words.hashes(), words.counts
         numbers, texts = _numbers(hashes, vocabulary), np.repeat(np.arange(len(lengths)), lengths)
-        network = WindowNetwork(settings.shape, weights, leaves, numbers, lengths)
+        seen = _network_numbers(numbers, hashes, len(leaves) - 1)
+        network = WindowNetwork(settings.shape, weights, leaves, seen, lengths)
         logs = network.log_chances(settings.batch_words) + log_shares[numbers]
         sums = np.bincount(texts, logs, len(lengths)).astype(float)
         others = _counts_by_text(texts[numbers == UNKNOWN], hashes[numbers == UNKNOWN], len(lengths))

@@ -21,6 +21,7 @@ UNKNOWN = 0
 class NetworkShape:
     """`reach` words on each side are seen. The `context_words` most frequent have an embedding of their own.
 
+    All further words, unknown ones too, are spread over `shared_rows` more embeddings.
     The `ranked_words` most frequent get their leaves by rank. All others share the tail leaf, that of `UNKNOWN`.
     """
 
@@ -30,11 +31,12 @@ class NetworkShape:
     hidden_width: int = 24
     branches: int = 16
     ranked_words: int = 2**18
+    shared_rows: int = 2**13
 
     def layers(self) -> list[tuple[int, ...]]:
         """Embeddings, hidden layer, branch scores and leaf scores. A layer's last column is its bias."""
         return [
-            (self.context_words + 1, self.embedding_width),
+            (self.context_words + self.shared_rows + 1, self.embedding_width),
             (self.hidden_width, 2 * self.reach * self.embedding_width + 1),
             (self.branches, self.hidden_width + 1),
             (self.branches, self.branches, self.hidden_width + 1),
@@ -64,16 +66,21 @@ def initial_weights(counts: np.ndarray, leaves: np.ndarray, shape: NetworkShape,
 
 
 class WindowNetwork:
-    """The network over one flat array of weights, applied to the word numbers of some texts."""
+    """The network over one flat array of weights, applied to the word numbers of some texts.
+
+    A ranked word's number is its rank. Any other word has a negative number that is made from its hash.
+    """
 
     def __init__(
         self, shape: NetworkShape, weights: np.ndarray, leaves: np.ndarray, words: np.ndarray, lengths: np.ndarray
     ) -> None:
-        self.shape, self.weights, self.layers, self.targets = shape, weights, _views(weights, shape), leaves[words]
+        self.shape, self.weights, self.layers = shape, weights, _views(weights, shape)
+        self.targets = leaves[np.maximum(words, UNKNOWN)]
         # The last embedding stands for what lies beyond the ends of a text.
         self.places = np.arange(len(words)) + shape.reach * np.repeat(np.arange(1, len(lengths) + 1), lengths)
-        self.padded = np.full(len(words) + shape.reach * (len(lengths) + 1), shape.context_words)
-        self.padded[self.places] = np.where(words < shape.context_words, words, UNKNOWN)
+        self.padded = np.full(len(words) + shape.reach * (len(lengths) + 1), shape.context_words + shape.shared_rows)
+        has_own_row = (words >= 0) & (words < shape.context_words)
+        self.padded[self.places] = np.where(has_own_row, words, shape.context_words + words % shape.shared_rows)
         self.sides = np.delete(np.arange(-shape.reach, shape.reach + 1), shape.reach)
 
     def log_chances(self, batch_words: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from shelfcast.llm.window_network import NetworkShape, WindowNetwork, assign_lea
 from tests.llm.corpora import ODD_ROWS, SCATTERED, documents, no_documents, odd_documents, prose
 from tests.support import configured, tuples
 
-TINY = NetworkShape(reach=2, context_words=10, embedding_width=3, hidden_width=5, branches=3)
+TINY = NetworkShape(reach=2, context_words=10, embedding_width=3, hidden_width=5, branches=3, shared_rows=7)
 SHARDED = LanguageModelSettings(shard_words=25_000, batch_words=128)
 COUNTS = np.arange(30, 0, -1)
 
@@ -98,6 +98,16 @@ def test_a_small_broadcast_leaves_the_scores_unchanged(spark):
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], rel=1e-8)
 
 
+@pytest.mark.parametrize("ranked_words", [2, 100])
+def test_neighbours_without_an_embedding_of_their_own_are_told_apart(spark, ranked_words):
+    """Each of 20 rarer words is always followed by the same one of two frequent words."""
+    shape = NetworkShape(context_words=3, ranked_words=ranked_words)
+    docs = documents(spark, [f"w{number % 20} {'ab'[number % 2]}" for number in range(4000)])
+    model = fit_language_model(docs, replace(SHARDED, shape=shape))
+    rows = sorted(score_documents(documents(spark, ["w0 a", "w1 b", "w1 a", "w0 b"]), model).collect())
+    assert min(row.log_likelihood for row in rows[:2]) > max(row.log_likelihood for row in rows[2:]) + 2
+
+
 def test_the_model_does_not_depend_on_the_layout(spark, model):
     with configured(spark, SCATTERED):
         again = fit_language_model(documents(spark, CORPUS).repartition(7), SHARDED)
