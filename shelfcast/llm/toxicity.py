@@ -5,21 +5,26 @@ between them. Each counts once, however often it occurs. The hashes are wide eno
 does not hit a toxic feature by chance; only features with a weight are stored, and L1 keeps those few.
 
 While it is learned, a feature is scaled by its log-count ratio between toxic and harmless texts (Wang and Manning,
-2012). A rare insult thus earns its weight from a few texts, and everyday words cannot stand in for it.
+2012). A rare insult thus earns its weight from a few texts, and everyday words cannot stand in for it. The texts
+of each feature are counted once over all labelled texts, so its scale does not depend on the shards.
 
-Labelled texts are dealt into shards of bounded size. All shards learn online from the same state, their
-states are averaged, and that is repeated (McDonald et al., 2010). Scoring is one pass without a shuffle.
+Labelled texts are dealt into shards of bounded size. All shards learn online from the same state, each feature's
+state is averaged over the shards that have it, and that is repeated (McDonald et al., 2010). Scoring is one pass
+without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,8 +36,11 @@ from shelfcast.sources.files import Files
 
 FEATURE_BITS = 48
 INTERCEPT = 0
+RANGES_PER_SHARD = 8
 # `weight` is what a feature adds to a text's log-odds, its `scale` included. `squares` sums its squared gradients.
-STATE = pa.schema({"feature": pa.int64(), "weight": pa.float64(), "squares": pa.float64(), "scale": pa.float64()})
+STATE = pa.schema({"feature": pa.int64(), "weight": pa.float64(), "squares": pa.float64()})
+# How many texts of either kind have a feature, and in how many shards they lie.
+COUNTS = pa.schema({"feature": pa.int64(), "harmless": pa.int64(), "toxic": pa.int32(), "shards": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -44,8 +52,8 @@ class ToxicitySettings:
     texts, with the usual share of toxic ones, had it.
 
     The model learns from at most `max_labels` labelled documents, chosen by a hash of their id, and keeps at most
-    `max_weights` weights. A shard takes up a new feature if `min_documents` of its texts have it and it leans to
-    the toxic ones, and runs `epochs` times over its texts before each averaging.
+    `max_weights` weights. A feature is learned if `min_documents` of all these texts have it and it leans to
+    the toxic ones. A shard runs `epochs` times over its texts before each averaging.
     """
 
     max_skip: int = 2
@@ -118,29 +126,30 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: ToxicitySet
         .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
         .limit(settings.max_labels)
     )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = checkpointed(labelled.withColumn("text", readable_text()).distinct())
-    n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = n_bytes // settings.shard_bytes + 1
-    shards = examples.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).groupBy("shard")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("text", readable_text())
+    draw = F.xxhash64("doc_id", "text")
+    sizes = labelled.select(draw, F.octet_length("text").alias("n_bytes")).distinct()
+    n_shards = (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // settings.shard_bytes + 1
+    # Each shard is one partition, so the texts are shuffled once for all passes.
+    shards = checkpointed(labelled.repartitionById(n_shards, F.pmod(draw, F.lit(n_shards)).cast("int")))
+    context = docs.sparkSession.sparkContext
+    features = context.broadcast(_leaning_features(_count_features(shards, n_shards, settings), settings))
     # Decimals add up to the same digits in any order.
-    means = [
-        (F.sum(F.col(name).cast("decimal(18,9)")).cast("double") / n_shards).alias(name)
-        for name in ("weight", "squares")
-    ]
+    means = [F.sum(F.col(name).cast("decimal(18,9)")).cast("double").alias(name) for name in ("weight", "squares")]
     state = STATE.empty_table()
     for turn in range(settings.averagings):
-        shared = docs.sparkSession.sparkContext.broadcast(state)
+        shared = context.broadcast(state)
         state = (
-            _learn_shards(shards, settings, turn, shared)
+            shards.mapInArrow(partial(_learn_shard, settings, turn, features, shared), from_arrow_schema(STATE))
             .groupBy("feature")
-            .agg(*means, F.max("scale").alias("scale"))
+            .agg(*means)
             .where("weight != 0")
             .orderBy(F.col("feature") != INTERCEPT, F.abs("weight").desc(), "feature")
             .limit(settings.max_weights)
             .toArrow()
         )
         shared.unpersist()
+    features.unpersist()
     return ToxicityModel(state["feature"].to_numpy(), state["weight"].to_numpy(), settings)
 
 
@@ -205,59 +214,106 @@ def _margins(words: Words, known: pd.Index, weights: np.ndarray, settings: Toxic
     return np.bincount(texts, weights[slots], len(words.counts))
 
 
-def _encode_shard(shard: pa.Table, known: np.ndarray, settings: ToxicitySettings) -> tuple[pd.Index, list[np.ndarray]]:
-    """The features that a shard learns, and each text's places among them."""
+def _shard_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A shard's rows, each once and in a fixed order."""
+    if held := list(batches):
+        rows = pa.Table.from_batches(held).group_by(["doc_id", "text", "toxic"], use_threads=False).aggregate([])
+        yield from pieces(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches())
+
+
+def _text_features(piece: pa.RecordBatch, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray]:
+    return _distinct(list(_hashed_grams(Words.folded(piece["text"]), settings)))
+
+
+def _count_features(shards: DataFrame, n_shards: int, settings: ToxicitySettings) -> pa.Table:
+    """`COUNTS` of the features in `min_documents` texts. Those in no toxic text are summed under a null feature."""
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        tables = [pq.ParquetFile(pa.BufferReader(part.as_buffer())).read(use_threads=False) for part in parts["counts"]]
+        features, harmless, toxic = (column.to_numpy() for column in pa.concat_tables(tables).columns)
+        order = np.argsort(features, kind="stable")
+        starts = run_starts(features[order])
+        harmless, toxic = (np.add.reduceat(counts[order], starts) for counts in (harmless, toxic))
+        frequent = harmless + toxic >= settings.min_documents
+        sums = pa.table([features[order[starts]], harmless, toxic, np.diff(starts, append=len(order))], COUNTS)
+        listed = (frequent & (toxic > 0)) | (sums["feature"].to_numpy() == INTERCEPT)
+        rest = pa.table([[None], [harmless[frequent & ~listed].sum()], [0], [0]], COUNTS)
+        return pa.concat_tables([sums.filter(listed), rest])
+
+    count_shard = partial(_count_shard, settings, n_shards * RANGES_PER_SHARD)
+    parts = shards.mapInArrow(count_shard, "range bigint, counts binary")
+    return parts.groupBy("range").applyInArrow(add_up, from_arrow_schema(COUNTS)).toArrow()
+
+
+def _count_shard(
+    settings: ToxicitySettings, n_ranges: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A shard's counts by range of features. They far outnumber its words, so they travel sorted and delta-packed."""
     parts = []
-    for piece in pieces(shard.to_batches()):
-        texts, features = _distinct(list(_hashed_grams(Words.folded(piece["text"]), settings)))
-        parts.append((features, run_starts(texts)[1:]))
-    frequent = [*_frequent([features for features, _ in parts], settings.min_documents)]
-    index, examples = pd.Index(np.unique(np.concatenate([*frequent, known, [INTERCEPT]]))), []
-    while parts:
-        features, cuts = parts.pop(0)
-        examples += [slots[slots >= 0] for slots in np.split(index.get_indexer(features).astype(np.int32), cuts)]
-    return index, examples
-
-
-def _frequent(parts: list[np.ndarray], min_count: int) -> Iterator[np.ndarray]:
-    """The features that occur `min_count` times. Only those with the same last bits are copied and sorted at once."""
-    for last_bits in range(8):
-        seen = np.concatenate([features[features & 7 == last_bits] for features in parts])
-        seen.sort()
-        later = seen[min_count - 1 :]
-        frequent = later[later == seen[: len(later)]]
-        yield frequent[run_starts(frequent)]
-
-
-def _scales(examples: list[np.ndarray], labels: list[bool], n_features: int, prior_documents: float) -> np.ndarray:
-    """Each feature's smoothed log-count ratio, or 0 if it does not lean to the toxic texts."""
-    counts = np.zeros((2, n_features))
-    for slots, label in zip(examples, labels):
-        counts[int(label), slots] += 1
-    totals = counts.sum(axis=1, keepdims=True) + 1
-    harmless, toxic = counts * (totals.sum() / totals) + prior_documents
-    return np.maximum(np.log(toxic / harmless), 0)
-
-
-def _learn_shards(shards: GroupedData, settings: ToxicitySettings, turn: int, shared: Broadcast) -> DataFrame:
-    def learn(shard: pa.Table) -> pa.Table:
-        return _learn_shard(settings, turn, shared, shard)
-
-    return shards.applyInArrow(learn, from_arrow_schema(STATE))
-
-
-def _learn_shard(settings: ToxicitySettings, turn: int, shared: Broadcast, shard: pa.Table) -> pa.Table:
-    known, known_weights, known_squares, known_scales = (column.to_numpy() for column in shared.value.columns)
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    index, examples = _encode_shard(shard, known, settings)
-    labels, penalties = shard["toxic"].to_pylist(), np.where(index == INTERCEPT, 0, settings.l1)
-    scales = np.where(index == INTERCEPT, 1, _scales(examples, labels, len(index), settings.prior_documents))
-    sums, squares = np.zeros((2, len(index)))
-    resumed = index.get_indexer(known)
-    excess = -known_weights / known_scales / _rates(np.sqrt(known_squares), settings)
+    for piece in _shard_pieces(batches):
+        texts, features = _text_features(piece, settings)
+        parts.append(np.sort(features << 1 | piece["toxic"].to_numpy(zero_copy_only=False)[texts]))
+    bounds = [2 * (number * 2**FEATURE_BITS // n_ranges) for number in range(n_ranges + 1)]
+    for number, ends in enumerate(pairwise(bounds)):
+        within = [part[slice(*np.searchsorted(part, ends))] for part in parts]
+        if any(map(len, within)):
+            marked = np.sort(np.concatenate(within))
+            starts = run_starts(marked >> 1)
+            toxic = np.add.reduceat(marked & 1, starts)
+            counts = [marked[starts] >> 1, np.diff(starts, append=len(marked)) - toxic, toxic]
+            yield pa.record_batch({"range": [number], "counts": [_packed(pa.table(counts, COUNTS.names[:3]))]})
+
+
+def _packed(numbers: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.write_table(numbers, sink, compression="zstd", use_dictionary=False, column_encoding="DELTA_BINARY_PACKED")
+    return sink.getvalue().to_pybytes()
+
+
+def _leaning_features(counts: pa.Table, settings: ToxicitySettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The intercept and the features that lean to toxic texts, in order, with their scales and numbers of shards.
+
+    A feature's scale is its smoothed log-count ratio.
+    """
+    features = counts["feature"].fill_null(-1).to_numpy()
+    texts = [counts[name].to_numpy() for name in ("harmless", "toxic")]
+    totals = [of_kind.sum() + 1 for of_kind in texts]
+    harmless, toxic = (n * (sum(totals) / total) + settings.prior_documents for n, total in zip(texts, totals))
+    scales = np.where(features == INTERCEPT, 1, np.log(toxic / harmless))
+    leaning = np.flatnonzero(scales > 0)
+    leaning = leaning[np.argsort(features[leaning])]
+    return features[leaning], scales[leaning], counts["shards"].to_numpy()[leaning]
+
+
+def _encode_shard(
+    batches: Iterator[pa.RecordBatch], known: np.ndarray, settings: ToxicitySettings
+) -> tuple[np.ndarray, list[np.ndarray], list[bool]]:
+    """Where a shard's features stand among the sorted `known` ones, each text's places among those, and the labels."""
+    examples, labels, present = [], [], np.zeros(len(known), bool)
+    for piece in _shard_pieces(batches):
+        texts, features = _text_features(piece, settings)
+        places = np.searchsorted(known, features, "right").astype(np.int32) - 1
+        found = known[places] == features
+        present[places[found]] = True
+        examples += np.split(places[found], run_starts(texts[found])[1:])
+        labels += piece["toxic"].to_pylist()
+    slots = np.cumsum(present, dtype=np.int32) - 1
+    return np.flatnonzero(present), [slots[places] for places in examples], labels
+
+
+def _learn_shard(
+    settings: ToxicitySettings, turn: int, leaning: Broadcast, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A shard's part of the mean state: what it learns of each feature, over the number of shards that have it."""
+    places, examples, labels = _encode_shard(batches, leaning.value[0], settings)
+    features, scales, n_shards = (values[places] for values in leaning.value)
+    penalties = np.where(features == INTERCEPT, 0, settings.l1)
+    known, known_weights, known_squares = (column.to_numpy() for column in shared.value.columns)
+    _, resumed, held = np.intersect1d(features, known, assume_unique=True, return_indices=True)
+    sums, squares = np.zeros((2, len(features)))
+    squares[resumed] = known_squares[held]
+    excess = -known_weights[held] / scales[resumed] / _rates(np.sqrt(squares[resumed]), settings)
     sums[resumed] = excess + np.sign(excess) * penalties[resumed]
-    squares[resumed], scales[resumed] = known_squares, known_scales
-    examples = [slots[scales[slots] > 0] for slots in examples]
     random = np.random.default_rng([settings.seed, turn])
     for _ in range(settings.epochs):
         for row in random.permutation(len(examples)):
@@ -270,4 +326,4 @@ def _learn_shard(settings: ToxicitySettings, turn: int, shared: Broadcast, shard
             sums[slots] = own_sums + gradients - (np.sqrt(own_squares) - norms) / settings.alpha * weights
     weights = scales * _weights(sums, np.sqrt(squares), penalties, settings)
     reported = np.union1d(np.flatnonzero(weights), resumed)
-    return pa.table([index.to_numpy(), weights, squares, scales], STATE).take(reported)
+    yield from pa.table([features, weights / n_shards, squares / n_shards], STATE).take(reported).to_batches()

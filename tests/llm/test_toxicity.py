@@ -50,6 +50,17 @@ def test_rare_insults_are_learned_among_everyday_words(spark):
     assert flagged[2000:][truth[2000:]].mean() > 0.9 and flagged[2000:][~truth[2000:]].mean() < 0.01
 
 
+def test_rare_insults_are_learned_when_their_texts_lie_in_different_shards(spark):
+    """Each of 25 insults stands in eight labelled texts, which are dealt into some 30 shards."""
+    insults = [f"{chr(97 + number // 10 % 25)}zgrelb" if number % 10 == 0 else "" for number in range(2500)]
+    texts = [f"{prose(number, 20 + number % 199, vocabulary=1000)} {insult}" for number, insult in enumerate(insults)]
+    docs, truth = documents(spark, texts), np.array(insults) != ""
+    known = labels(spark, enumerate(map(int, truth[:2000])))
+    model = fit_toxicity_model(docs, known, ToxicitySettings(shard_bytes=40_000))
+    flagged = np.array([score >= 0.5 for _, score in tuples(score_toxicity(docs, model))])
+    assert flagged[2000:][truth[2000:]].mean() > 0.9 and flagged[2000:][~truth[2000:]].mean() < 0.01
+
+
 @pytest.mark.parametrize("toxic", [0, 1])
 def test_labels_of_one_kind_give_that_verdict_to_all(spark, toxic):
     docs = documents(spark, TEXTS[:60])
