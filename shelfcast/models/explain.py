@@ -1,5 +1,7 @@
 """What a trained model relies on: overall, and in each single forecast."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
@@ -18,12 +20,10 @@ IMPORTANCE_SCHEMA = "feature string, is_categorical boolean, n_distinct bigint,
 def rank_features(model: DemandModel, fit: DataFrame) -> DataFrame:
     """Each feature's share of the squared error that the splits remove, and its distinct values in `fit`."""
     features = model.encoder.features
-    numeric = [name for name in features if name not in model.encoder.n_values]
-    values = fit.select(*[F.col(name).cast("double") for name in numeric if name not in SERIES_KEY])
-    counts = values.unpivot([], values.columns, "feature", "value").distinct().groupBy("feature").count()
+    numeric = [name for name in features if name not in (*model.encoder.n_values, *SERIES_KEY)]
     # Keys can be too wide for a double to tell apart.
     key_counts = fit.agg(*[F.count_distinct(key).alias(key) for key in SERIES_KEY])
-    n_distinct = model.encoder.n_values | dict(counts.collect()) | key_counts.first().asDict()
+    n_distinct = model.encoder.n_values | dict(distinct_counts(fit, numeric).collect()) | key_counts.first().asDict()
     shares = dict.fromkeys(features, 0.0) | dict(zip(features, model.booster.trees.featureImportances.toArray()))
     ranked = sorted(features, key=lambda name: (-shares[name], name))
     rows = [
@@ -33,6 +33,16 @@ def rank_features(model: DemandModel, fit: DataFrame) -> DataFrame:
     return small_frame(fit.sparkSession, rows, IMPORTANCE_SCHEMA)
 
 
+def distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each numeric `feature` with the `count` of its distinct values.
+
+    One loop over an array serves all columns. An unpivot would generate code for each, and hash its name per value.
+    """
+    values = F.posexplode_outer(F.array(*[F.col(name).cast("double") for name in names])).alias("index", "value")
+    counts = rows.select(values).distinct().groupBy("index").count()
+    return counts.select(F.get(literal_array(names, "string"), "index").alias("feature"), "count")
+
+
 def _leaf_credits(spark: SparkSession, path: str, model: DemandModel) -> tuple[float, list[np.ndarray]]:
     """The forecast before any split, and per tree a matrix of what each leaf owes to each feature."""
     nodes = spark.read.parquet(f"{path}/trees/data").select("treeID", "nodeData.*").collect()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.features import describe_inputs
+from shelfcast.models.explain import distinct_counts
 from shelfcast.operators.backtests import worst_series
 from shelfcast.operators.baselines import top_down
 from shelfcast.operators.features import describe_series, describe_stores, train_features
@@ -144,3 +145,10 @@ def test_a_hot_item_and_a_hot_store_are_split_in_the_feature_joins(spark, tiny_d
         stores = describe_stores(inputs.stores, inputs.traffic, inputs.holidays, timeline)
         described = describe_series(series, inputs.products, stores, inputs.holidays)
         assert executed_plan(described).toString().count("skew=true") == 2
+
+
+def test_distinct_values_of_all_features_are_counted_in_one_loop(spark):
+    rows = spark.range(1000).selectExpr("tinyint(id % 7) AS a", "float(id % 300 / 4) AS b", "1 AS c")
+    counts = distinct_counts(rows, rows.columns)
+    assert dict(counts.collect()) == {"a": 7, "b": 300, "c": 1}
+    assert "Expand" not in executed_plan(counts).toString()
