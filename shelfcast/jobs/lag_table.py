@@ -1,17 +1,19 @@
 """The stored lag table: built once, extended every night, and repaired after corrections."""
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import FEATURES, FeatureSettings
 from shelfcast.operators.deliveries import since
-from shelfcast.operators.lag_updates import corrected_rows, days_needed, lag_rows, next_day_rows
+from shelfcast.operators.lag_updates import corrected_rows, corrected_series, days_needed, lag_rows, next_day_rows
+from shelfcast.operators.packing import length_in_days
 from shelfcast.operators.series import pack_series
 from shelfcast.operators.timeline import ONE_DAY, Timeline
-from shelfcast.sources.monthly_table import MonthlyTable, month_number, months_in
-from shelfcast.sources.schemas import SERIES_DAY_KEY
+from shelfcast.sources.monthly_table import MonthlyTable, month_number, month_of, months_in
+from shelfcast.sources.schemas import SERIES_KEY
 from shelfcast.sources.sinks import staged
 
 
@@ -37,7 +39,7 @@ class LagTable:
     def build(self, sales: DataFrame, through: date) -> None:
         """Build the table afresh from the sales up to `through`."""
         timeline = Timeline(self.settings.date_from, cutoff=through + ONE_DAY, last=through)
-        self._table.replace(lag_rows(pack_series(sales, None, timeline), self.settings.lags), through=through)
+        self._store(staged(pack_series(sales, None, timeline)), through)
 
     def append_day(self, sales: DataFrame, day: date) -> None:
         """Add the day after the last, reading only that day's sales. A day already stored is left alone."""
@@ -53,9 +55,18 @@ class LagTable:
         """Upsert the rows that corrections add or change, and return them with their `change_kind`."""
         corrections = since(corrections, self.settings.date_from)
         last_day = self.last_day()
-        through = max(last_day, corrections.agg(F.max("date")).first()[0] or last_day)
-        changes = staged(corrected_rows(self.read(), corrections, last_day, through, self.settings.lags))
-        months = months_in(changes)
-        unchanged = self._table.read(months).join(changes, SERIES_DAY_KEY, "left_anti")
-        self._table.replace(unchanged.unionByName(changes.drop("change_kind")), months, through=through)
+        earliest, latest = corrections.agg(F.min("date"), F.max("date")).first()
+        through = max(last_day, latest or last_day)
+        # Months are rewritten whole, and their lags reach further back.
+        needed_from = min(last_day, earliest or last_day).replace(day=1) - timedelta(self.settings.warm_up)
+        series = staged(corrected_series(since(self.read(), needed_from), corrections, through))
+        changes = staged(corrected_rows(series, self.settings.lags))
+        self._store(series, through, months_in(changes))
         return changes
+
+    def _store(self, series: DataFrame, through: date, months: Collection[int] | None = None) -> None:
+        """Write some months of packed series, or all. The wide daily rows are made in the tasks that write them."""
+        n_rows = series.agg(F.sum(length_in_days())).first()[0] or 0
+        rows = lag_rows(series.repartition(self._table.writing_tasks(n_rows), *SERIES_KEY), self.settings.lags)
+        rows = rows if months is None else rows.where(month_of().isin(list(months)))
+        self._table.replace(rows, months, laid_out=True, through=through)

@@ -58,31 +58,37 @@ def next_day_rows(stored: DataFrame, sales: DataFrame, day: date, lags: Sequence
     )
 
 
-def corrected_rows(
-    stored: DataFrame, corrections: DataFrame, stored_through: date, through: date, lags: Sequence[int]
-) -> DataFrame:
-    """The rows that corrections add to a lag table or change in it, when it is to end on `through`.
+def corrected_series(stored: DataFrame, corrections: DataFrame, through: date) -> DataFrame:
+    """A lag table's series after corrections, packed up to `through`, with `old_units` and `old_promos` as stored."""
+
+    def pack(rows: DataFrame, side: str) -> DataFrame:
+        values = {f"{side}_units": net_units(), f"{side}_promos": or_false("onpromotion")}
+        arrays = {name: Daily(value, fill_gaps=False) for name, value in values.items()}
+        packed = pack_days(rows, SERIES_KEY, through, **arrays)
+        return packed.withColumnRenamed("first_date", f"{side}_first").drop("last_date")
+
+    def merged(array: str, gap: Column) -> Column:
+        sides = [F.coalesce(f"{side}_{array}", F.array()) for side in ("new", "old")]
+        return F.zip_with(*sides, lambda new, old: F.coalesce(new, old, gap)).alias(array)
+
+    both = pack(stored, "old").join(pack(current_sales(corrections), "new"), SERIES_KEY, "full")
+    return both.select(
+        *SERIES_KEY,
+        F.least("old_first", "new_first").alias("first_date"),
+        F.lit(through).alias("last_date"),
+        merged("units", F.lit(0).cast("float")),
+        merged("promos", F.lit(False)),
+        "old_units",
+        "old_promos",
+    )
+
+
+def corrected_rows(series: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """The rows of `corrected_series` that the lag table lacks, or holds with other values.
 
     `change_kind` is 'insert', 'update' if units or their lags differ, or 'promotion' if only flags do.
-    Corrected series are rebuilt; of the others, only the last days are read, and only if the end moves.
     """
-    touched = corrections.select(*SERIES_KEY).distinct()
-    needed = stored.join(touched, SERIES_KEY, "left_semi")
-    if through > stored_through:
-        tails = stored.where(F.col("date") > F.lit(stored_through - timedelta(max(lags))))
-        needed = needed.unionByName(tails.join(touched, SERIES_KEY, "left_anti"))
-    old = needed.select(*OWN_COLUMNS, F.lit(0).alias("id"))
-    new = current_sales(corrections).select(*OWN_COLUMNS, F.lit(1).alias("id"))
-    is_old = F.col("id") == 0
-    series = pack_days(
-        old.union(new),
-        SERIES_KEY,
-        through,
-        units=Daily(F.col("unit_sales"), Merge.GREATEST_ID),
-        promos=Daily(F.col("onpromotion"), Merge.GREATEST_ID),
-        old_units=Daily(F.when(is_old, F.col("unit_sales")), fill_gaps=False),
-        old_promos=Daily(F.when(is_old, F.col("onpromotion")), fill_gaps=False),
-    )
+    series = series.where(~F.col("units").eqNullSafe(F.col("old_units")) | (F.col("promos") != F.col("old_promos")))
 
     def differs(array: str) -> Column:
         changes = [~on_day(array, lag).eqNullSafe(on_day(f"old_{array}", lag)) for lag in (0, *lags)]

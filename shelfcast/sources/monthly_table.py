@@ -17,6 +17,8 @@ from shelfcast.sources.runs import Runs
 
 PARTITION = "year_month"
 MAX_FOLDERS = 12
+MIN_TASK_ROWS = 100_000
+MAX_TASK_ROWS = 1_500_000
 
 
 def month_number(day: date) -> int:
@@ -64,10 +66,21 @@ class MonthlyTable:
         """Add rows and leave all stored files as they are."""
         self._update(rows, self._folders(), notes)
 
-    def replace(self, rows: DataFrame, months: Collection[int] | None = None, **notes: Any) -> None:
-        """Put rows in the place of some months, or of the whole table."""
+    def replace(
+        self, rows: DataFrame, months: Collection[int] | None = None, *, laid_out: bool = False, **notes: Any
+    ) -> None:
+        """Put rows in the place of some months, or of the whole table.
+
+        Rows that are `laid_out` already, over as many partitions as `writing_tasks` says, are not shuffled again.
+        """
         stored = {} if months is None else self._folders()
-        self._update(rows, {month: folders for month, folders in stored.items() if month not in months}, notes)
+        kept = {month: folders for month, folders in stored.items() if month not in months}
+        self._update(rows, kept, notes, laid_out)
+
+    def writing_tasks(self, n_rows: int) -> int:
+        """Enough tasks to use the cores, and for each to sort its rows by month in memory."""
+        busy = min(self.spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
+        return max(busy, n_rows // MAX_TASK_ROWS + 1)
 
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Put the newest folders of each month that has over `MAX_FOLDERS` through `merge`, into one.
@@ -86,16 +99,16 @@ class MonthlyTable:
         if merged:
             self._update(merge(self._read(merged)), kept, self.notes())
 
-    def _update(self, rows: DataFrame, kept: dict[int, list[str]], notes: dict[str, Any]) -> None:
+    def _update(
+        self, rows: DataFrame, kept: dict[int, list[str]], notes: dict[str, Any], laid_out: bool = False
+    ) -> None:
         path = self._runs.begin()
         month, days = (month_of(self.date_column), [self.date_column]) if self.date_column else (F.lit(0), [])
         # The rebalance merges small days into one task and splits a big day over many. At scale each
         # file thus holds a single day, and a filter on the date skips the others.
-        (
-            rows.select(*self.schema.names, month.alias(PARTITION))
-            .hint("rebalance", *days)
-            .write.parquet(f"{path}/data", partitionBy=PARTITION, compression="zstd")
-        )
+        rows = rows.select(*self.schema.names, month.alias(PARTITION))
+        rows = rows if laid_out else rows.hint("rebalance", *days)
+        rows.write.parquet(f"{path}/data", partitionBy=PARTITION, compression="zstd")
         for month, folder in self._written(path):
             kept.setdefault(month, []).append(folder)
         self._runs.finish(path, {"months": kept, "notes": notes})

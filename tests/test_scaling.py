@@ -4,10 +4,11 @@ import re
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.features import describe_inputs
+from shelfcast.jobs.lag_table import LagTable
 from shelfcast.models.explain import distinct_counts
 from shelfcast.operators.backtests import worst_series
 from shelfcast.operators.baselines import top_down
@@ -62,6 +63,20 @@ def shuffles(plan) -> Iterator[tuple[int, int]]:
         yield from shuffles(plan.plan())
 
 
+@pytest.fixture
+def partitioned_writes(monkeypatch) -> list[DataFrame]:
+    """The rows of every write that is split into folders."""
+    written, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        if options.get("partitionBy"):
+            written.append(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return written
+
+
 def generated_sales(spark, n_rows, on_day, store, item):
     return spark.range(0, n_rows, numPartitions=4).select(
         "id",
@@ -152,3 +167,15 @@ def test_distinct_values_of_all_features_are_counted_in_one_loop(spark):
     counts = distinct_counts(rows, rows.columns)
     assert dict(counts.collect()) == {"a": 7, "b": 300, "c": 1}
     assert "Expand" not in executed_plan(counts).toString()
+
+
+def test_the_lag_table_is_built_and_repaired_without_shuffling_its_rows(spark, tmp_path, partitioned_writes):
+    sales = generated_sales(spark, 2000, on_day="id % 200", store="1", item="id div 200")
+    corrections = generated_sales(spark, 2, on_day="190 + id", store="1", item="id").withColumn("unit_sales", F.lit(9))
+    corrections = corrections.withColumn("id", F.col("id") + 2000).to(sales.schema)
+    refreshed, rebuilt = LagTable(spark, str(tmp_path / "refreshed")), LagTable(spark, str(tmp_path / "rebuilt"))
+    refreshed.build(sales, day(200))
+    assert refreshed.refresh(corrections).count() == 2
+    assert [max(shuffles(executed_plan(rows)))[0] for rows in partitioned_writes] == [10, 10]
+    rebuilt.build(sales.union(corrections), day(200))
+    assert_same_rows(refreshed.read(), rebuilt.read())
