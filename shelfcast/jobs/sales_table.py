@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.units import LARGEST_BIGINT, known_units
 from shelfcast.operators.deliveries import current_sales
 from shelfcast.sources.monthly_table import MonthlyTable, months_in
-from shelfcast.sources.schemas import SERIES_DAY_KEY
+from shelfcast.sources.schemas import SERIES_DAY_KEY, SERIES_KEY
 
 SALES_TABLE_SCHEMA = (
     "date date, store_nbr bigint, item_nbr bigint, id bigint, unit_sales float, onpromotion boolean,"
@@ -42,9 +42,10 @@ def merge_corrections(table: MonthlyTable, corrections: DataFrame) -> set[int]:
 def _merge(table: MonthlyTable, rows: DataFrame, corrected: bool, rank: Column) -> set[int]:
     months = months_in(rows)
     new = rows.withColumns({"delivered": F.lit(not corrected), "corrected": F.lit(corrected), "is_new": F.lit(True)})
+    versions = table.read(months).unionByName(new, allowMissingColumns=True)
+    # One shuffle both brings a key's versions together and gives each file a short stretch of days.
     merged = (
-        table.read(months)
-        .unionByName(new, allowMissingColumns=True)
+        versions.repartitionByRange(table.writing_tasks(versions.count()), "date", *SERIES_KEY)
         .groupBy(*SERIES_DAY_KEY)
         .agg(
             F.max_by("id", rank).alias("id"),
@@ -54,5 +55,5 @@ def _merge(table: MonthlyTable, rows: DataFrame, corrected: bool, rank: Column)
             F.max("corrected").alias("corrected"),
         )
     )
-    table.replace(merged, months)
+    table.replace(merged, months, laid_out=True)
     return months

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.features import describe_inputs
 from shelfcast.jobs.lag_table import LagTable
+from shelfcast.jobs.sales_table import merge_corrections, merge_delivery, sales_table
 from shelfcast.models.explain import distinct_counts
 from shelfcast.operators.backtests import worst_series
 from shelfcast.operators.baselines import top_down
@@ -179,3 +180,13 @@ def test_the_lag_table_is_built_and_repaired_without_shuffling_its_rows(spark, t
     assert [max(shuffles(executed_plan(rows)))[0] for rows in partitioned_writes] == [10, 10]
     rebuilt.build(sales.union(corrections), day(200))
     assert_same_rows(refreshed.read(), rebuilt.read())
+
+
+def test_a_merge_shuffles_the_sales_once(spark, tmp_path, partitioned_writes):
+    sales = generated_sales(spark, 2000, on_day="id % 20", store="1", item="id div 20")
+    table = sales_table(spark, str(tmp_path))
+    merge_delivery(table, sales)
+    merge_corrections(table, sales.where("id < 5"))
+    large = [sum(n_rows >= 2000 for n_rows, _ in shuffles(executed_plan(rows))) for rows in partitioned_writes]
+    assert large == [1, 1]
+    assert table.read().count() == 2000
