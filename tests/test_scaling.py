@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfcast.config import Candidate, TrainingSettings
 from shelfcast.jobs.features import describe_inputs
 from shelfcast.jobs.lag_table import LagTable
 from shelfcast.jobs.sales_table import merge_corrections, merge_delivery, sales_table
+from shelfcast.models.encoding import LABEL
 from shelfcast.models.explain import distinct_counts
+from shelfcast.models.family import fit_family_models
 from shelfcast.operators.backtests import worst_series
 from shelfcast.operators.baselines import top_down
 from shelfcast.operators.features import describe_series, describe_stores, train_features
@@ -23,6 +26,8 @@ from shelfcast.plans.index import all_queries
 from shelfcast.plans.sql import statement
 from shelfcast.sources.inputs import Inputs
 from tests.support import assert_same_rows, configured, day, run_sql
+from tests.test_binned_boosting import force_blocks
+from tests.test_boosting import made_up_holdout
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SKEW_SPLITS = {
@@ -190,3 +195,14 @@ def test_a_merge_shuffles_the_sales_once(spark, tmp_path, partitioned_writes):
     large = [sum(n_rows >= 2000 for n_rows, _ in shuffles(executed_plan(rows))) for rows in partitioned_writes]
     assert large == [1, 1]
     assert table.read().count() == 2000
+
+
+def test_large_families_are_stored_and_fitted_without_shuffling_rows(spark, tmp_path, monkeypatch, partitioned_writes):
+    force_blocks(monkeypatch)
+    label = [1.0, 2.0, 5.0, 3.0] * 50
+    holdout = made_up_holdout(spark, family=list("AABB") * 50, flag=[0, 1] * 100, **{LABEL: label})
+    settings = TrainingSettings(candidates=(Candidate(1, 1.0, 1),))
+    forecast = fit_family_models(holdout, str(tmp_path / "models"), settings).toPandas()
+    assert list(forecast["pred_log1p"]) == pytest.approx([label[int(number)] for number in forecast["series_id"]])
+    (stored,) = partitioned_writes
+    assert "features" not in stored.columns and not list(shuffles(executed_plan(stored)))
