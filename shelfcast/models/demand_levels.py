@@ -45,14 +45,17 @@ def learn_demand_levels(
         write_parquet(known.dropna(subset=LABEL).groupBy(name).agg(level), f"{path}/{name}")
         return staged(_past_totals(known, name))
 
-    pasts = concurrently(spark, [partial(learn, name) for name in categories])
+    pasts = dict(zip(categories, concurrently(spark, [partial(learn, name) for name in categories]), strict=True))
+    # The large tables, whose joins may shuffle, go first, while the rows are still narrow.
+    joined = rows
+    for name in sorted(pasts, key=lambda name: -pasts[name].count()):
+        past = pasts[name].withColumnsRenamed({"past_total": f"{name}_total", "past_rows": f"{name}_rows"})
+        joined = joined.join(past, [name, "date"], "left")
     mean = F.coalesce(F.try_divide("past_total", "past_rows"), F.lit(0.0))
-    levelled = rows.join(staged(_past_totals(rows).select("date", mean.alias("prior"))), "date")
-    for name, past in zip(categories, pasts, strict=True):
-        level = F.coalesce(_level(F.col("past_total"), F.col("past_rows"), F.col("prior")), "prior")
-        joined = levelled.join(past, [name, "date"], "left")
-        levelled = joined.withColumn(f"{name}_level", level).drop("past_total", "past_rows")
-    return levelled.select(*SERIES_DAY_KEY, "split_name", "prior", *[f"{name}_level" for name in categories])
+    joined = joined.join(staged(_past_totals(rows).select("date", mean.alias("prior"))), "date")
+    levels = {name: _level(F.col(f"{name}_total"), F.col(f"{name}_rows"), F.col("prior")) for name in categories}
+    or_prior = [F.coalesce(level, "prior").alias(f"{name}_level") for name, level in levels.items()]
+    return joined.select(*SERIES_DAY_KEY, "split_name", "prior", *or_prior)
 
 
 def with_saved_levels(rows: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shelfcast.config import Candidate, TrainingSettings
 from shelfcast.jobs.features import describe_inputs
 from shelfcast.jobs.lag_table import LagTable
 from shelfcast.jobs.sales_table import merge_corrections, merge_delivery, sales_table
+from shelfcast.models.demand_levels import learn_demand_levels
 from shelfcast.models.encoding import LABEL
 from shelfcast.models.explain import distinct_counts
 from shelfcast.models.family import fit_family_models
@@ -206,3 +207,10 @@ def test_large_families_are_stored_and_fitted_without_shuffling_rows(spark, tmp_
     assert list(forecast["pred_log1p"]) == pytest.approx([label[int(number)] for number in forecast["series_id"]])
     (stored,) = partitioned_writes
     assert "features" not in stored.columns and not list(shuffles(executed_plan(stored)))
+
+
+def test_the_category_with_most_values_is_joined_while_the_rows_are_narrow(spark, tmp_path):
+    holdout = made_up_holdout(spark, **{LABEL: [1.0, 2.0] * 20})
+    levels = learn_demand_levels(holdout, holdout.validation, str(tmp_path), ["family", "store_nbr"])
+    joins = re.findall(r"Join LeftOuter, \(\((\w+)#", levels._jdf.queryExecution().optimizedPlan().toString())
+    assert joins[::-1] == ["store_nbr", "family"]
