@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import FEATURES, FeatureSettings
 from shelfcast.operators.catalog import of_top_items
 from shelfcast.operators.deliveries import since
-from shelfcast.operators.features import describe_series, describe_stores, future_features, train_features
+from shelfcast.operators.features import FEATURE_KEYS, describe_series, describe_stores, future_features, train_features
 from shelfcast.operators.holdout import panel_sizes, with_usability
 from shelfcast.operators.series import pack_series, series_starts
 from shelfcast.operators.timeline import ONE_DAY, Timeline, find_timeline
@@ -81,12 +81,13 @@ def build_features(inputs: Inputs, workspace: str, settings: FeatureSettings = F
         log.warning("the future outlasts the shortest lag, so its last days get placeholders as lags")
 
     def write_future() -> DataFrame:
-        return write_parquet(future_features(described, timeline, settings), record["future_path"])
+        rows = future_features(described, timeline, settings)
+        return write_parquet(rows, record["future_path"], searched_by=FEATURE_KEYS)
 
     def write_year(year: int) -> DataFrame:
         # A write of its own per partition: `partitionBy` would sort the wide rows by year first.
         rows = train_features(described, timeline, settings, date(year, 1, 1), date(year, 12, 31))
-        return write_parquet(rows.drop("year"), f"{record['train_path']}/year={year}")
+        return write_parquet(rows.drop("year"), f"{record['train_path']}/year={year}", searched_by=FEATURE_KEYS)
 
     years = range(timeline.first.year, max(timeline.first, timeline.cutoff - ONE_DAY).year + 1)
     future, *_ = concurrently(inputs.spark, [write_future, *[partial(write_year, year) for year in years]])

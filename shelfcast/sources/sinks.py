@@ -1,5 +1,7 @@
 """Output formats. Every writer takes a path that does not exist yet and returns the stored rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import new_workspace
@@ -7,9 +9,15 @@ from shelfcast.session import new_workspace
 SUBMISSION_SCHEMA = "id bigint, unit_sales bigint"
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Store rows as zstd Parquet."""
-    rows.write.parquet(path, compression="zstd", partitionBy=partition_by)
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, searched_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Store rows as zstd Parquet. Statistics cost time per value, so `searched_by` keeps them to those columns."""
+    writer = rows.write
+    if searched_by is not None:
+        wanted = {f"parquet.column.statistics.enabled#{name}": name in searched_by for name in rows.columns}
+        writer = writer.options(**wanted).option("parquet.size.statistics.enabled", False)
+    writer.parquet(path, compression="zstd", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

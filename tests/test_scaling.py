@@ -3,12 +3,13 @@
 import re
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfcast.config import Candidate, TrainingSettings
-from shelfcast.jobs.features import describe_inputs
+from shelfcast.jobs.features import build_features, describe_inputs
 from shelfcast.jobs.lag_table import LagTable
 from shelfcast.jobs.sales_table import merge_corrections, merge_delivery, sales_table
 from shelfcast.models.demand_levels import learn_demand_levels
@@ -214,3 +215,11 @@ def test_the_category_with_most_values_is_joined_while_the_rows_are_narrow(spark
     levels = learn_demand_levels(holdout, holdout.validation, str(tmp_path), ["family", "store_nbr"])
     joins = re.findall(r"Join LeftOuter, \(\((\w+)#", levels._jdf.queryExecution().optimizedPlan().toString())
     assert joins[::-1] == ["store_nbr", "family"]
+
+
+def test_stored_features_have_statistics_for_their_keys_only(spark, planted_dir, tmp_path):
+    build_features(Inputs(spark, planted_dir), str(tmp_path))
+    files = [pq.read_metadata(path).to_dict() for path in tmp_path.rglob("*.parquet")]
+    columns = [column for file in files for group in file["row_groups"] for column in group["columns"]]
+    bounded = {column["path_in_schema"] for column in columns if (column["statistics"] or {}).get("has_min_max")}
+    assert bounded == {"series_id", "store_nbr", "item_nbr", "date"}
