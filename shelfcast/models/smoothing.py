@@ -64,15 +64,24 @@ def _smooth(
     for index, values in enumerate(series):
         observed[: len(values), index, 0] = values
 
+    # The states change in place, and a step that changes nothing in any trial is left out.
+    is_damped, learns_trend, learns_weekdays = np.any(phi != 1), np.any(beta), np.any(gamma)
+    arrays = level, trend, sse, *np.empty((2, *shape)), *(np.broadcast_to(rate, shape).copy() for rate in rates)
     for day, values in enumerate(observed):
         running = slice(np.count_nonzero(lengths > day))
-        trend[running] *= phi
-        level[running] += trend[running]
-        error = values[running] - level[running] - weekdays[day % WEEK, running]
-        sse[running] += error * error
-        level[running] += alpha * error
-        trend[running] += beta * error
-        weekdays[day % WEEK, running] += gamma * error
+        levels, trends, squares, error, step, alphas, betas, gammas, phis = (array[running] for array in arrays)
+        effects = weekdays[day % WEEK, running]
+        if is_damped:
+            trends *= phis
+        levels += trends
+        np.subtract(values[running], levels, out=error)
+        error -= effects
+        squares += np.square(error, out=step)
+        levels += np.multiply(alphas, error, out=step)
+        if learns_trend:
+            trends += np.multiply(betas, error, out=step)
+        if learns_weekdays:
+            effects += np.multiply(gammas, error, out=step)
 
     forecast = np.empty((*shape, horizon))
     for ahead in range(horizon):

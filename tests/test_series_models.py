@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models.segments import segment_stores
-from shelfcast.models.smoothing import auto_ets, auto_theta, forecast_with_backtest
+from shelfcast.models.smoothing import _smooth, auto_ets, auto_theta, forecast_with_backtest
 from shelfcast.operators.series import net_history
 from shelfcast.plans import analysis, forecasts, modelling
 from shelfcast.session import small_frame
@@ -170,3 +170,21 @@ def test_few_distinct_profiles_get_a_segment_each(spark, peak_days, segments):
 )
 def test_no_sales_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_smoothing_leaves_out_idle_steps_without_changing_a_digit(monkeypatch):
+    series, products, multiply = [np.sin(np.arange(n_days)) for n_days in (30, 20)], [], np.multiply
+
+    def record(*factors, out):
+        products.append(out)
+        return multiply(*factors, out=out)
+
+    def smoothed(*trials):
+        return _smooth(series, 3, np.array(trials).T, np.ones((2, 1)), 0.1, np.arange(7.0)[:, None, None])
+
+    with_all_steps = smoothed((0.2, 0, 0, 1), (0.2, 0.1, 0.1, 0.9))
+    monkeypatch.setattr(np, "multiply", record)
+    level_only = smoothed((0.2, 0, 0, 1))
+    assert len(products) == 30
+    for actual, expected in zip(level_only, with_all_steps, strict=True):
+        np.testing.assert_array_equal(actual[:, 0], expected[:, 0])
