@@ -45,9 +45,13 @@ def describe_inputs(
 ) -> tuple[DataFrame, Timeline]:
     """The packed series, or those of the `top_items`, with all that their feature rows need; and their timeline."""
     timeline = find_timeline(inputs.sales, inputs.requests_if_any, settings)
-    series = pack_series(inputs.sales, inputs.requests_if_any, timeline)
+    sales, requests = inputs.sales, inputs.requests_if_any
     if top_items is not None:
-        series = of_top_items(series, since(inputs.sales, timeline.first), top_items)
+        recent = since(sales, timeline.first)
+        top = staged(of_top_items(recent.select("item_nbr").distinct(), recent, top_items))
+        sales = sales.join(top, "item_nbr", "left_semi")
+        requests = None if requests is None else requests.join(top, "item_nbr", "left_semi")
+    series = pack_series(sales, requests, timeline)
     stores = describe_stores(inputs.stores, inputs.traffic, inputs.holidays, timeline)
     # Both sides are computed once but joined on each use, so that no store's traffic is kept with all its series.
     series, stores = concurrently(inputs.spark, [partial(checkpointed, series), partial(staged, stores)])

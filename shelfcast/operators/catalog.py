@@ -46,9 +46,12 @@ def of_top_items(rows: DataFrame, sales: DataFrame, n_items: int = TOP_ITEMS) ->
     Of two equal items, the smaller number ranks first.
     """
     order = [F.desc("item_rows"), "item_nbr"]
+    # A day is one bit of a word, so up to 64 days of a series merge into one row before the shuffle.
     top = (
-        sales.groupBy("item_nbr")
-        .agg(F.count_distinct("store_nbr", "date").alias("item_rows"))
+        sales.groupBy(*SERIES_KEY, F.shiftright(F.unix_date("date"), 6))
+        .agg(F.expr("bit_or(shiftleft(1L, unix_date(date) & 63))").alias("days"))
+        .groupBy("item_nbr")
+        .agg(F.expr("coalesce(sum(bit_count(days)) FILTER (WHERE store_nbr IS NOT NULL), 0)").alias("item_rows"))
         .orderBy(*order)
         .limit(n_items)
         .withColumn("item_rank", F.row_number().over(Window.orderBy(*order)))

@@ -18,6 +18,7 @@ from shelfcast.models.explain import distinct_counts
 from shelfcast.models.family import fit_family_models
 from shelfcast.operators.backtests import worst_series
 from shelfcast.operators.baselines import top_down
+from shelfcast.operators.catalog import of_top_items
 from shelfcast.operators.features import describe_series, describe_stores, train_features
 from shelfcast.operators.holdout import row_losses, with_usability
 from shelfcast.operators.patterns import trailing_averages
@@ -217,6 +218,25 @@ def test_the_category_with_most_values_is_joined_while_the_rows_are_narrow(spark
     assert joins[::-1] == ["store_nbr", "family"]
 
 
+def test_items_are_ranked_without_shuffling_their_days(spark):
+    sales = generated_sales(spark, 6000, on_day="id % (300 - id div 2000)", store="id div 1000", item="id div 2000")
+    top = of_top_items(spark.range(3).toDF("item_nbr"), sales, 2)
+    assert sorted(map(tuple, top.collect())) == [(0, 600, 1), (1, 598, 2)]
+    assert max(shuffles(executed_plan(top)))[0] < 100
+
+
+def test_only_the_top_items_are_packed(spark, planted_dir, monkeypatch):
+    n_items = []
+
+    def record(sales, requests, timeline):
+        n_items.extend(rows.select("item_nbr").distinct().count() for rows in (sales, requests))
+        return pack_series(sales, requests, timeline)
+
+    monkeypatch.setattr("shelfcast.jobs.features.pack_series", record)
+    describe_inputs(Inputs(spark, planted_dir), top_items=2)
+    assert n_items == [2, 2]
+
+
 def test_stored_features_have_statistics_for_their_keys_only(spark, planted_dir, tmp_path):
     build_features(Inputs(spark, planted_dir), str(tmp_path))
     files = [pq.read_metadata(path).to_dict() for path in tmp_path.rglob("*.parquet")]
