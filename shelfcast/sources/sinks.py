@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.session import new_workspace
 
 SUBMISSION_SCHEMA = "id bigint, unit_sales bigint"
+FLOATING_TYPES = ("float", "double")
 
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: str | None = None, searched_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Store rows as zstd Parquet. Statistics cost time per value, so `searched_by` keeps them to those columns."""
+    """Store rows as zstd Parquet.
+
+    Statistics and dictionaries cost time per value. With `searched_by`, only those columns get statistics, and
+    floating-point columns are left to zstd alone, which packs them as tightly.
+    """
     writer = rows.write
     if searched_by is not None:
         wanted = {f"parquet.column.statistics.enabled#{name}": name in searched_by for name in rows.columns}
-        writer = writer.options(**wanted).option("parquet.size.statistics.enabled", False)
+        plain = {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind in FLOATING_TYPES}
+        writer = writer.options(**wanted, **plain).option("parquet.size.statistics.enabled", False)
     writer.parquet(path, compression="zstd", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

@@ -243,3 +243,11 @@ def test_stored_features_have_statistics_for_their_keys_only(spark, planted_dir,
     columns = [column for file in files for group in file["row_groups"] for column in group["columns"]]
     bounded = {column["path_in_schema"] for column in columns if (column["statistics"] or {}).get("has_min_max")}
     assert bounded == {"series_id", "store_nbr", "item_nbr", "date"}
+
+
+def test_stored_features_keep_no_dictionaries_of_floats(spark, planted_dir, tmp_path):
+    build_features(Inputs(spark, planted_dir), str(tmp_path))
+    files = [pq.read_metadata(path).to_dict() for path in tmp_path.rglob("*.parquet")]
+    columns = [column for file in files for group in file["row_groups"] for column in group["columns"]]
+    listed = {column["physical_type"] for column in columns if column["has_dictionary_page"]}
+    assert listed == {"BYTE_ARRAY", "INT32", "INT64"}
