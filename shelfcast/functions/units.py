@@ -43,5 +43,5 @@ def invert_log_target(log_units: Column | str) -> Column:
 
 def whole_units(forecast: Column | str) -> Column:
     """A forecast as an order quantity: rounded half to even, never negative, 0 if missing."""
-    rounded = F.bround(sold_units(as_column(forecast).cast("double")))
+    rounded = F.rint(sold_units(as_column(forecast).cast("double")))
     return F.coalesce(rounded.try_cast("bigint"), F.lit(LARGEST_BIGINT))

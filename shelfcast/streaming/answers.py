@@ -1,5 +1,8 @@
 """Answering forecast requests as they arrive."""
 
+from functools import cache
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +33,29 @@ def follow_requests(
 ) -> DataFrame:
     """Append an answer for each request, using the newest model and future features of `workspace`.
 
-    The features are first laid out by day and bucket of stores, so that a batch reads only the parts it asks for.
+    The first batch scans the features where they lie. If more follow, the features are laid out by day and bucket
+    of stores, which costs several scans, so that each further batch reads only the parts it asks for.
     """
     spark = requests.sparkSession
     model = DemandModel.load(spark, training_runs(spark, workspace).require("saved model").record["model_path"])
     future = stored_future(spark, feature_runs(spark, workspace).require("future features"))
     part = F.unix_date("date") * store_buckets + F.pmod(F.hash("store_nbr"), F.lit(store_buckets))
-    laid_out = staged(future.withColumn("part", part).hint("rebalance", "part"), partition_by="part")
     answers = MonthlyTable(spark, f"{folder}/answers", ANSWERS_SCHEMA)
+    batches_before = count()
+
+    @cache
+    def laid_out() -> DataFrame:
+        return staged(future.withColumn("part", part).hint("rebalance", "part"), partition_by="part")
+
+    def features_for(batch: DataFrame) -> DataFrame:
+        if not next(batches_before):
+            return future
+        asked = [number for (number,) in batch.select(part).distinct().collect()]
+        return laid_out().where(F.col("part").isin(asked)).drop("part")
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         if answers.notes() != {"batch_no": batch_no}:
-            asked = [number for (number,) in batch.select(part).distinct().collect()]
-            features = laid_out.where(F.col("part").isin(asked)).drop("part")
-            answers.append(score_as_planned(batch, features, model), batch_no=batch_no)
+            answers.append(score_as_planned(batch, features_for(batch), model), batch_no=batch_no)
         answers.compact()
 
     run_stream(requests.writeStream.foreachBatch(answer), folder, every)

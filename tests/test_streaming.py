@@ -3,6 +3,7 @@
 import math
 import random
 from itertools import count, product
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from shelfcast.sources import monthly_table
 from shelfcast.sources.inputs import Inputs
 from shelfcast.sources.runs import Runs
 from shelfcast.sources.schemas import REQUESTS, SALES, TRAFFIC
+from shelfcast.streaming import answers
 from shelfcast.streaming.answers import follow_requests
 from shelfcast.streaming.arrivals import arriving
 from shelfcast.streaming.live_tables import follow_accuracy, follow_promotion_spells, follow_sales, follow_store_totals
@@ -164,3 +166,20 @@ def test_requests_are_answered_once_with_their_own_promotion(spark, planted_dir,
     assert promoted[2] - plain[2] == pytest.approx(datasets.PROMOTION_BOOST, abs=4)
     assert unflagged[1:] == plain[1:] == (False, plain[2], round(plain[2]))
     assert unknown == (4, True, None, 0)
+
+
+def test_features_are_laid_out_once_and_only_for_a_second_batch(spark, planted_dir, inbox, tmp_path, monkeypatch):
+    workspace, first = str(tmp_path / "workspace"), datasets.planted_chain()[REQUESTS.name][0][1]
+    build_features(Inputs(spark, planted_dir), workspace)
+    train_model(spark, workspace, SMALL_TRAINING)
+    for number in range(3):
+        inbox.deliver(REQUESTS, [(number, first, 1, 4, number == 1)])
+    monkeypatch.setattr(answers, "staged", Mock(wraps=answers.staged))
+
+    def follow(files_per_batch):
+        requests = arriving(spark, str(inbox.folder / REQUESTS.name), REQUESTS, files_per_batch)
+        return tuples(follow_requests(requests, workspace, str(tmp_path / f"by-{files_per_batch}")).dropna())
+
+    at_once = follow(3)
+    assert len(at_once) == 3 and answers.staged.call_count == 0
+    assert follow(1) == at_once and answers.staged.call_count == 1
