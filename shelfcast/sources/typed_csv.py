@@ -27,10 +27,12 @@ def read_typed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     types = {name: kind for name, kind in {**table.columns, **table.optional}.items() if name in text.columns}
+    parsed = text.select(*types, *[_typed(name, kind).alias(f"typed_{name}") for name, kind in types.items()])
     complaint = F.coalesce(*[_complaint(table, name, kind) for name, kind in types.items()])
-    # As a filter, the check also covers columns that the rest of the plan prunes away.
-    checked = text.where(F.assert_true(complaint.isNull(), complaint).isNull())
-    return checked.select(*[_typed(name, kind).alias(name) for name, kind in types.items()])
+    row = F.array(F.struct(*[F.col(f"typed_{name}").alias(name) for name in types]))
+    # In a generator, the check also covers rows and columns that the rest of the plan drops.
+    # In a filter, it would parse every field a second time.
+    return parsed.select(F.inline(F.when(complaint.isNull(), row).otherwise(F.raise_error(complaint))))
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -42,4 +44,4 @@ def _complaint(table: Table, name: str, kind: str) -> Column:
     """Why a field cannot be read, or null if it can."""
     must_have_value = F.col(name).isNotNull() | F.lit(name in table.never_null)
     message = F.format_string(f"{table.name}.{name}: '%s' is not of type {kind}", F.coalesce(name, F.lit("")))
-    return F.when(must_have_value & _typed(name, kind).isNull(), message)
+    return F.when(must_have_value & F.col(f"typed_{name}").isNull(), message)

@@ -41,6 +41,14 @@ def test_csv_flags_may_be_digits_and_timestamps_are_cut_to_the_day(spark, tmp_pa
     assert tuples(traffic) == [(day(2), 1, 5)]
 
 
+def test_csv_fields_are_parsed_once_and_checked_also_in_dropped_rows(spark, tmp_path):
+    # The second date is broken on purpose, made up for the test.
+    traffic = read_text(spark, tmp_path, TRAFFIC, "date,store_nbr,transactions\n2016-01-02,1,5\n2016,2,5\n")
+    assert traffic._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    with pytest.raises(Exception, match="'2016' is not of type date"):
+        traffic.where("date > '2016-01-01' AND store_nbr = 1").select("transactions").collect()
+
+
 def test_csv_requests_may_carry_units(spark, tmp_path):
     text = "id,date,store_nbr,item_nbr,onpromotion,unit_sales\n1,2016-01-01,1,1,False,2.5\n"
     assert tuples(read_text(spark, tmp_path, REQUESTS, text), "unit_sales") == [(2.5,)]
