@@ -12,7 +12,7 @@ from shelfcast.operators.deliveries import with_ids
 from shelfcast.sources import schemas
 from shelfcast.sources.files import Files
 from shelfcast.sources.schemas import Table
-from shelfcast.sources.sinks import staged
+from shelfcast.sources.sinks import staged_numbers
 from shelfcast.sources.typed_csv import read_typed_csv
 
 
@@ -50,7 +50,7 @@ class Inputs:
             return with_ids(rows) if lacks_ids else rows
         rows = read_typed_csv(self.spark, path, table)
         # Jobs scan these two several times, by column and by date. As text, each scan would parse all.
-        rows = staged(rows) if table in (schemas.SALES, schemas.REQUESTS) else rows
+        rows = staged_numbers(rows, searched_by="date") if table in (schemas.SALES, schemas.REQUESTS) else rows
         absent = {name: F.lit(None).cast(kind) for name, kind in table.columns.items() if name not in rows.columns}
         rows = rows.withColumns(absent).select(*dict.fromkeys([*table.columns, *rows.columns]))
         return with_ids(rows) if "id" in absent else rows

@@ -9,6 +9,13 @@ from shelfcast.session import new_workspace
 SUBMISSION_SCHEMA = "id bigint, unit_sales bigint"
 FLOATING_TYPES = ("float", "double")
 
+# Version 2 pages store integers that have no dictionary as differences, which leaves zstd little to do.
+QUICK_PAGES = {
+    "parquet.writer.version": "v2",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.size.statistics.enabled": False,
+}
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: str | None = None, searched_by: Sequence[str] | None = None
@@ -33,6 +40,15 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_parquet(rows, new_workspace(rows.sparkSession, "staged"), partition_by)
 
 
+def staged_numbers(rows: DataFrame, searched_by: str) -> DataFrame:
+    """Like `staged`, but cheaper for rows without text: only `searched_by` gets statistics and a dictionary."""
+    path = new_workspace(rows.sparkSession, "staged")
+    settings = ("parquet.column.statistics.enabled", "parquet.enable.dictionary")
+    wanted = {f"{setting}#{name}": name == searched_by for setting in settings for name in rows.columns}
+    rows.write.options(**wanted, **QUICK_PAGES).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_submission(answers: DataFrame, path: str) -> DataFrame:
     """Store `(id, unit_sales)` as headed CSV files that, taken in name order, are in id order."""
     answers.select("id", "unit_sales").orderBy("id").write.csv(path, header=True)

@@ -7,6 +7,7 @@ from shelfcast.sources.schemas import Table
 
 # A whole date, with or without a time of day. A bare cast would also accept a year alone.
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9:.]+)?\z"
+USUAL_FLAGS = {False: ("false", "False", "0"), True: ("true", "True", "1")}
 
 
 def read_typed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -36,8 +37,12 @@ def read_typed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def _typed(name: str, kind: str) -> Column:
-    value = F.col(name).try_cast(kind)
-    return F.when(F.col(name).rlike(DATE_TEXT), value) if kind == "date" else value
+    text = F.col(name)
+    value = text.try_cast(kind)
+    if kind == "boolean":
+        # The cast trims and lower-cases its text up to twice, which the usual spellings do not need.
+        return F.coalesce(*[F.when(text.isin(*words), flag) for flag, words in USUAL_FLAGS.items()], value)
+    return F.when(text.rlike(DATE_TEXT), value) if kind == "date" else value
 
 
 def _complaint(table: Table, name: str, kind: str) -> Column:

@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
@@ -49,6 +50,28 @@ def test_csv_fields_are_parsed_once_and_checked_also_in_dropped_rows(spark, tmp_
         traffic.where("date > '2016-01-01' AND store_nbr = 1").select("transactions").collect()
 
 
+def test_usual_csv_flags_are_matched_and_all_others_are_cast(spark, tmp_path):
+    spellings = {True: ["true", "True", "1", "TRUE", " y "], False: ["false", "False", "0", "FALSE", "no"], None: [""]}
+    words = [(word, flag) for flag in spellings for word in spellings[flag]]
+    text = "item_nbr,family,class,perishable\n" + "".join(f"{n},A,1,{word}\n" for n, (word, _) in enumerate(words))
+    products = read_text(spark, tmp_path, PRODUCTS, text)
+    assert tuples(products, "item_nbr", "perishable") == [(n, flag) for n, (_, flag) in enumerate(words)]
+    assert "IN (true,True,1)" in products._jdf.queryExecution().optimizedPlan().toString()
+    # The last flag is broken on purpose, made up for the test.
+    with pytest.raises(Exception, match="'2' is not of type boolean"):
+        read_text(spark, tmp_path, PRODUCTS, text + "99,A,1,2\n").collect()
+
+
+def test_parsed_sales_keep_statistics_and_a_dictionary_for_their_dates_only(spark, tmp_path):
+    lines = "".join(f"{number},2016-01-01,1,2,3,0\n" for number in range(100))
+    (tmp_path / "daily_sales.csv").write_text(",".join(SALES.columns) + "\n" + lines)
+    (stored,) = Inputs(spark, str(tmp_path), "csv").sales.inputFiles()
+    columns = pq.read_metadata(stored).row_group(0).to_dict()["columns"]
+    bounded = {column["path_in_schema"] for column in columns if (column["statistics"] or {}).get("has_min_max")}
+    listed = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert bounded == listed == {"date"}
+
+
 def test_csv_requests_may_carry_units(spark, tmp_path):
     text = "id,date,store_nbr,item_nbr,onpromotion,unit_sales\n1,2016-01-01,1,1,False,2.5\n"
     assert tuples(read_text(spark, tmp_path, REQUESTS, text), "unit_sales") == [(2.5,)]
